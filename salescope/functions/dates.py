@@ -15,7 +15,7 @@ DATE_FORMATS = ("yyyy-MM-dd", "MM-dd-yyyy", "MM/dd/yyyy", "dd-MM-yyyy", "dd/MM/y
 def parse_date(col: Column, formats=DATE_FORMATS) -> Column:
     """The first real calendar date any format reads from the trimmed text."""
     text = strip_space(col)
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def parse_date_format(col: Column, formats=DATE_FORMATS) -> Column:
@@ -23,5 +23,5 @@ def parse_date_format(col: Column, formats=DATE_FORMATS) -> Column:
     text = strip_space(col)
     expr = F.lit(None).cast("string")
     for f in reversed(formats):
-        expr = F.when(F.try_to_date(text, F.lit(f)).isNotNull(), F.lit(f)).otherwise(expr)
+        expr = F.when(F.try_to_date(text, f).isNotNull(), F.lit(f)).otherwise(expr)
     return expr
