@@ -22,8 +22,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        return None if math.isnan(v) else float(v)
     if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         return pd.Timestamp(v).isoformat()
     if hasattr(v, "item") and not hasattr(v, "__len__"):
