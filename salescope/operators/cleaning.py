@@ -75,86 +75,10 @@ def null_invalid(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> dict[str, float | None]:
-    """Exact medians (mean of the middle pair for an even count) of many columns.
-
-    Three passes, all distributed and bounded:
-    1. a quantile sketch gives, per column, a value band that must contain
-       the middle rank(s) (rank error at most n / accuracy);
-    2. one aggregate counts values below each band;
-    3. only values inside the bands are grouped and ranked, exactly.
-    If a band misses its target rank (the sketch bound failed), that column
-    falls back to ranking all its distinct values.
-    """
-    cols = list(cols)
-    if not cols:
-        return {}
-    d = df.select(*[qcol(c).cast("double").alias(f"_v{i}") for i, c in enumerate(cols)])
-    slack = 3.0 / accuracy
-    stats = d.agg(*[F.count(f"_v{i}").alias(f"_n{i}") for i in range(len(cols))]).first()
-    ns = [stats[f"_n{i}"] for i in range(len(cols))]
-    qs = []
-    for n in ns:
-        lo_rank, hi_rank = (n - 1) // 2, n // 2
-        qs.append((max(0.0, lo_rank / max(n, 1) - slack), min(1.0, (hi_rank + 1) / max(n, 1) + slack)))
-    bands = d.agg(*[F.percentile_approx(f"_v{i}", [qs[i][0], qs[i][1]], accuracy).alias(f"_b{i}")
-                    for i in range(len(cols))]).first()
-    lo = [bands[f"_b{i}"][0] if bands[f"_b{i}"] else None for i in range(len(cols))]
-    hi = [bands[f"_b{i}"][1] if bands[f"_b{i}"] else None for i in range(len(cols))]
-
-    def select_ranks(lows, highs):
-        below = d.agg(*[
-            F.count_if(F.col(f"_v{i}") < F.lit(lows[i])).alias(f"_c{i}") if lows[i] is not None
-            else F.lit(0).alias(f"_c{i}") for i in range(len(cols))
-        ]).first()
-        band = d.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("col"), F.col(f"_v{i}").alias("v")) for i in range(len(cols))
-        ]))).filter(F.col("v").isNotNull())
-        conds = [
-            (F.col("col") == i) & (F.col("v") >= F.lit(lows[i])) & (F.col("v") <= F.lit(highs[i]))
-            for i in range(len(cols)) if lows[i] is not None
-        ]
-        if not conds:
-            return {}, below
-        cond = conds[0]
-        for c in conds[1:]:
-            cond = cond | c
-        counts = band.filter(cond).groupBy("col", "v").agg(F.count(F.lit(1)).alias("n"))
-        w = Window.partitionBy("col").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = counts.withColumn("_end", F.sum("n").over(w)).withColumn("_start", F.col("_end") - F.col("n"))
-        base = F.element_at(
-            F.array(*[F.lit(int(below[f"_c{i}"])) for i in range(len(cols))]), F.col("col") + 1
-        )
-        lo_rank = F.element_at(F.array(*[F.lit((n - 1) // 2) for n in ns]), F.col("col") + 1) - base
-        hi_rank = F.element_at(F.array(*[F.lit(n // 2) for n in ns]), F.col("col") + 1) - base
-        has_lo = (F.col("_start") <= lo_rank) & (lo_rank < F.col("_end"))
-        has_hi = (F.col("_start") <= hi_rank) & (hi_rank < F.col("_end"))
-        picked = ranked.filter(has_lo | has_hi).groupBy("col").agg(
-            F.max(F.when(has_lo, F.col("v"))).alias("lo_v"),
-            F.max(F.when(has_hi, F.col("v"))).alias("hi_v"),
-        ).filter(F.col("lo_v").isNotNull() & F.col("hi_v").isNotNull()).collect()
-        return {r["col"]: r for r in picked}, below
-
-    found, _ = select_ranks(lo, hi)
-    out: dict[str, float | None] = {}
-    missing = []
-    for i, c in enumerate(cols):
-        if ns[i] == 0:
-            out[c] = None
-        elif i in found:
-            r = found[i]
-            out[c] = (r["lo_v"] + r["hi_v"]) / 2.0
-        else:
-            missing.append(i)
-    if missing:
-        mins = d.agg(*[F.min(f"_v{i}").alias(f"_a{i}") for i in range(len(cols))]).first()
-        maxs = d.agg(*[F.max(f"_v{i}").alias(f"_z{i}") for i in range(len(cols))]).first()
-        lows = [mins[f"_a{i}"] if i in missing else None for i in range(len(cols))]
-        highs = [maxs[f"_z{i}"] if i in missing else None for i in range(len(cols))]
-        again, _ = select_ranks(lows, highs)
-        for i in missing:
-            r = again[i]
-            out[cols[i]] = (r["lo_v"] + r["hi_v"]) / 2.0
-    return out
+    """Exact median of each column (see :func:`salescope.operators.stats.medians`)."""
+    from salescope.operators.stats import medians
+
+    return medians(df, cols, accuracy)
 
 
 def modes(df: DataFrame, cols: Sequence[str], fallback: str | None = FALLBACK_TEXT) -> dict[str, str | None]:
