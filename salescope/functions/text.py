@@ -1,8 +1,9 @@
 """Text expressions: Unicode white-space trimming and title-casing.
 
 Spark's ``trim`` only removes ASCII spaces and ``initcap`` only breaks words on
-spaces, so both are rebuilt here from regular expressions that run inside the
-JVM.
+spaces, so both are rebuilt here from built-in expressions (``btrim`` with the
+full Unicode white-space set; ``initcap`` where it agrees, a letter-run split
+elsewhere) that run inside the JVM.
 """
 
 from __future__ import annotations
@@ -19,17 +20,22 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_OUTER_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as one string, for ``btrim``, which removes any of them
+# from both ends without a regular expression (and stays in generated code).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; nulls stay null."""
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def has_outer_space(col: Column) -> Column:
     """True when the value starts or ends with Unicode white space."""
-    return col.rlike(rf"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$")
+    return col != strip_space(col)
 
 
 def normal_key(col: Column) -> Column:
@@ -45,6 +51,10 @@ def title_case(col: Column, acronym_len: int = 4) -> Column:
     of letters gets an upper-case first letter and a lower-case rest, and all
     other characters stay (``i10 neo`` -> ``I10 Neo``, ``s-cross`` -> ``S-Cross``).
     """
+    # Where no letter follows a character other than a letter or a space,
+    # capitalising each run of letters is exactly Spark's ``initcap``; only
+    # the remaining values take the slower split-and-rejoin path.
+    simple = ~col.rlike(r"[^\p{L} ]\p{L}")
     runs = F.regexp_extract_all(col, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs,
@@ -58,6 +68,7 @@ def title_case(col: Column, acronym_len: int = 4) -> Column:
         & col.rlike(r"\p{L}")
         & ~col.rlike(r"\p{Ll}")
     )
-    return F.when(col.isNull(), F.lit(None).cast("string")).when(keep, col).otherwise(
-        F.array_join(cased, "")
-    )
+    return (F.when(col.isNull(), F.lit(None).cast("string"))
+            .when(keep, col)
+            .when(simple, F.initcap(col))
+            .otherwise(F.array_join(cased, "")))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators.reporting import unique_sales
+from salescope.operators.reporting import filter_valid, unique_sales
 from salescope.session import run_dir
 from salescope.sources.tables import load_table
 
@@ -18,6 +18,15 @@ def ledger_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_sales(load_table(spark, data_dir, "sale_ledger"))
 
 
+def valid_ledger_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid sale once (units > 0, price > 0, revenue >= 0).
+
+    Copies of a sale are identical, so filtering before deduplication gives
+    the same rows and lets the filter reach the Parquet scan.
+    """
+    return unique_sales(filter_valid(load_table(spark, data_dir, "sale_ledger")))
+
+
 def write_tables(spark: SparkSession, job: str, tables: dict[str, DataFrame],
                  out_dir: str | None = None) -> dict[str, DataFrame]:
     """Write each table as Parquet in a fresh run folder; return them read back.

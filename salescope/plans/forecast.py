@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import forecast as T
-from salescope.operators.reporting import filter_valid
-from salescope.plans.common import ledger_sales, write_tables
+from salescope.plans.common import valid_ledger_sales, write_tables
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_valid(ledger_sales(spark, data_dir))
+    return valid_ledger_sales(spark, data_dir)
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import reporting as R
-from salescope.plans.common import ledger_sales, write_tables
+from salescope.plans.common import ledger_sales, valid_ledger_sales, write_tables
 from salescope.sources.tables import load_table
 
 
@@ -97,7 +97,7 @@ def sale_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale once with positive units and price and non-negative revenue."""
-    return R.filter_valid(ledger_sales(spark, data_dir))
+    return valid_ledger_sales(spark, data_dir)
 
 
 def dealer_home_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
