@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from salescope.functions.columns import qcol
 from salescope.functions.dates import DATE_FORMATS, parse_date
@@ -172,22 +173,29 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     n0 = df.count()
     event("load", None, n0, always=True)
 
-    d1 = df.dropDuplicates()
-    gates = title_case_gates(d1, text_cols)
+    # The first deduplication feeds two passes (the stage counts and the
+    # second deduplication), so it is kept instead of being shuffled twice.
+    d1 = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     trimmed = {c: strip_space(qcol(c)) for c in text_cols}
-    cleaned = {c: (title_case(trimmed[c]) if gates[c] else trimmed[c]) for c in text_cols}
+    titled = {c: title_case(trimmed[c]) for c in text_cols}
     parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
+    # One pass gives the title-case gates, the values title-casing would
+    # change, and the dates that fail to parse.
     stage = d1.agg(
         F.count(F.lit(1)).alias("_n1"),
-        *[F.count_if(trimmed[c].isNotNull() & (cleaned[c] != trimmed[c])).alias(f"_t{i}")
+        *[F.avg(F.length(trimmed[c])).alias(f"_l{i}") for i, c in enumerate(text_cols)],
+        *[F.count_if(trimmed[c].isNotNull() & (titled[c] != trimmed[c])).alias(f"_t{i}")
           for i, c in enumerate(text_cols)],
         *[F.count_if(qcol(c).isNotNull() & parsed[c].isNull()).alias(f"_d{i}")
           for i, c in enumerate(string_dates)],
     ).first()
+    gates = {c: stage[f"_l{i}"] is not None and stage[f"_l{i}"] < TITLE_CASE_MAX_MEAN_LEN
+             for i, c in enumerate(text_cols)}
+    cleaned = {c: (titled[c] if gates[c] else trimmed[c]) for c in text_cols}
     n1 = stage["_n1"]
     event("dedup", None, n0 - n1)
     for i, c in enumerate(text_cols):
-        event("text", c, stage[f"_t{i}"])
+        event("text", c, stage[f"_t{i}"] if gates[c] else 0)
     for c in roles.date:
         i = string_dates.index(c) if c in string_dates else None
         event("dates", c, stage[f"_d{i}"] if i is not None else 0, always=True)
@@ -200,6 +208,7 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     else:
         d2 = d2.checkpoint()
     n2 = d2.count()
+    d1.unpersist()
     event("dedup", None, n1 - n2)
 
     rules_ok = applicable_rules(rules, roles.numeric)
