@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import qcol
@@ -57,17 +57,16 @@ def latest_versions(df: DataFrame) -> DataFrame:
     """One row per trimmed sale_id: the line with the greatest
     (received_at, batch_file, line_no); lines without a sale_id are left out.
 
-    A hash aggregate with ``max_by`` (partial aggregation, no sort) picks the
-    winner, so the result is independent of input order and idempotent.
+    A top-1 per sale_id: Spark plans it as a window group limit, which keeps
+    only each partition's best line per sale_id before the exchange.  The
+    ordering is total on distinct lines, so the result is independent of input
+    order and merging the same lines again changes nothing.
     """
-    cols = [c for c in df.columns if c != "sale_id"]
     keyed = df.withColumn("sale_id", strip_space(F.col("sale_id"))).filter(
         F.col("sale_id").isNotNull() & (F.col("sale_id") != "")
     )
-    best = keyed.groupBy("sale_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_w")
-    )
-    return best.select("sale_id", *[F.col(f"_w.{c}").alias(c) for c in cols]).select(*df.columns)
+    w = Window.partitionBy("sale_id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
+    return keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*df.columns)
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

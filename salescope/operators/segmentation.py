@@ -108,6 +108,11 @@ def revenue_tertiles(features: DataFrame, numbered: DataFrame | None = None,
         w = Window.orderBy(F.col(value).desc(), *[F.col(k).asc() for k in keys])
         numbered = features.withColumn("position", F.row_number().over(w))
     total = numbered.count()
+    return label_by_rank(numbered, total)
+
+
+def label_by_rank(numbered: DataFrame, total: int) -> DataFrame:
+    """High / Mid / Low from a 1-based ``position`` among ``total`` entities."""
     p3 = (F.col("position") - 1) * 3
     return numbered.withColumn(
         "segment_label",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import segmentation as S
 from salescope.operators.faults import number_rows
+from salescope.operators.joins import join_measured
 from salescope.plans.common import ledger_sales, write_tables
 from salescope.session import run_dir
 
@@ -50,7 +51,8 @@ class Entities:
         """Entities labelled High / Mid / Low by revenue rank."""
         if self._tertiles is None:
             numbered = number_rows(self.features, S.rank_order("total_revenue", KEYS), f"{self.base}/ranked")
-            self._tertiles = S.revenue_tertiles(self.features, numbered, KEYS)
+            self.entity_count = numbered.count()
+            self._tertiles = S.label_by_rank(numbered, self.entity_count)
         return self._tertiles
 
     def clusters(self, k: int = 3, n_init: int = N_INIT):
@@ -198,7 +200,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tagged(e: Entities) -> DataFrame:
     labels = e.tertiles().select(*KEYS, "segment_label")
-    return e.sales.join(labels, KEYS)
+    return join_measured(e.sales, labels, KEYS, "inner", e.entity_count)
 
 
 def tag_sales_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
