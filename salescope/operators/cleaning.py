@@ -146,7 +146,8 @@ AUDIT_SCHEMA = ("seq int, step string, column_name string, affected bigint, "
 
 def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str, str]] = (),
           formulas: Sequence[tuple[str, Column]] = (), work_dir: str | None = None,
-          date_formats: Sequence[str] = DATE_FORMATS, fallback_text: str = FALLBACK_TEXT) -> CleanResult:
+          date_formats: Sequence[str] = DATE_FORMATS, fallback_text: str = FALLBACK_TEXT,
+          stringify_nulls: bool = False) -> CleanResult:
     """Schema-generic cleaning with an audit trail, in a fixed order.
 
     roles -> profile -> dedup -> trim + title-case -> parse dates -> dedup ->
@@ -155,6 +156,10 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     ``work_dir`` (a shared folder) receives the intermediate table written
     after the second deduplication, which cuts the lineage before the repair
     steps and makes the later passes read stored rows.
+
+    ``stringify_nulls`` reproduces the older behaviour in which a missing text
+    value was turned into the text ``nan`` before standardisation (so it ends
+    up as ``Nan`` and is never imputed); by default missing text is imputed.
     """
     spark: SparkSession = df.sparkSession
     df = nan_to_null(df)
@@ -176,7 +181,10 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     # The first deduplication feeds two passes (the stage counts and the
     # second deduplication), so it is kept instead of being shuffled twice.
     d1 = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
-    trimmed = {c: strip_space(qcol(c)) for c in text_cols}
+    if stringify_nulls:
+        trimmed = {c: F.coalesce(strip_space(qcol(c)), F.lit("nan")) for c in text_cols}
+    else:
+        trimmed = {c: strip_space(qcol(c)) for c in text_cols}
     titled = {c: title_case(trimmed[c]) for c in text_cols}
     parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
     # One pass gives the title-case gates, the values title-casing would

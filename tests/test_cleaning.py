@@ -106,3 +106,11 @@ def test_title_case_gate(spark):
     df = spark.createDataFrame([(" " + "x" * 24,), ("y" * 25 + "  ",)], "a string").withColumn("b", F.lit("z" * 25))
     gates = C.title_case_gates(df, ["a", "b"])
     assert gates == {"a": True, "b": False}
+
+
+def test_stringify_nulls_keeps_missing_text_as_nan(messy):
+    res = C.clean(messy, "sale_id", stringify_nulls=True)
+    rows = {r["sale_id"]: r for r in res.rows.collect()}
+    assert rows["S4"]["fuel_type"] == "Nan"
+    assert not [e for e in res.events if e[0] == "impute_mode" and e[1] == "fuel_type"]
+    assert ("text", "fuel_type") in [(e[0], e[1]) for e in res.events]
