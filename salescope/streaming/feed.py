@@ -48,9 +48,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class LineSink:
     """foreachBatch sink that appends each delivered line exactly once.
 
-    ``table`` is laid out as ``micro_batch=<id>/received_month=<month>/``.
-    ``on_new_lines(lines, batch_id)`` receives the batch's new lines (after
-    deduplication) for further idempotent outputs.
+    ``table`` is laid out as ``received_month=<month>/micro_batch=<id>/``, so
+    the check for earlier copies lists and reads only the arrival months of
+    the current batch, however long the stream has been running.  Each batch
+    overwrites only its own ``micro_batch`` partitions (dynamic partition
+    overwrite), which makes a replayed batch rewrite, not duplicate, its lines.
+    ``on_new_lines(lines, batch_id)`` receives the batch's new lines for
+    further idempotent outputs.
     """
 
     def __init__(self, table: str, on_new_lines: Callable[[DataFrame, int], None] | None = None,
@@ -59,24 +63,35 @@ class LineSink:
         self.on_new_lines = on_new_lines
         self.columns = columns
 
-    def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _stored(self, spark: SparkSession, months: list, batch_glob: str = "*") -> DataFrame | None:
+        month_glob = "{" + ",".join(str(m) for m in months) + "}"
+        try:
+            return spark.read.option("basePath", self.table).parquet(
+                f"{self.table}/{ARRIVAL_MONTH}={month_glob}/{BATCH}={batch_glob}")
+        except AnalysisException:
+            return None
+
+    def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
         spark = batch.sparkSession
         lines = FD.one_per_line(batch).withColumn(ARRIVAL_MONTH, F.trunc(F.to_date("received_at"), "month"))
         months = [r[0] for r in lines.select(ARRIVAL_MONTH).distinct().collect()]
-        stored = _read_or_none(spark, self.table)
-        if stored is not None and months:
-            seen = stored.filter((F.col(BATCH) < batch_id) & F.col(ARRIVAL_MONTH).isin(months)).select(*LINE_KEY, ARRIVAL_MONTH)
+        stored = self._stored(spark, months) if months else None
+        if stored is not None:
+            seen = stored.filter(F.col(BATCH) < batch_id).select(*LINE_KEY, ARRIVAL_MONTH)
             lines = lines.join(seen, [*LINE_KEY, ARRIVAL_MONTH], "left_anti")
-        return lines
+        return lines, months
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.new_lines(batch, batch_id)
+        lines, months = self.new_lines(batch, batch_id)
         cols = list(self.columns) if self.columns else [c for c in lines.columns if c != ARRIVAL_MONTH]
-        path = f"{self.table}/{BATCH}={batch_id}"
-        lines.select(*cols, ARRIVAL_MONTH).write.mode("overwrite").partitionBy(ARRIVAL_MONTH).parquet(path)
+        (lines.select(*cols, ARRIVAL_MONTH, F.lit(batch_id).alias(BATCH))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(ARRIVAL_MONTH, BATCH).parquet(self.table))
         if self.on_new_lines is not None:
-            written = batch.sparkSession.read.parquet(path)
-            self.on_new_lines(written, batch_id)
+            written = self._stored(batch.sparkSession, months, str(batch_id)) if months else None
+            if written is None:
+                written = lines.limit(0)
+            self.on_new_lines(written.drop(BATCH), batch_id)
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
