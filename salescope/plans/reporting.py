@@ -117,3 +117,9 @@ def approx_median_price_by_model(spark: SparkSession, data_dir: str) -> DataFram
     out = R.approx_median(ledger_sales(spark, data_dir), ["brand", "model"], "unit_price",
                           "approx_median_price")
     return out.withColumn("approx_median_price", F.col("approx_median_price").cast("bigint"))
+
+
+def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, units and sales per region: the dashboard's monthly
+    trend as its region filter shows it."""
+    return R.monthly_totals(ledger_sales(spark, data_dir), by=["region"])
