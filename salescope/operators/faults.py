@@ -95,32 +95,6 @@ def shuffle_order(df: DataFrame, key: str, seed: int = 42) -> Column:
     return F.struct(draw(seed, "order", qcol(key)).alias("u"), qcol(key).alias("k"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], work_path: str) -> DataFrame:
-    """Number rows 1..n in the given total order, without a single-task sort.
-
-    The rows are range-partitioned and sorted, each row records its partition
-    and place within it, and the sorted rows are written to ``work_path``.
-    Per-partition counts (one row per partition) then give each partition's
-    offset, so every position is computed where its row lives.
-    """
-    spark = df.sparkSession
-    sorted_rows = df.orderBy(*order).withColumn("_p", F.spark_partition_id()).withColumn(
-        "_i", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
-    sorted_rows.write.mode("overwrite").parquet(work_path)
-    stored = spark.read.parquet(work_path)
-    counts = stored.groupBy("_p").count().orderBy("_p").collect()
-    offsets, total = {}, 0
-    for r in counts:
-        offsets[r["_p"]] = total
-        total += r["count"]
-    if not offsets:
-        return stored.drop("_p", "_i").withColumn("position", F.lit(None).cast("bigint"))
-    size = max(offsets) + 1
-    table = F.array(*[F.lit(offsets.get(p, 0)).cast("bigint") for p in range(size)])
-    return stored.withColumn("position", F.element_at(table, F.col("_p") + 1) + F.col("_i") + 1).drop("_p", "_i")
-
-
 @dataclass(frozen=True)
 class MessSpec:
     """Fault rates and weights; the defaults are the rates of the project's messy sample."""

@@ -145,7 +145,7 @@ def silhouette_scores(points: DataFrame, anchors: DataFrame, zcols: Sequence[str
     bound.  Every point partition emits one partial sum per (anchor, label),
     never one row per pair.
     """
-    from salescope.operators.faults import number_rows
+    from salescope.operators.ordering import number_rows
 
     spark = points.sparkSession
     zcols = list(zcols)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning as C
 from salescope.operators import faults as X
+from salescope.operators.ordering import number_rows
 from salescope.plans.common import ledger_sales, write_tables
 from salescope.plans.quality import rules
 from salescope.session import run_dir
@@ -59,7 +60,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales in a seeded random order, numbered 1..n."""
     sales = ledger_sales(spark, data_dir)
     order = X.shuffle_order(sales, "sale_id", SEED)
-    numbered = X.number_rows(sales.withColumn("_o", order), [F.col("_o")],
+    numbered = number_rows(sales.withColumn("_o", order), [F.col("_o")],
                              f"{run_dir(spark, 'shuffle_rows')}/sorted")
     return numbered.select(*LEDGER_COLUMNS, "position")
 
@@ -94,7 +95,7 @@ def inject_then_clean_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = cleaned.join(o, "sale_id", "inner")
     cols = [c for c in LEDGER_COLUMNS if c != "sale_id"]
 
-    def eq(c: str, ignore_case: bool) -> F.Column:
+    def eq(c: str, ignore_case: bool) -> Column:
         a, b = F.col(c), F.col(f"o_{c}")
         if ignore_case and dict(cleaned.dtypes)[c] == "string":
             a, b = F.lower(a), F.lower(b)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import reporting as R
+from salescope.operators.ordering import number_rows
+from salescope.session import run_dir
 from salescope.plans.common import ledger_sales, valid_ledger_sales, write_tables
 from salescope.sources.tables import load_table
 
@@ -58,9 +60,13 @@ def revenue_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.count("region").cast("bigint").alias("regions"),
     )
-    return R.rank_by_revenue(g, "dealer").select(
+    # Dealers grow with the data, so the global rank is a distributed sort with
+    # per-partition offsets rather than a window over one partition.
+    ranked = number_rows(g, [F.col("revenue").desc(), F.col("dealer").asc()],
+                         f"{run_dir(spark, 'revenue_by_dealer')}/ranked")
+    return ranked.select(
         "dealer", "revenue", "units", "transactions", "regions",
-        F.col("revenue_rank").cast("int").alias("revenue_rank"),
+        F.col("position").cast("int").alias("revenue_rank"),
     )
 
 

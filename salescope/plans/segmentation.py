@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.operators import segmentation as S
-from salescope.operators.faults import number_rows
+from salescope.operators.ordering import number_rows
 from salescope.operators.joins import join_measured
 from salescope.plans.common import ledger_sales, write_tables
 from salescope.session import run_dir

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators import faults as X
+from salescope.operators.ordering import number_rows
 from salescope.plans import faults as FP
 
 
@@ -64,7 +65,7 @@ def test_same_seed_same_rows(spark, ledger_dir):
 
 def test_number_rows_without_gaps(spark, tmp_path):
     df = spark.range(0, 5000, 1, 7).withColumn("k", (F.col("id") * 7919) % 5003)
-    out = X.number_rows(df, [F.col("k")], str(tmp_path / "n"))
+    out = number_rows(df, [F.col("k")], str(tmp_path / "n"))
     rows = out.orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 5001))
     assert [r.k for r in rows] == sorted(r.k for r in rows)
