@@ -214,6 +214,9 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         d2.write.mode("overwrite").parquet(f"{work_dir}/deduplicated")
         d2 = spark.read.parquet(f"{work_dir}/deduplicated")
     else:
+        from salescope.session import ensure_checkpoint
+
+        ensure_checkpoint(spark)
         d2 = d2.checkpoint()
     n2 = d2.count()
     d1.unpersist()

@@ -34,10 +34,12 @@ def run_feed_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None =
         formulas=[("revenue", C.revenue_formula())],
         work_dir=f"{base}/work",
     )
-    return _save(spark, result, base)
+    return save_report(spark, result, base)
 
 
-def _save(spark: SparkSession, result: C.CleanResult, base: str) -> dict[str, DataFrame]:
+def save_report(spark: SparkSession, result: C.CleanResult, base: str) -> dict[str, DataFrame]:
+    """Write the audit events and the before / after quality summary next to
+    the cleaned rows; return all three read back (plus the folder as ``base``)."""
     summary = quality_summary(result.before, result.after)
     out = {"rows": result.rows}
     for name, df in (("audit", result.audit), ("quality_summary", summary)):
@@ -68,7 +70,7 @@ def clean_events_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same cleaner on the events table, roles from names and types."""
     base = run_dir(spark, "clean_events_generic")
     result = C.clean(load_table(spark, data_dir, "events"), id_column="event_id", work_dir=f"{base}/work")
-    return _save(spark, result, base)["rows"]
+    return save_report(spark, result, base)["rows"]
 
 
 def audit_log_lines(audit: DataFrame, summary: DataFrame, at: _dt.datetime | None = None) -> DataFrame:

@@ -30,11 +30,18 @@ ARRIVAL_MONTH = "received_month"
 BATCH = "micro_batch"
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Delivered files as a stream, oldest first, with the declared feed schema."""
+def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100,
+                     max_file_age: str = "365d") -> DataFrame:
+    """Delivered files as a stream, oldest first, with the declared feed schema.
+
+    ``max_file_age`` bounds how far behind the newest seen file a new file may
+    be dated and still be read; it is generous so that a file delivered with
+    an old timestamp is not skipped.
+    """
     return (spark.readStream.schema(SCHEMAS["sale_feed"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")
+            .option("maxFileAge", max_file_age)
             .parquet(landing_dir))
 
 
