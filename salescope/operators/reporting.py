@@ -213,11 +213,16 @@ def home_region_share(sales: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def approx_distinct_models(sales: DataFrame, by: str = "dealer", rsd: float = 0.01) -> DataFrame:
-    """Exact sales count and a HyperLogLog++ estimate of distinct (brand, model)."""
-    return sales.groupBy(by).agg(
+    """Exact sales count and a HyperLogLog++ estimate of distinct (brand, model).
+
+    The sketch is bounded by ``rsd``; since a dealer cannot sell more distinct
+    models than it has sales, the estimate is capped at the sales count.
+    """
+    out = sales.groupBy(by).agg(
         F.count(F.lit(1)).alias("sales"),
         F.approx_count_distinct(F.xxhash64("brand", "model"), rsd).alias("approx_models"),
     )
+    return out.withColumn("approx_models", F.least(F.col("approx_models"), F.col("sales")))
 
 
 def approx_median(sales: DataFrame, by: Sequence[str], value: str, name: str,
