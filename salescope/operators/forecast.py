@@ -57,7 +57,7 @@ def fit_trend(indexed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.coalesce(F.col("_intercept"), F.col("_mean_y")).alias("intercept"),
         F.when((F.col("months") >= 2) & (F.col("_var_y") > 0), F.col("_r2")).alias("r2"),
         "last_month",
-    )
+    ).filter(F.col("months") > 0)  # an ungrouped fit over no months has no line
 
 
 def extend(fit: DataFrame, by: Sequence[str] = (), horizon: int = 3) -> DataFrame:

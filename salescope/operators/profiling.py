@@ -145,6 +145,11 @@ def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     lower-cased value); both steps are partial aggregations.
     """
     by = list(by)
+    if not cols:
+        schema = df.select(*[qcol(b) for b in by]).schema
+        fields = [*schema.fields, *T.StructType.fromDDL(
+            "column_name string, padded bigint, normal_repeats bigint, raw_repeats bigint, inconsistent bigint").fields]
+        return df.sparkSession.createDataFrame([], T.StructType(fields))
     long = df.select(*_stack(cols, by)).filter(F.col("value").isNotNull())
     raw = long.groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     norm = raw.groupBy(*by, "column_name", normal_key(F.col("value")).alias("k")).agg(
