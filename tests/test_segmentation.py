@@ -9,6 +9,7 @@ Z = ["z1", "z2"]
 
 
 def planted(spark, seed=3, per=40):
+    # made-up entities around three planted centres
     rng = np.random.default_rng(seed)
     centers = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
     rows = []
