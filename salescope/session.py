@@ -7,6 +7,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Session settings the jobs are designed for on a large cluster.  Partition
+# counts are a starting point for inputs of tens of terabytes: AQE coalesces
+# small shuffle partitions and splits skewed ones at run time.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_recommended(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Add :data:`RECOMMENDED_CONF` (and ``overrides``) to a session builder."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for written tables and stream progress.
 
@@ -51,4 +74,4 @@ def ensure_checkpoint(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-__all__ = ["shared_dir", "run_dir", "local_path", "ensure_checkpoint"]
+__all__ = ["RECOMMENDED_CONF", "apply_recommended", "shared_dir", "run_dir", "local_path", "ensure_checkpoint"]
