@@ -80,6 +80,8 @@ class LineSink:
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
         spark = batch.sparkSession
+        if self.columns:
+            batch = batch.select(*self.columns)
         lines = FD.one_per_line(batch).withColumn(ARRIVAL_MONTH, F.trunc(F.to_date("received_at"), "month"))
         months = [r[0] for r in lines.select(ARRIVAL_MONTH).distinct().collect()]
         stored = self._stored(spark, months) if months else None
@@ -176,7 +178,9 @@ def monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
             F.max("last_received").alias("last_received"))
         merged.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
 
-    sink = LineSink(f"{out_dir}/seen_lines", on_new_lines=merge, columns=FEED_COLUMNS)
+    # Only the columns the monthly figures need are kept for the duplicate check.
+    sink = LineSink(f"{out_dir}/seen_lines", on_new_lines=merge,
+                    columns=["batch_file", "line_no", "received_at", "sale_date", "revenue"])
     run_to_end(read_feed_stream(spark, landing_dir, max_files_per_trigger), sink, f"{out_dir}/_checkpoint_monthly")
     current = _read_or_none(spark, state)
     if current is None:
