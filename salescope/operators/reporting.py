@@ -232,3 +232,21 @@ def approx_median(sales: DataFrame, by: Sequence[str], value: str, name: str,
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx(value, 0.5, accuracy).alias(name),
     )
+
+
+def revenue_by_catalog_attribute(sales: DataFrame, catalog: DataFrame, attribute: str,
+                                 unknown: str = "Unknown") -> DataFrame:
+    """Revenue, units and sales per catalog attribute (e.g. body type).
+
+    Sales are first reduced per (brand, model, fuel_type), so the join with the
+    catalog touches one row per catalog entry, not one per sale.
+    """
+    keys = ["brand", "model", "fuel_type"]
+    per_model = sales.groupBy(*keys).agg(*_totals())
+    cat = catalog.select(*keys, F.col(attribute))
+    joined = per_model.join(cat, keys, "left").withColumn(attribute, F.coalesce(F.col(attribute), F.lit(unknown)))
+    return joined.groupBy(attribute).agg(
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("transactions").cast("bigint").alias("transactions"),
+    )

@@ -129,3 +129,9 @@ def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, units and sales per region: the dashboard's monthly
     trend as its region filter shows it."""
     return R.monthly_totals(ledger_sales(spark, data_dir), by=["region"])
+
+
+def revenue_by_body_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and sales per catalog body type (Hatchback, Sedan, SUV, ...)."""
+    return R.revenue_by_catalog_attribute(
+        ledger_sales(spark, data_dir), load_table(spark, data_dir, "model_catalog"), "body_type")
