@@ -59,7 +59,7 @@ def test_clean_runs_steps_in_order(messy):
 def test_quality_score_formula(spark):
     snap = spark.createDataFrame([(1.49, 1, 45, 110)], "mp double, d long, i long, n long")
     got = snap.select(P.quality_score(F.col("mp"), F.col("d"), F.col("i"), F.col("n"))).first()[0]
-    assert got == 87.9  # the reference sample's before score
+    assert got == 87.9  # 100 - 2*1.49 - 100*1/110 - 20*45/110, to one place
 
 
 def test_median_even_count_and_nulls(spark):
