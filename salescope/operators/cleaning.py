@@ -53,6 +53,56 @@ def title_case_columns(df: DataFrame, gates: dict[str, bool]) -> DataFrame:
     return df.withColumns({c: title_case(qcol(c)) for c, on in gates.items() if on})
 
 
+# Largest number of distinct values for which title-casing goes through a
+# broadcast lookup table instead of being evaluated on every row.
+MAX_LOOKUP_VALUES = 1_000_000
+
+
+def title_case_lookup(df: DataFrame, trimmed: dict[str, Column],
+                      max_values: int = MAX_LOOKUP_VALUES) -> tuple[DataFrame | None, dict[str, int]]:
+    """Distinct trimmed values per column with their title-cased form, and per
+    column the number of non-null rows whose value title-casing changes.
+
+    Short category columns repeat few values, so the text rules run once per
+    distinct value rather than once per row.  The counting is a partially
+    aggregated group-by; the lookup table is returned only when its counted
+    size is within ``max_values`` (it is then broadcast by
+    :func:`apply_title_case`), otherwise ``None``.
+    """
+    if not trimmed:
+        return None, {}
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), e.alias("value")) for c, e in trimmed.items()
+    ]))).filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    mapping = values.withColumn("cleaned", title_case(F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = mapping.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.sum(F.when(F.col("cleaned") != F.col("value"), F.col("n")).otherwise(0)).alias("changed"),
+    ).collect()
+    changed = {r["column_name"]: int(r["changed"]) for r in stats}
+    size = sum(r["distinct_values"] for r in stats)
+    if size > max_values:
+        mapping.unpersist()
+        return None, changed
+    return mapping, changed
+
+
+def apply_title_case(df: DataFrame, cols: Sequence[str], lookup: DataFrame | None) -> DataFrame:
+    """Title-case already trimmed ``cols``: by broadcast lookup when a bounded
+    table is given, otherwise by the row-level expression."""
+    if not cols:
+        return df
+    if lookup is None:
+        return df.withColumns({c: title_case(qcol(c)) for c in cols})
+    out = df
+    for i, c in enumerate(cols):
+        m = lookup.filter(F.col("column_name") == c).select(
+            F.col("value").alias(f"_tv{i}"), F.col("cleaned").alias(f"_tc{i}"))
+        out = out.join(F.broadcast(m), qcol(c) == F.col(f"_tv{i}"), "left")
+        out = out.withColumn(c, F.col(f"_tc{i}")).drop(f"_tv{i}", f"_tc{i}")
+    return out
+
+
 # --------------------------------------------------------------------------- numbers
 
 def applicable_rules(rules: Sequence[tuple[str, str]], numeric: Sequence[str]) -> list[tuple[str, str]]:
@@ -185,30 +235,28 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         trimmed = {c: F.coalesce(strip_space(qcol(c)), F.lit("nan")) for c in text_cols}
     else:
         trimmed = {c: strip_space(qcol(c)) for c in text_cols}
-    titled = {c: title_case(trimmed[c]) for c in text_cols}
     parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
-    # One pass gives the title-case gates, the values title-casing would
-    # change, and the dates that fail to parse.
+    # One pass gives the title-case gates and the dates that fail to parse.
     stage = d1.agg(
         F.count(F.lit(1)).alias("_n1"),
         *[F.avg(F.length(trimmed[c])).alias(f"_l{i}") for i, c in enumerate(text_cols)],
-        *[F.count_if(trimmed[c].isNotNull() & (titled[c] != trimmed[c])).alias(f"_t{i}")
-          for i, c in enumerate(text_cols)],
         *[F.count_if(qcol(c).isNotNull() & parsed[c].isNull()).alias(f"_d{i}")
           for i, c in enumerate(string_dates)],
     ).first()
     gates = {c: stage[f"_l{i}"] is not None and stage[f"_l{i}"] < TITLE_CASE_MAX_MEAN_LEN
              for i, c in enumerate(text_cols)}
-    cleaned = {c: (titled[c] if gates[c] else trimmed[c]) for c in text_cols}
+    gated = [c for c in text_cols if gates[c]]
+    lookup, changed = title_case_lookup(d1, {c: trimmed[c] for c in gated})
     n1 = stage["_n1"]
     event("dedup", None, n0 - n1)
-    for i, c in enumerate(text_cols):
-        event("text", c, stage[f"_t{i}"] if gates[c] else 0)
+    for c in text_cols:
+        event("text", c, changed.get(c, 0))
     for c in roles.date:
         i = string_dates.index(c) if c in string_dates else None
         event("dates", c, stage[f"_d{i}"] if i is not None else 0, always=True)
 
-    t = d1.withColumns({**cleaned, **parsed})
+    t = apply_title_case(d1.withColumns({c: trimmed[c] for c in text_cols}), gated, lookup)
+    t = t.withColumns(parsed)
     d2 = t.dropDuplicates()
     if work_dir:
         d2.write.mode("overwrite").parquet(f"{work_dir}/deduplicated")
@@ -220,6 +268,8 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         d2 = d2.checkpoint()
     n2 = d2.count()
     d1.unpersist()
+    if lookup is not None:
+        lookup.unpersist()
     event("dedup", None, n1 - n2)
 
     rules_ok = applicable_rules(rules, roles.numeric)

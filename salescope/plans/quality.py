@@ -132,17 +132,11 @@ def title_case_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values trimming plus title-casing changes beyond trimming."""
     f, gates = _gates(spark, data_dir)
-    counts = f.agg(*[
-        F.count_if(strip_space(F.col(c)).isNotNull()
-                   & (title_case(strip_space(F.col(c))) != strip_space(F.col(c)))).alias(c)
-        if gates[c] else F.lit(0).cast("bigint").alias(c)
-        for c in CLEANED_TEXT
-    ])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(gates[c]).alias("title_cased"),
-                 F.col(c).cast("bigint").alias("values_changed"))
-        for c in CLEANED_TEXT
-    ])))
+    lookup, changed = C.title_case_lookup(f, {c: strip_space(F.col(c)) for c in CLEANED_TEXT if gates[c]})
+    if lookup is not None:
+        lookup.unpersist()
+    rows = [(c, gates[c], changed.get(c, 0)) for c in CLEANED_TEXT]
+    return spark.createDataFrame(rows, "column_name string, title_cased boolean, values_changed bigint")
 
 
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
