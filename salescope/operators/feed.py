@@ -43,14 +43,22 @@ def quarantine_reasons(df: DataFrame, rules: Sequence[tuple[str, str]]) -> Colum
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def tag_quarantine(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Every line with its ``reasons`` and a ``quarantined`` flag."""
+    return df.withColumn("reasons", quarantine_reasons(df, rules)).withColumn(
+        "quarantined", F.size("reasons") > 0)
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined lines with reasons, passing lines unchanged) from tagged lines."""
+    bad = tagged.filter(F.col("quarantined")).select("batch_file", "line_no", "sale_id", "sale_date", "reasons")
+    good = tagged.filter(~F.col("quarantined")).drop("reasons", "quarantined")
+    return bad, good
+
+
 def split_quarantine(df: DataFrame, rules: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """(quarantined lines with reasons, passing lines unchanged)."""
-    tagged = df.withColumn("_reasons", quarantine_reasons(df, rules))
-    bad = tagged.filter(F.size("_reasons") > 0).select(
-        "batch_file", "line_no", "sale_id", "sale_date", F.col("_reasons").alias("reasons")
-    )
-    good = tagged.filter(F.size("_reasons") == 0).drop("_reasons")
-    return bad, good
+    return split_tagged(tag_quarantine(df, rules))
 
 
 def latest_versions(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from salescope.operators import cleaning as C
 from salescope.operators import feed as FD
 from salescope.operators import profiling as P
 from salescope.plans.common import write_tables
+from salescope.session import run_dir
 from salescope.sources.tables import FEED_SALE_COLUMNS, load_table
 
 FEED_TEXT = ("sale_id", "brand", "model", "fuel_type", "region", "dealer", "remarks")
@@ -208,8 +209,13 @@ def recompute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines failing identity, date or numeric rules, with reasons; both outputs written."""
     lines = FD.one_per_line(feed(spark, data_dir))
-    bad, good = FD.split_quarantine(lines, [(c, r) for _, c, r in rules(spark, data_dir)])
-    return write_tables(spark, "quarantine_feed_rows", {"quarantine": bad, "passed": good})["quarantine"]
+    tagged = FD.tag_quarantine(lines, [(c, r) for _, c, r in rules(spark, data_dir)])
+    # One pass writes both outputs: the quarantined=true and quarantined=false
+    # partitions are the quarantine table and the passed-on lines.
+    path = f"{run_dir(spark, 'quarantine_feed_rows')}/lines"
+    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    bad, _ = FD.split_tagged(spark.read.schema(tagged.schema).parquet(path))
+    return bad
 
 
 def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
