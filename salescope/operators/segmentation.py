@@ -173,6 +173,10 @@ def silhouette_scores(points: DataFrame, anchors: DataFrame, zcols: Sequence[str
 
 
 def _exact_partials(anchors: np.ndarray, zcols: Sequence[str], label_col: str):
+    """mapInPandas function: for each anchor and label, the summed plain
+    Euclidean distance to this partition's points of that label and their
+    count.  Distances are taken directly (no expanded squares), in blocks of
+    128 points to bound memory."""
     def run(batches):
         for pdf in batches:
             if pdf.empty:
