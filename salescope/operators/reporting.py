@@ -97,7 +97,11 @@ def rank_by_revenue(df: DataFrame, name: str, partition: Sequence[str] = (),
 
 
 def with_share(df: DataFrame, revenue: str = "revenue", total: Column | None = None) -> DataFrame:
-    """Add ``share_pct = 100 * revenue / total`` (total defaults to the column sum)."""
+    """Add ``share_pct = 100 * revenue / total`` (total defaults to the column sum).
+
+    Meant for grouped tables (one row per group); the default total is a
+    window over that small table.
+    """
     if total is None:
         total = F.sum(revenue).over(Window.partitionBy())
     return df.withColumn("share_pct", F.try_divide(F.col(revenue) * F.lit(100.0), total))

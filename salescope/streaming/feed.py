@@ -115,6 +115,19 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
         raise query.exception()
 
 
+def start_continuous(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                     processing_time: str = "1 minute", name: str | None = None):
+    """Run a sink as a long-lived stream with a micro-batch every
+    ``processing_time``; returns the running query (stop it with ``stop()``).
+    The same sinks and checkpoint layout as :func:`run_to_end` apply, so a
+    stream can be switched between the two modes across restarts."""
+    writer = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+              .trigger(processingTime=processing_time))
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def read_lines(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """The stored lines of a :class:`LineSink` table, bookkeeping columns dropped."""
     stored = _read_or_none(spark, table)

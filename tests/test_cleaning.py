@@ -114,3 +114,18 @@ def test_stringify_nulls_keeps_missing_text_as_nan(messy):
     assert rows["S4"]["fuel_type"] == "Nan"
     assert not [e for e in res.events if e[0] == "impute_mode" and e[1] == "fuel_type"]
     assert ("text", "fuel_type") in [(e[0], e[1]) for e in res.events]
+
+
+def test_audit_log_lines_are_ordered_and_formatted(spark):
+    import datetime as dt
+
+    from salescope.plans.cleaning import audit_log_lines
+
+    audit = spark.createDataFrame([(1, "load", None, 10, None, None), (2, "impute_mode", "region", 2, None, "North")],
+                                  C.AUDIT_SCHEMA)
+    summary = spark.createDataFrame([("quality_score", 80.0, 99.5)], "metric string, before double, after double")
+    lines = [r.line for r in audit_log_lines(audit, summary, dt.datetime(2026, 1, 1, 9, 5, 7)).orderBy("line_no").collect()]
+    assert lines[0] == "DATA CLEANING AUDIT LOG"
+    assert lines[1] == "[09:05:07] Loaded 10 rows"
+    assert lines[2] == "[09:05:07] Filled 2 nulls in 'region' with mode 'North'"
+    assert lines[-1] == "Quality score: 80.0 -> 99.5"

@@ -61,3 +61,17 @@ def test_monthly_revenue_and_quarantine(spark, tmp_path):
     q = S.quarantine(spark, landing, str(tmp_path / "q"), [("units_sold", "positive")], 1).collect()
     assert [(r.line_no, list(r.reasons)) for r in q] == [(9, ["no_sale_id", "bad_date", "units_sold_positive"])]
     assert F is not None
+
+
+def test_continuous_mode_uses_the_same_sink(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    deliver(spark, landing, "f1", rows_for("e", 3, T0), 1_000)
+    table = str(tmp_path / "bronze")
+    query = S.start_continuous(S.read_feed_stream(spark, landing, 1), S.LineSink(table, columns=S.FEED_COLUMNS),
+                               str(tmp_path / "ckpt"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert S.read_lines(spark, table, S.FEED_COLUMNS).count() == 3
