@@ -4,7 +4,7 @@ from salescope.functions.columns import qcol, quote
 from salescope.functions.dates import DATE_FORMATS, parse_date, parse_date_format
 from salescope.functions.draws import draw
 from salescope.functions.text import (
-    WHITESPACE_CLASS,
+    WHITESPACE_CHARS,
     has_outer_space,
     normal_key,
     strip_space,
@@ -18,7 +18,7 @@ __all__ = [
     "parse_date",
     "parse_date_format",
     "draw",
-    "WHITESPACE_CLASS",
+    "WHITESPACE_CHARS",
     "has_outer_space",
     "normal_key",
     "strip_space",

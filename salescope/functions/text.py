@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 # The characters with the Unicode White_Space property: tab to carriage return,
 # space, next line, no-break space, ogham space mark, en quad to hair space,
 # line and paragraph separators, narrow no-break space, medium mathematical
-# space and ideographic space.  Written so that Java and RE2 read it alike.
-WHITESPACE_CLASS = (
-    r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
-# The same characters as one string, for ``btrim``, which removes any of them
-# from both ends without a regular expression (and stays in generated code).
+# space and ideographic space.  ``btrim`` removes any of them from both ends
+# without a regular expression (and stays in generated code).
 WHITESPACE_CHARS = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
