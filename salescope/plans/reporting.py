@@ -126,8 +126,7 @@ def approx_median_price_by_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, units and sales per region: the dashboard's monthly
-    trend as its region filter shows it."""
+    """Monthly revenue, units and sales per region (the trend under a region filter)."""
     return R.monthly_totals(ledger_sales(spark, data_dir), by=["region"])
 
 
