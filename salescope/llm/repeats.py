@@ -110,7 +110,12 @@ class Texts:
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    return ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+
+
+def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """A key's bucket and its lower half; tasks of one bucket need to exchange the lower half only."""
+    return (_bucket(keys, buckets).astype(np.uint64) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -133,7 +138,7 @@ def group_anchors(texts: Texts, width: int, buckets: int) -> Iterator[tuple[int,
     second[1:] = (docs[1:] != docs[:-1]) & ~first[1:]
     found = np.concatenate([anchors[first], anchors[second]])
     for bucket, part in _by_bucket(found, buckets):
-        yield bucket, found[part].tobytes()
+        yield bucket, found[part].astype(np.uint32).tobytes()
 
 
 def shared_anchors(lists: list[np.ndarray], busy: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -150,11 +155,11 @@ def shared_anchors(lists: list[np.ndarray], busy: int) -> Iterator[tuple[np.ndar
 class Strings:
     """The distinct strings of a group that may hold a repeated run, and where they stand."""
 
-    def __init__(self, texts: Texts, width: int, shared: np.ndarray, busy: np.ndarray):
+    def __init__(self, texts: Texts, width: int, buckets: int, shared: np.ndarray, busy: np.ndarray):
         starts, sizes, keys, docs = texts.anchored(width)
-        found = np.isin(keys, shared)
+        found = np.isin(_short(keys, buckets), shared)
         starts, sizes, keys, docs = starts[found], sizes[found], keys[found], docs[found]
-        split = np.isin(keys, busy)
+        split = np.isin(_short(keys, buckets), busy)
         if split.any():  # one string for each run, dealt out by its own hash
             n = np.where(split, sizes, 1)
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -249,7 +254,7 @@ def earlier_runs(keys: np.ndarray, strings: np.ndarray, ids: np.ndarray, width:
     Equal strings are taken once.  Those that share no run with a different string need no sorting.
     """
     codes, distinct = pd.factorize(strings)
-    least, key = np.full(len(distinct), NO_ID), np.zeros(len(distinct), np.uint64)
+    least, key = np.full(len(distinct), NO_ID), np.zeros(len(distinct), keys.dtype)
     np.minimum.at(least, codes, ids)
     key[codes] = keys
     owners = np.repeat(least[:, None], max(map(len, distinct)) - width + 1, axis=1)
@@ -299,17 +304,18 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return send({"bucket": [b for b, _ in found], "group": [key[0].as_py()] * len(found), "data": [d for _, d in found]}, anchor_row)
 
     def find_shared(key: tuple, table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint64) for x in table["data"].to_pylist()]
+        lists = [np.frombuffer(x, np.uint32) for x in table["data"].to_pylist()]
         out = []
         for group, (shared, busy) in zip(table["group"].to_pylist(), shared_anchors(lists, busy_groups)):
             out += [(group, key[0].as_py(), kind, x.tobytes()) for kind, x in (("shared", shared), ("busy", busy)) if len(x)]
         return send(dict(zip(answer_row.names, zip(*out))) if out else {n: [] for n in answer_row.names}, answer_row)
 
     def strings_of(texts: Texts, answers: pa.Table) -> Strings:
-        found = {"shared": [b""], "busy": [b""]}
-        for kind, data in zip(answers["kind"].to_pylist(), answers["data"].to_pylist()):
-            found.setdefault(kind, []).append(data)
-        return Strings(texts, width, *(np.frombuffer(b"".join(found[k]), np.uint64) for k in ("shared", "busy")))
+        found = {kind: [np.zeros(0, np.uint64)] for kind in ("shared", "busy", "masks")}
+        for kind, bucket, data in zip(*(answers[n].to_pylist() for n in ("kind", "bucket", "data"))):
+            if kind != "masks":
+                found[kind].append(np.frombuffer(data, np.uint32) | np.uint64(bucket << 32))
+        return Strings(texts, width, buckets, np.concatenate(found["shared"]), np.concatenate(found["busy"]))
 
     def find_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         out = {n: [] for n in string_row.names}
@@ -317,7 +323,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             found = strings_of(Texts(table, id_name, text_name), answers)
             for bucket, part in _by_bucket(found.keys, buckets):
                 strings = found.strings[part]
-                values = (bucket, key[0].as_py(), found.keys[part].tobytes(), found.ids[part].tobytes(),
+                values = (bucket, key[0].as_py(), found.keys[part].astype(np.uint32).tobytes(), found.ids[part].tobytes(),
                           np.array([len(s) for s in strings], np.uint8).tobytes(), b"".join(strings))
                 for name, value in zip(out, values):
                     out[name].append(value)
@@ -332,7 +338,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         held = np.empty(len(strings), object)
         held[:] = strings
         joined = {n: b"".join(table[n].to_pylist()) for n in ("keys", "ids")}
-        masks = earlier_runs(np.frombuffer(joined["keys"], np.uint64), held, np.frombuffer(joined["ids"], np.int64), width)
+        masks = earlier_runs(np.frombuffer(joined["keys"], np.uint32), held, np.frombuffer(joined["ids"], np.int64), width)
         data = [x.tobytes() for x in np.split(masks, np.cumsum(counts)[:-1])]
         return send({"group": table["group"], "bucket": table["bucket"], "kind": ["masks"] * len(data), "data": data}, answer_row)
 

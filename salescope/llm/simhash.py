@@ -117,11 +117,11 @@ def choose_parts(prints: DataFrame, distance: int) -> list[tuple[int, int, list[
     def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {key: np.zeros(65, np.int64) for key in masks}
         for batch in batches:
-            fps = batch["fp"].to_numpy()
+            fps = batch["fp"].to_numpy().view(np.uint64)
             for s in range(1, min(PARTNERS, len(fps) - 1) + 1):
                 apart = fps ^ np.roll(fps, s)
                 for key, mask in masks.items():
-                    seen[key] += np.bincount(np.bitwise_count(apart & mask), minlength=65)
+                    seen[key] += np.bincount(np.bitwise_count(apart & np.int64(mask).view(np.uint64)), minlength=65)
         for (m, k), counts in seen.items():
             yield pd.DataFrame({"m": m, "k": k, "d": range(65), "n": counts})
 
@@ -150,7 +150,7 @@ def choose_parts(prints: DataFrame, distance: int) -> list[tuple[int, int, list[
 def _near(distance: int):
     """Links between the fingerprints that share a bucket; rows come sorted by bucket."""
     def bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
-        fps, own = rows["fp"].to_numpy(), rows["own"].to_numpy()
+        fps, own = rows["fp"].to_numpy().view(np.uint64), rows["own"].to_numpy()  # bits of signed numbers are counted without the sign
         keys = rows[["part", "key", "tile"]].to_numpy()
         last = np.r_[(keys[1:] != keys[:-1]).any(axis=1), True]
         end = np.flatnonzero(last)[np.r_[0, np.cumsum(last)[:-1]]]
@@ -159,8 +159,8 @@ def _near(distance: int):
         while len(at := at[at + step <= end[at]]):
             a, b = fps[at], fps[at + step]
             hit = (np.bitwise_count(a ^ b) <= distance) & (own[at] | own[at + step]) & (a != b)
-            u.append(a[hit])
-            v.append(b[hit])
+            u.append(a[hit].view(np.int64))
+            v.append(b[hit].view(np.int64))
             step, held = step + 1, held + int(hit.sum())
             if held > 500_000:
                 kept = forest(np.concatenate(u), np.concatenate(v))
