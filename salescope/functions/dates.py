@@ -12,15 +12,21 @@ from salescope.functions.text import strip_space
 DATE_FORMATS = ("yyyy-MM-dd", "MM-dd-yyyy", "MM/dd/yyyy", "dd-MM-yyyy", "dd/MM/yyyy")
 
 
+def _dated(col: Column) -> Column:
+    """The trimmed text if it is three groups of digits, ten characters in all (no signs, no longer years)."""
+    text = strip_space(col)
+    return F.when(text.rlike(r"^(?=.{10}$)[0-9]{2,4}[-/][0-9]{2}[-/][0-9]{2,4}$"), text)
+
+
 def parse_date(col: Column, formats=DATE_FORMATS) -> Column:
     """The first real calendar date any format reads from the trimmed text."""
-    text = strip_space(col)
+    text = _dated(col)
     return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def parse_date_format(col: Column, formats=DATE_FORMATS) -> Column:
     """Name of the format :func:`parse_date` used, or null."""
-    text = strip_space(col)
+    text = _dated(col)
     expr = F.lit(None).cast("string")
     for f in reversed(formats):
         expr = F.when(F.try_to_date(text, f).isNotNull(), F.lit(f)).otherwise(expr)

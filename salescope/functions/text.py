@@ -52,10 +52,7 @@ def title_case(col: Column, acronym_len: int = 4) -> Column:
     runs = F.regexp_extract_all(col, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
+        F.initcap,  # the same casing rules as for whole values
     )
     keep = (
         (F.length(col) <= acronym_len)

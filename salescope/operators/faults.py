@@ -84,15 +84,15 @@ def mix_date_formats(df: DataFrame, key: str, col: str,
 
 
 def inject_invalid(df: DataFrame, key: str, col: str, value, fraction: float, seed: int = 42) -> DataFrame:
-    """Set ``col`` to an invalid ``value`` on about ``fraction`` of the rows."""
+    """Set ``col`` to an invalid ``value`` on about ``fraction`` of the rows where it is not null."""
     c = qcol(col)
-    return df.withColumn(col, F.when(_u(seed, f"invalid:{col}", key, df) < fraction,
+    return df.withColumn(col, F.when(c.isNotNull() & (_u(seed, f"invalid:{col}", key, df) < fraction),
                                      F.lit(value).cast(df.schema[col].dataType)).otherwise(c))
 
 
 def shuffle_order(df: DataFrame, key: str, seed: int = 42) -> Column:
-    """Sort key of a seeded random order (ties broken by the key itself)."""
-    return F.struct(draw(seed, "order", qcol(key)).alias("u"), qcol(key).alias("k"))
+    """Sort key of a seeded random order, drawn for each copy on its own (ties broken by the key itself)."""
+    return F.struct(_u(seed, "order", key, df).alias("u"), qcol(key).alias("k"))
 
 
 @dataclass(frozen=True)

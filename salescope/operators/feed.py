@@ -21,8 +21,12 @@ VERSION_ORDER = ("received_at", "batch_file", "line_no")
 
 
 def one_per_line(df: DataFrame) -> DataFrame:
-    """Each delivered line once (re-delivered copies are identical)."""
-    return df.dropDuplicates(list(LINE_KEY))
+    """Each delivered line once.
+
+    Re-delivered copies are identical, so whole rows are compared, which needs no sort.  Select the
+    line key and the columns in use first: only those are then read and exchanged.
+    """
+    return df.dropDuplicates()
 
 
 def quarantine_reasons(df: DataFrame, rules: Sequence[tuple[str, str]]) -> Column:
@@ -95,7 +99,7 @@ def unknown_catalog_lines(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     measured size is below the broadcast threshold.
     """
     keys = ("brand", "model", "fuel_type")
-    lines = one_per_line(feed).select(
+    lines = one_per_line(feed.select(*LINE_KEY, *keys)).select(
         "batch_file", "line_no", *keys, *[normal_key(F.col(k)).alias(f"_k_{k}") for k in keys]
     )
     cat = catalog.select(*[normal_key(F.col(k)).alias(f"_k_{k}") for k in keys]).distinct()
@@ -108,7 +112,7 @@ DAY_MICROS = 86_400_000_000
 
 def arrival_delays(feed: DataFrame) -> DataFrame:
     """Per sale month: lines, lines later than 30 days, the largest delay in days."""
-    lines = one_per_line(feed).select("received_at", parse_date(F.col("sale_date")).alias("d"))
+    lines = one_per_line(feed.select(*LINE_KEY, "received_at", "sale_date")).select("received_at", parse_date(F.col("sale_date")).alias("d"))
     lines = lines.filter(F.col("d").isNotNull()).withColumn(
         "delay", F.expr("timestampdiff(MICROSECOND, to_timestamp_ntz(d), received_at)")
     )
@@ -120,8 +124,8 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
 
 
 def strict_dates(df: DataFrame, col: str, fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Convert ``col`` to a date, failing the job on the first unreadable value.
-
-    Under ANSI mode ``to_date`` raises instead of returning null.
-    """
-    return df.withColumn(col, F.to_date(qcol(col).cast("string"), fmt))
+    """Convert ``col`` to a date, failing the job on the first unreadable value; nulls stay null."""
+    text = qcol(col).cast("string")
+    read = parse_date(text, (fmt,))
+    failed = F.raise_error(F.concat(F.lit(f"{col} is not a {fmt} date: "), text)).cast("date")
+    return df.withColumn(col, F.when(text.isNull() | read.isNotNull(), read).otherwise(failed))

@@ -131,9 +131,9 @@ def duplicate_rows(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
     keys = list(dict.fromkeys([*by, *cols]))
     groups = df.groupBy(*[qcol(c) for c in keys]).agg(F.count(F.lit(1)).alias("_n"))
     return groups.groupBy(*[qcol(b) for b in by]).agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
     )
 
 

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 ALL_REGIONS = "All Regions"
 
 
-def unique_sales(df: DataFrame, key: str = "sale_id") -> DataFrame:
-    """One row per sale: rows that share ``key`` are identical copies."""
-    return df.dropDuplicates([key])
+def unique_sales(df: DataFrame, columns: Sequence[str] = (), key: str = "sale_id") -> DataFrame:
+    """One row per sale, with ``key`` and ``columns`` (all columns if none are named).
+
+    Rows that share ``key`` are identical copies, so whole rows are compared, which needs no sort; naming
+    the columns in use keeps the others out of the scan and the exchange.
+    """
+    return (df.select(key, *columns) if columns else df).dropDuplicates()
 
 
 def filter_valid(df: DataFrame) -> DataFrame:
@@ -50,11 +54,14 @@ def kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``by + brand``); the KPIs are then derived from that small table.
     """
     by = list(by)
-    per_brand = df.groupBy(*by, "brand").agg(*_totals())
+    return _kpis_of(df.groupBy(*by, "brand").agg(*_totals()), by)
+
+
+def _kpis_of(per_brand: DataFrame, by: Sequence[str]) -> DataFrame:
     out = per_brand.groupBy(*by).agg(
-        F.sum("revenue").cast("bigint").alias("total_revenue"),
-        F.sum("units").cast("bigint").alias("total_units"),
-        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("total_revenue"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("total_units"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
         _top("brand", "revenue").alias("top_brand"),
     )
     return out.withColumn(
@@ -63,25 +70,11 @@ def kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def kpis_with_all(df: DataFrame, dim: str = "region", all_label: str = ALL_REGIONS) -> DataFrame:
-    """KPIs per value of ``dim`` plus one row over every sale (``all_label``)."""
+    """KPIs per value of ``dim`` plus one row over every sale (``all_label``), present even without sales."""
     per_brand = df.groupBy(dim, "brand").agg(*_totals())
-    per_value = per_brand.withColumnRenamed("revenue", "brand_revenue")
-    overall_brand = (
-        per_brand.groupBy("brand")
-        .agg(F.sum("revenue").alias("brand_revenue"), F.sum("units").alias("units"),
-             F.sum("transactions").alias("transactions"))
-        .withColumn(dim, F.lit(all_label))
-    )
-    both = per_value.unionByName(overall_brand)
-    out = both.groupBy(dim).agg(
-        F.sum("brand_revenue").cast("bigint").alias("total_revenue"),
-        F.sum("units").cast("bigint").alias("total_units"),
-        F.sum("transactions").cast("bigint").alias("transactions"),
-        _top("brand", "brand_revenue").alias("top_brand"),
-    )
-    return out.withColumn(
-        "avg_order_value", F.try_divide(F.col("total_revenue").cast("double"), F.col("transactions"))
-    ).select(dim, "total_revenue", "total_units", "transactions", "avg_order_value", "top_brand")
+    sums = [F.sum(c).alias(c) for c in ("revenue", "units", "transactions")]
+    overall = _kpis_of(per_brand.groupBy("brand").agg(*sums), []).withColumn(dim, F.lit(all_label))
+    return _kpis_of(per_brand, [dim]).unionByName(overall)
 
 
 def revenue_by(df: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -133,71 +133,50 @@ def label_order(label: Column) -> Column:
 # --------------------------------------------------------------------------- silhouette
 
 def silhouette_scores(points: DataFrame, anchors: DataFrame, zcols: Sequence[str], label_col: str,
-                      work_path: str, keys: Sequence[str] = ENTITY_KEYS, chunk: int = 2000) -> DataFrame:
+                      keys: Sequence[str] = ENTITY_KEYS, block_rows: int = 2000) -> DataFrame:
     """Silhouette score of each anchor against all points (plain Euclidean).
 
     a = mean distance to the other members of the anchor's label, b = the
     smallest mean distance to another label's members, s = (b - a) / max(a, b),
     and s = 0 for a label with one member or max(a, b) = 0.
 
-    Anchors are numbered (a distributed sort written to ``work_path``) and
-    shipped to the executors in chunks of at most ``chunk`` rows, a fixed size
-    bound.  Every point partition emits one partial sum per (anchor, label),
-    never one row per pair.
+    Anchors and points are dealt into blocks of about ``block_rows`` rows.  Each
+    pair of blocks meets in one task, which emits one partial sum per anchor
+    and label, never one row per pair.
     """
-    from salescope.operators.ordering import number_rows
-
-    spark = points.sparkSession
-    zcols = list(zcols)
-    pts = points.select(*zcols, F.col(label_col).cast("string").alias(label_col))
-    numbered = number_rows(
-        anchors.select(*keys, *zcols, F.col(label_col).cast("string").alias(label_col)),
-        [F.col(k) for k in keys], work_path,
-    )
-    total = numbered.count()
-    results = []
-    for start in range(0, total, chunk):
-        part = numbered.filter((F.col("position") > start) & (F.col("position") <= start + chunk)) \
-            .orderBy("position").toPandas()
-        mat = part[zcols].to_numpy(dtype=float)
-        sums = pts.mapInPandas(_exact_partials(mat, zcols, label_col), "anchor long, label string, dist double, cnt long")
-        agg = sums.groupBy("anchor", "label").agg(F.sum("dist").alias("dist"), F.sum("cnt").alias("cnt"))
-        meta = spark.createDataFrame(part[[*keys, label_col]].assign(anchor=np.arange(len(part), dtype=np.int64)))
-        results.append(_score(agg, meta, keys, label_col))
-    if not results:
-        return spark.createDataFrame([], ", ".join([*(f"{k} string" for k in keys), f"{label_col} string", "s double"]))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _exact_partials(anchors: np.ndarray, zcols: Sequence[str], label_col: str):
-    """mapInPandas function: for each anchor and label, the summed plain
-    Euclidean distance to this partition's points of that label and their
-    count.  Distances are taken directly (no expanded squares), in blocks of
-    128 points to bound memory."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pts = pdf[list(zcols)].to_numpy(dtype=float)
-            labs = pdf[label_col].to_numpy()
-            for lab in pd.unique(labs):
-                sel = pts[labs == lab]
-                dist = np.zeros(len(anchors))
-                for lo in range(0, len(sel), 128):
-                    blk = sel[lo:lo + 128]
-                    diff = anchors[:, None, :] - blk[None, :, :]
-                    dist += np.sqrt((diff * diff).sum(2)).sum(1)
-                yield pd.DataFrame({"anchor": np.arange(len(anchors), dtype=np.int64), "label": str(lab),
-                                    "dist": dist, "cnt": np.full(len(anchors), len(sel), dtype=np.int64)})
-    return run
-
-
-def _score(agg: DataFrame, meta: DataFrame, keys: Sequence[str], label_col: str) -> DataFrame:
-    j = agg.join(meta.withColumnRenamed(label_col, "_own"), "anchor")
-    per = j.groupBy(*keys, "_own").agg(
+    keys, zcols = list(keys), list(zcols)
+    a_blocks, p_blocks = (max(1, -(-df.count() // block_rows)) for df in (anchors, points))
+
+    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        rows = df.select(*keys, *zcols, F.col(label_col).cast("string").alias("_own"),
+                         F.expr(f"cast(pmod(xxhash64({', '.join(f'`{k}`' for k in keys)}), {n}) as int)").alias(own))
+        # Fresh column identities: the anchors may be derived from the points.
+        return rows.toDF(*rows.columns).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+
+    left = dealt(anchors, "_a", a_blocks, "_p", p_blocks).groupBy("_a", "_p")
+    right = dealt(points, "_p", p_blocks, "_a", a_blocks).groupBy("_a", "_p")
+    key_types = ", ".join(f"`{k}` {anchors.schema[k].dataType.simpleString()}" for k in keys)
+    sums = left.cogroup(right).applyInPandas(
+        lambda a, p: _partial_distances(a, p, keys, zcols), f"{key_types}, _own string, label string, dist double, cnt bigint")
+    return _score(sums.groupBy(*keys, "_own", "label").agg(F.sum("dist").alias("dist"), F.sum("cnt").alias("cnt")), keys, label_col)
+
+
+def _partial_distances(anchors: pd.DataFrame, points: pd.DataFrame, keys: list[str], zcols: list[str]) -> pd.DataFrame:
+    """For each anchor and label, the summed distance to the points of that label and their number.
+
+    Distances are taken directly (no expanded squares), 128 points at a time to bound memory."""
+    own, parts = anchors[zcols].to_numpy(dtype=float), [anchors[[*keys, "_own"]].head(0).assign(label="", dist=0.0, cnt=0)]
+    for label, members in points.groupby("_own"):
+        at, dist = members[zcols].to_numpy(dtype=float), np.zeros(len(own))
+        for low in range(0, len(at), 128):
+            apart = own[:, None, :] - at[None, low:low + 128, :]
+            dist += np.sqrt((apart * apart).sum(2)).sum(1)
+        parts.append(anchors[[*keys, "_own"]].assign(label=label, dist=dist, cnt=len(at)))
+    return pd.concat(parts, ignore_index=True)
+
+
+def _score(sums: DataFrame, keys: Sequence[str], label_col: str) -> DataFrame:
+    per = sums.groupBy(*keys, "_own").agg(
         F.max(F.when(F.col("label") == F.col("_own"), F.col("cnt"))).alias("own_n"),
         F.max(F.when(F.col("label") == F.col("_own"), F.col("dist"))).alias("own_d"),
         F.min(F.when(F.col("label") != F.col("_own"), F.col("dist") / F.col("cnt"))).alias("b"),

@@ -13,9 +13,9 @@ from salescope.sources.tables import load_table
 SQL_DIR = Path(__file__).parent
 
 
-def ledger_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated ledger with each sale once."""
-    return unique_sales(load_table(spark, data_dir, "sale_ledger"))
+def ledger_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The curated ledger with each sale once; name the columns in use, or get all."""
+    return unique_sales(load_table(spark, data_dir, "sale_ledger"), columns)
 
 
 def valid_ledger_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from salescope.operators import feed as FD
 from salescope.operators import profiling as P
 from salescope.plans.common import write_tables
 from salescope.session import run_dir
-from salescope.sources.tables import FEED_SALE_COLUMNS, load_table
+from salescope.sources.tables import FEED_SALE_COLUMNS, load_table, table_path
 
 FEED_TEXT = ("sale_id", "brand", "model", "fuel_type", "region", "dealer", "remarks")
 CLEANED_TEXT = ("brand", "model", "fuel_type", "region", "dealer", "remarks")
@@ -36,7 +36,8 @@ def rules(spark: SparkSession, data_dir: str) -> list[tuple[int, str, str]]:
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role (date, numeric, text) and ID flag of every feed column."""
-    roles = P.detect_roles(feed(spark, data_dir).schema, id_column="sale_id")
+    stored = spark.read.parquet(table_path(data_dir, "sale_feed")).schema  # as delivered, not as declared
+    roles = P.detect_roles(stored, id_column="sale_id")
     return P.roles_frame(spark, roles)
 
 
@@ -106,7 +107,7 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line once with its text columns trimmed."""
-    lines = FD.one_per_line(feed(spark, data_dir))
+    lines = FD.one_per_line(feed(spark, data_dir).select(*FD.LINE_KEY, *CLEANED_TEXT))
     return lines.select("batch_file", "line_no", *[strip_space(F.col(c)).alias(c) for c in CLEANED_TEXT])
 
 
@@ -197,7 +198,7 @@ def impute_mode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recompute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's revenue recomputed from its inputs, flagged when it disagrees."""
-    lines = FD.one_per_line(feed(spark, data_dir))
+    lines = FD.one_per_line(feed(spark, data_dir).select(*FD.LINE_KEY, *FEED_NUMBERS))
     exact = C.revenue_formula()
     return lines.select(
         "batch_file", "line_no", F.col("revenue").alias("old_revenue"),
@@ -207,20 +208,18 @@ def recompute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines failing identity, date or numeric rules, with reasons; both outputs written."""
-    lines = FD.one_per_line(feed(spark, data_dir))
-    tagged = FD.tag_quarantine(lines, [(c, r) for _, c, r in rules(spark, data_dir)])
-    # One pass writes both outputs: the quarantined=true and quarantined=false
-    # partitions are the quarantine table and the passed-on lines.
-    path = f"{run_dir(spark, 'quarantine_feed_rows')}/lines"
-    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    bad, _ = FD.split_tagged(spark.read.schema(tagged.schema).parquet(path))
-    return bad
-
-
-def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state per sale: the latest delivered version wins; written as a table."""
-    state = FD.merge_latest(None, feed(spark, data_dir))
+    """Lines failing identity, date or numeric rules, with reasons, as one table; the others, unchanged, as another."""
+    bad, good = FD.split_quarantine(FD.one_per_line(feed(spark, data_dir)), [(c, r) for _, c, r in rules(spark, data_dir)])
+    return write_tables(spark, "quarantine_feed_rows", {"quarantine": bad, "passed": good})["quarantine"]
+
+
+def latest_sale_versions(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Current state per sale: the latest delivered version wins; written as a table.
+
+    Pass the table an earlier run returned as ``current`` to merge this feed into it.  The merged state is
+    written as a new version, so readers of the old one are not disturbed.
+    """
+    state = FD.merge_latest(current, feed(spark, data_dir))
     return write_tables(spark, "latest_sale_versions", {"current": state})["current"]
 
 

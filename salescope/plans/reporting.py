@@ -14,18 +14,18 @@ from salescope.sources.tables import load_table
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures over all sales, written as the KPI table."""
-    kpis = R.kpis(ledger_sales(spark, data_dir))
+    kpis = R.kpis(ledger_sales(spark, data_dir, "brand", "revenue", "units_sold"))
     return write_tables(spark, "dashboard_kpis", {"kpis": kpis})["kpis"]
 
 
 def kpis_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per region, plus the 'All Regions' row of the region filter."""
-    return R.kpis_with_all(ledger_sales(spark, data_dir), "region", R.ALL_REGIONS)
+    return R.kpis_with_all(ledger_sales(spark, data_dir, "region", "brand", "revenue", "units_sold"), "region", R.ALL_REGIONS)
 
 
 def revenue_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and sales per fuel type, ranked, with share of revenue."""
-    g = R.revenue_by(ledger_sales(spark, data_dir), ["fuel_type"])
+    g = R.revenue_by(ledger_sales(spark, data_dir, "fuel_type", "revenue", "units_sold"), ["fuel_type"])
     return R.with_share(R.rank_by_revenue(g, "fuel_type")).select(
         "fuel_type", "revenue", "units", "transactions",
         F.col("revenue_rank").cast("int").alias("revenue_rank"), "share_pct",
@@ -34,7 +34,7 @@ def revenue_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_brand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per brand and model, with brand totals and both ranks."""
-    g = R.revenue_by(ledger_sales(spark, data_dir), ["brand", "model"])
+    g = R.revenue_by(ledger_sales(spark, data_dir, "brand", "model", "revenue", "units_sold"), ["brand", "model"])
     brands = R.rank_by_revenue(
         g.groupBy("brand").agg(F.sum("revenue").cast("bigint").alias("brand_revenue")),
         "brand", revenue="brand_revenue", rank_col="brand_rank",
@@ -49,7 +49,7 @@ def revenue_by_brand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, sales and regions served per dealer, ranked."""
-    sales = ledger_sales(spark, data_dir)
+    sales = ledger_sales(spark, data_dir, "dealer", "region", "revenue", "units_sold")
     per_region = sales.groupBy("dealer", "region").agg(
         F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"),
         F.count(F.lit(1)).alias("transactions"),
@@ -72,27 +72,27 @@ def revenue_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading brand, fuel type, region and dealer by revenue."""
-    return R.top_groups(ledger_sales(spark, data_dir), ["brand", "fuel_type", "region", "dealer"])
+    return R.top_groups(ledger_sales(spark, data_dir, "brand", "fuel_type", "region", "dealer", "revenue", "units_sold"), ["brand", "fuel_type", "region", "dealer"])
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and sales per observed month."""
-    return R.monthly_totals(ledger_sales(spark, data_dir))
+    return R.monthly_totals(ledger_sales(spark, data_dir, "sale_date", "revenue", "units_sold"))
 
 
 def monthly_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar month, empty months as zero, keyed by month end."""
-    return R.monthly_calendar(ledger_sales(spark, data_dir))
+    return R.monthly_calendar(ledger_sales(spark, data_dir, "sale_date", "revenue", "units_sold"))
 
 
 def peak_and_dip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and worst month by revenue."""
-    return R.peak_and_dip(R.monthly_totals(ledger_sales(spark, data_dir)))
+    return R.peak_and_dip(R.monthly_totals(ledger_sales(spark, data_dir, "sale_date", "revenue", "units_sold")))
 
 
 def summary_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month, brand, region and fuel-type breakdowns, written as the summary table."""
-    out = R.summary_breakdowns(ledger_sales(spark, data_dir))
+    out = R.summary_breakdowns(ledger_sales(spark, data_dir, "sale_date", "brand", "region", "fuel_type", "revenue", "units_sold"))
     return write_tables(spark, "summary_breakdowns", {"summary": out})["summary"]
 
 
@@ -109,28 +109,28 @@ def filter_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_home_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed dealer, the share of its revenue earned in its home region."""
     return R.home_region_share(
-        ledger_sales(spark, data_dir), load_table(spark, data_dir, "dealer_directory")
+        ledger_sales(spark, data_dir, "dealer", "region", "revenue", "units_sold"), load_table(spark, data_dir, "dealer_directory")
     )
 
 
 def approx_distinct_models_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and an approximate count of distinct brand-model pairs per dealer."""
-    return R.approx_distinct_models(ledger_sales(spark, data_dir), "dealer")
+    return R.approx_distinct_models(ledger_sales(spark, data_dir, "dealer", "brand", "model"), "dealer")
 
 
 def approx_median_price_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and a rank-bounded approximate median price per brand and model."""
-    out = R.approx_median(ledger_sales(spark, data_dir), ["brand", "model"], "unit_price",
+    out = R.approx_median(ledger_sales(spark, data_dir, "brand", "model", "unit_price"), ["brand", "model"], "unit_price",
                           "approx_median_price")
     return out.withColumn("approx_median_price", F.col("approx_median_price").cast("bigint"))
 
 
 def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, units and sales per region (the trend under a region filter)."""
-    return R.monthly_totals(ledger_sales(spark, data_dir), by=["region"])
+    return R.monthly_totals(ledger_sales(spark, data_dir, "sale_date", "region", "revenue", "units_sold"), by=["region"])
 
 
 def revenue_by_body_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and sales per catalog body type (Hatchback, Sedan, SUV, ...)."""
     return R.revenue_by_catalog_attribute(
-        ledger_sales(spark, data_dir), load_table(spark, data_dir, "model_catalog"), "body_type")
+        ledger_sales(spark, data_dir, "brand", "model", "fuel_type", "revenue", "units_sold"), load_table(spark, data_dir, "model_catalog"), "body_type")

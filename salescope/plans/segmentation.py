@@ -94,7 +94,7 @@ def _sweep(e: Entities, ks=range(2, 8)) -> DataFrame:
     def one(k: int):
         assigned, _ = e.clusters(k)
         w = S.inertia(assigned, Z)
-        scores = S.silhouette_scores(assigned, assigned, Z, "cluster", f"{e.base}/anchors_k{k}", KEYS)
+        scores = S.silhouette_scores(assigned, assigned, Z, "cluster", KEYS)
         return k, w, scores.agg(F.avg("s")).first()[0]
 
     # Each k is an independent set of small Spark jobs; submitting them from
@@ -125,7 +125,7 @@ def silhouette_by_revenue_tertile(spark: SparkSession, data_dir: str) -> DataFra
     """Exact silhouette of the revenue-tertile grouping, per label and overall."""
     e = Entities(spark, data_dir, "silhouette_by_revenue_tertile")
     pts = _tertile_points(e)
-    scores = S.silhouette_scores(pts, pts, Z, "segment_label", f"{e.base}/anchors", KEYS)
+    scores = S.silhouette_scores(pts, pts, Z, "segment_label", KEYS)
     per = scores.groupBy(F.col("segment_label").alias("label")).agg(
         F.count(F.lit(1)).alias("entities"), F.avg("s").alias("silhouette"))
     overall = scores.agg(F.lit("All").alias("label"), F.count(F.lit(1)).alias("entities"),
@@ -138,7 +138,7 @@ def silhouette_sample_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     e = Entities(spark, data_dir, "silhouette_sample_estimate")
     pts = _tertile_points(e)
     anchors = S.sample_anchors(pts, 2000, SEED, KEYS)
-    scores = S.silhouette_scores(pts, anchors, Z, "segment_label", f"{e.base}/anchors", KEYS)
+    scores = S.silhouette_scores(pts, anchors, Z, "segment_label", KEYS)
     return scores.agg(F.count(F.lit(1)).alias("anchors"), F.avg("s").alias("silhouette"))
 
 

@@ -31,12 +31,13 @@ BATCH = "micro_batch"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100,
-                     max_file_age: str = "365d") -> DataFrame:
+                     max_file_age: str = "36500d") -> DataFrame:
     """Delivered files as a stream, oldest first, with the declared feed schema.
 
     ``max_file_age`` bounds how far behind the newest seen file a new file may
-    be dated and still be read; it is generous so that a file delivered with
-    an old timestamp is not skipped.
+    be dated and still be read.  The default of a hundred years covers any date
+    a file can have: the sink drops repeated lines itself, so no file need be
+    skipped for its age.
     """
     return (spark.readStream.schema(SCHEMAS["sale_feed"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -45,11 +46,14 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
             .parquet(landing_dir))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """The stored rows below ``path``, or None while nothing is stored there; other errors are raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.option("basePath", base or path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class LineSink:
@@ -72,11 +76,7 @@ class LineSink:
 
     def _stored(self, spark: SparkSession, months: list, batch_glob: str = "*") -> DataFrame | None:
         month_glob = "{" + ",".join(str(m) for m in months) + "}"
-        try:
-            return spark.read.option("basePath", self.table).parquet(
-                f"{self.table}/{ARRIVAL_MONTH}={month_glob}/{BATCH}={batch_glob}")
-        except AnalysisException:
-            return None
+        return _read_or_none(spark, f"{self.table}/{ARRIVAL_MONTH}={month_glob}/{BATCH}={batch_glob}", self.table)
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
         spark = batch.sparkSession
@@ -132,7 +132,7 @@ def read_lines(spark: SparkSession, table: str, columns: Sequence[str]) -> DataF
     """The stored lines of a :class:`LineSink` table, bookkeeping columns dropped."""
     stored = _read_or_none(spark, table)
     if stored is None:
-        return spark.createDataFrame([], SCHEMAS["sale_feed"]).select(*columns)
+        return spark.createDataFrame([], SCHEMAS["sale_feed"] + ", reasons array<string>").select(*columns)
     return stored.select(*columns)
 
 
@@ -180,12 +180,8 @@ def monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
             F.col("month").isNotNull()).groupBy("month").agg(
             F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
             F.max("received_at").alias("last_received"))
-        prev = _read_or_none(spark, state)
-        if prev is not None:
-            prev = prev.filter(F.col("v") < batch_id)
-            last = prev.agg(F.max("v")).first()[0]
-            if last is not None:
-                inc = inc.unionByName(prev.filter(F.col("v") == last).drop("v"))
+        if batch_id:  # only the version before this one is read; it must exist
+            inc = inc.unionByName(spark.read.parquet(f"{state}/v={batch_id - 1}"))
         merged = inc.groupBy("month").agg(
             F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast("bigint").alias("revenue"),
             F.max("last_received").alias("last_received"))

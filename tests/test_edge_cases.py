@@ -20,8 +20,9 @@ def sale(i, day, brand="A", fuel="Petrol", region="North", revenue=100, units=1)
 
 def test_empty_ledger(spark):
     empty = spark.createDataFrame([], LEDGER)
-    k = R.kpis(empty).collect()
-    assert k == [] or k[0]["avg_order_value"] is None
+    assert [tuple(r) for r in R.kpis(empty).collect()] == [(0, 0, 0, None, None)]
+    assert [tuple(r) for r in R.kpis_with_all(empty).collect()] == [("All Regions", 0, 0, 0, None, None)]
+    assert tuple(P.duplicate_rows(empty, empty.columns).first()) == (0, 0, 0)
     assert R.monthly_calendar(empty).count() == 0
     assert R.peak_and_dip(R.monthly_totals(empty)).count() == 0
     assert T.forecast(empty).count() == 0

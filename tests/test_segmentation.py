@@ -47,7 +47,7 @@ def test_silhouette_matches_brute_force(spark, tmp_path):
     pts = planted(spark, per=15).withColumn("label", F.col("truth").cast("string"))
     # a singleton label scores 0
     pts = pts.union(spark.createDataFrame([("lonely", "East", 5.0, 5.0, 9, "9")], pts.schema))
-    got = S.silhouette_scores(pts, pts, Z, "label", str(tmp_path / "a"), chunk=7).toPandas()
+    got = S.silhouette_scores(pts, pts, Z, "label", block_rows=7).toPandas()
     pdf = pts.toPandas()
     want = brute_silhouette(pdf[Z].to_numpy(), pdf["label"].to_numpy())
     m = pdf.assign(want=want).merge(got, on=["dealer", "region"])
