@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from math import inf
 
 import ahocorasick
@@ -11,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.texts import Memory, blocks
+from salescope.llm.texts import Memory
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -42,7 +43,7 @@ class PieceModel:
 
     def _prepare(self) -> None:
         self.automaton = ahocorasick.Automaton()
-        self.known = Memory(lambda chunk: np.array(self.best_pieces(chunk), np.int32).tobytes(), CACHED_CHUNKS)
+        self.known = Memory(lambda chunk: array("i", self.best_pieces(chunk)).tobytes(), CACHED_CHUNKS)
         normal = [i for i, kind in enumerate(self.kinds) if kind == "normal"]
         for i in normal:
             self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i, self.scores[i]))
@@ -50,6 +51,7 @@ class PieceModel:
         self.bytes = {int(self.pieces[i][3:5], 16): i for i, kind in enumerate(self.kinds) if kind == "byte"}
         self.unknown = self.kinds.index("unknown") if "unknown" in self.kinds else 0
         self.worst = min((self.scores[i] for i in normal), default=0.0) - UNKNOWN_COST
+        self.singles = {self.pieces[i] for i in normal if len(self.pieces[i]) == 1}
         # If no piece goes on over a space, each word can be encoded, and remembered, by itself.
         self.by_word = not any(SPACE in self.pieces[i].lstrip(SPACE) for i in normal)
         self.raw = [b"" if kind in ("control", "unknown") else bytes([int(p[3:5], 16)]) if kind == "byte" else
@@ -59,37 +61,37 @@ class PieceModel:
         """Ids of the best split of a normalised text, in one pass over the automaton's matches."""
         if self.automaton is None:
             self._prepare()
-        best, back, reached = [0.0] + [-inf] * len(text), [(0, -1)] * (len(text) + 1), 0
-        single = [False] * len(text)
-
-        def pass_unknown(upto: int) -> None:  # characters that no piece stands for alone
-            nonlocal reached
-            while reached < upto:
-                if not single[reached] and best[reached] + self.worst > best[reached + 1]:
-                    best[reached + 1], back[reached + 1] = best[reached] + self.worst, (1, -1)
-                reached += 1
-
+        plain = self.singles.issuperset(text)
+        best, back, reached = [0.0] + [-inf] * len(text), [-1] * (len(text) + 1), 0
         for end, (length, piece, score) in self.automaton.iter(text):  # output links give all pieces that end here
-            if reached < end:
-                pass_unknown(end)
-            if length == 1:
-                single[end] = True
+            if not plain and reached < end:
+                reached = self._pass_unknown(text, best, back, reached, end)
             total = best[end + 1 - length] + score
             if total > best[end + 1]:
-                best[end + 1], back[end + 1] = total, (length, piece)
-        pass_unknown(len(text))
+                best[end + 1], back[end + 1] = total, piece
+        if not plain:
+            self._pass_unknown(text, best, back, reached, len(text))
         out, at = [], len(text)
         while at:
-            length, piece = back[at]
+            piece = back[at]
             if piece >= 0:
                 out.append(piece)
-            elif self.bytes:
+                at -= len(self.pieces[piece])
+                continue
+            if self.bytes:
                 out += [self.bytes[b] for b in reversed(text[at - 1].encode("utf-8", "surrogatepass"))]
             else:
                 out.append(self.unknown)
-            at -= length
+            at -= 1
         return out[::-1]
 
+    def _pass_unknown(self, text: str, best: list[float], back: list[int], reached: int, end: int) -> int:
+        """Step over characters that no piece stands for alone, at a high cost, up to ``end``."""
+        for at in range(reached, end):
+            if text[at] not in self.singles and best[at] + self.worst > best[at + 1]:
+                best[at + 1], back[at + 1] = best[at] + self.worst, -1
+        return end
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; a space is put before it and spaces are kept as they are."""
         if self.automaton is None:
@@ -111,12 +113,17 @@ class PieceModel:
 
 
 def encode(text: Column, model: PieceModel) -> Column:
-    """Piece ids of a whole text as array<int>; null and empty texts have none."""
+    """Struct of a whole text's piece ``ids`` and ``round_trip``: whether decoding them gives the text back.
+
+    Null and empty texts have no ids.
+    """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for block in blocks(texts) for t in block], dtype=object)
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        whole = texts.fillna("").to_list()
+        ids = [shared.value.encode(t) for t in whole]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": [shared.value.decode(i) == t for i, t in zip(ids, whole)]})
 
     return of(text)
 
@@ -135,5 +142,5 @@ def decode(ids: Column, model: PieceModel) -> Column:
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``ids``, their number, and whether decoding them gives the text back (null: as empty)."""
     model = PieceModel.load(model_file)
-    done = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("whole"), encode(F.col(text_col), model).alias("ids"))
-    return done.select(id_col, F.size("ids").alias("n_pieces"), "ids", (decode(F.col("ids"), model) == F.col("whole")).alias("round_trip"))
+    done = docs.select(F.col(id_col), encode(F.col(text_col), model).alias("found"))
+    return done.select(id_col, F.size("found.ids").alias("n_pieces"), "found.ids", "found.round_trip")
