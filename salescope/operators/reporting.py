@@ -247,3 +247,20 @@ def revenue_by_catalog_attribute(sales: DataFrame, catalog: DataFrame, attribute
         F.sum("units").cast("bigint").alias("units"),
         F.sum("transactions").cast("bigint").alias("transactions"),
     )
+
+
+def kpis_by_dealer_group(sales: DataFrame, directory: DataFrame) -> DataFrame:
+    """KPIs per dealer status and opening year, groups without sales included.
+
+    Sales are summed per dealer and brand before they meet the directory.  A name listed twice
+    belongs to its smallest dealer_id; sales of unlisted dealers are left out.
+    """
+    by = ["status", "opened_year"]
+    listed = directory.select("dealer_id", "dealer_name", "status", F.year("opened_on").alias("opened_year"))
+    owner = listed.groupBy("dealer_name").agg(F.min_by(F.struct(*by), "dealer_id").alias("g")).select("dealer_name", "g.*")
+    per_dealer = sales.groupBy("dealer", "brand").agg(*_totals())
+    sums = [F.sum(c).alias(c) for c in ("revenue", "units", "transactions")]
+    per_brand = per_dealer.join(owner, F.col("dealer") == F.col("dealer_name")).groupBy(*by, "brand").agg(*sums)
+    out = listed.groupBy(*by).agg(F.count(F.lit(1)).alias("dealers")).join(_kpis_of(per_brand, by), by, "left")
+    return out.fillna(0, ["total_revenue", "total_units", "transactions"]).select(
+        *by, "dealers", "total_revenue", "total_units", "transactions", "avg_order_value", "top_brand")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import parse_date, parse_date_format
@@ -10,7 +10,7 @@ from salescope.functions.text import normal_key, strip_space, title_case
 from salescope.operators import cleaning as C
 from salescope.operators import feed as FD
 from salescope.operators import profiling as P
-from salescope.plans.common import write_tables
+from salescope.plans.common import ledger_sales, write_tables
 from salescope.session import run_dir
 from salescope.sources.tables import FEED_SALE_COLUMNS, load_table, table_path
 
@@ -241,3 +241,31 @@ def strict_date_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = load_table(spark, data_dir, "sale_ledger").select(
         "sale_id", F.col("sale_date").cast("string").alias("sale_date_text"))
     return FD.strict_dates(ledger.withColumn("sale_date", F.col("sale_date_text")), "sale_date")
+
+
+def quality_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality metrics and score of the lines of each arrival month, and how the score changed."""
+    f = feed(spark, data_dir).select(*FEED_SALE_COLUMNS, F.trunc(F.to_date("received_at"), "month").alias("month"))
+    scored = P.profile(f, FEED_TEXT, by=["month"], cols=FEED_SALE_COLUMNS)
+    before = F.lag("quality_score").over(Window.orderBy("month"))  # one row a month, so one task will do
+    return scored.select("month", "row_count", "missing_cells", "missing_pct", "duplicate_rows", "inconsistent_text",
+                         "quality_score", F.bround(F.col("quality_score") - before, 1).alias("score_change"))
+
+
+def feed_vs_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue (latest versions) against curated ledger revenue, month by month."""
+    needed = feed(spark, data_dir).select("sale_id", "sale_date", "revenue", *FD.VERSION_ORDER)
+    sides = {
+        "feed": FD.latest_versions(needed).select(parse_date(F.col("sale_date")).alias("day"), "revenue"),
+        "ledger": ledger_sales(spark, data_dir, "sale_date", "revenue").select(F.col("sale_date").alias("day"), "revenue"),
+    }
+    monthly = None
+    for side, sales in sides.items():
+        sums = sales.groupBy(F.trunc("day", "month").alias("month")).agg(
+            F.count(F.lit(1)).alias(f"{side}_sales"), F.coalesce(F.sum("revenue"), F.lit(0)).alias(f"{side}_revenue"))
+        monthly = sums if monthly is None else monthly.unionByName(sums, allowMissingColumns=True)
+    figures = ["feed_sales", "ledger_sales", "feed_revenue", "ledger_revenue"]
+    out = monthly.groupBy("month").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures])
+    difference = F.col("feed_revenue") - F.col("ledger_revenue")
+    return out.select("month", *figures, difference.alias("difference"),
+                      F.try_divide(difference * F.lit(100.0), F.col("ledger_revenue")).alias("difference_pct"))

@@ -134,3 +134,9 @@ def revenue_by_body_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and sales per catalog body type (Hatchback, Sedan, SUV, ...)."""
     return R.revenue_by_catalog_attribute(
         ledger_sales(spark, data_dir, "brand", "model", "fuel_type", "revenue", "units_sold"), load_table(spark, data_dir, "model_catalog"), "body_type")
+
+
+def dealer_status_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard figures per dealer status and opening year."""
+    return R.kpis_by_dealer_group(ledger_sales(spark, data_dir, "dealer", "brand", "revenue", "units_sold"),
+                                  load_table(spark, data_dir, "dealer_directory"))
