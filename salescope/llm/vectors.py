@@ -17,8 +17,9 @@ CELL_ROWS = 2048
 MAX_CELLS = 4096
 #: Vectors that the cells are fitted on, at most about so many; every vector is assigned and compared.
 FIT_ROWS = 40_000
-#: A vector joins every cell whose centre is at most so much less similar to it than the nearest one.
-MARGIN = 0.15
+#: A vector joins every cell whose centre is at most so much less similar to it than the nearest one.  Two near
+#: vectors with different nearest cells miss each other only if both lie further than this from the border.
+MARGIN = 0.06
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
