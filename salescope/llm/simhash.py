@@ -216,12 +216,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows with a null id take part, but name a group only if it has no other id.  An empty table gives
     an empty result.
     """
+    marked, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), words, distance)
+    least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return (marked.join(groups.join(least, "component").select("fp", "component_id"), "fp")
+            .select(F.col("id").alias(id_col), "fp", "component_id"))
+
+
+def _grouped(docs: DataFrame, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The columns of ``docs`` with ``fp`` for ``text``, and each fingerprint's least id and ``component``."""
     ensure_checkpoint(docs.sparkSession)
-    marked = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words).alias("fp")).checkpoint()
+    marked = docs.withColumn("fp", fingerprint(F.col("text"), words)).drop("text").checkpoint()
     prints = marked.groupBy("fp").agg(F.min("id").alias("least_id")).checkpoint()
-    groups = components(near_links(prints.select("fp"), distance))
-    named = prints.join(groups, prints.fp == groups.node, "left").select(
+    found = components(near_links(prints.select("fp"), distance))
+    return marked, prints.join(found, prints.fp == found.node, "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component"))
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return (marked.join(named.join(least, "component").select("fp", "component_id"), "fp")
-            .select(F.col("id").alias(id_col), "fp", "component_id"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
+                      distance: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id stays.
+
+    Rows without an id come last.  Of several rows with the smallest id, and of exact repeats of a row,
+    one stays.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]  # own names, so that no column can clash
+    id_name, text_name = names[docs.columns.index(id_col)], names[docs.columns.index(text_col)]
+    rows = docs.toDF(*names).withColumns({"k1": F.xxhash64(id_name, text_name), "k2": F.xxhash64(text_name, F.lit(1), id_name)})
+    marked, groups = _grouped(rows.select(F.col(id_name).alias("id"), F.col(text_name).alias("text"), "k1", "k2"), words, distance)
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "k1", "k2")
+    first = marked.join(groups.select("fp", "component"), "fp").groupBy("component").agg(F.min(order).alias("first"))
+    kept = rows.join(first.select("first.k1", "first.k2"), ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
+    return kept.select(*names).toDF(*docs.columns)
