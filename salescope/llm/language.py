@@ -24,6 +24,8 @@ SWITCH = 6.0
 #: No single word may speak more strongly than this against a language.
 FLOOR = -6.0
 CACHED_WORDS = 400_000
+#: New words that are scored at once, which bounds a task's memory.
+NEW_WORDS = 20_000
 
 #: First code point of each script's main blocks; what lies between belongs to the script before it.
 SCRIPTS = [
@@ -69,17 +71,19 @@ class LanguageModel:
 
     def _score_new(self) -> None:
         """Add a row to :attr:`scores` for each word met for the first time."""
-        if self.new:
-            cut = [features(w) for w in self.new]
-            sizes = np.array([len(x) for x in cut])
-            sums = np.add.reduceat(self.weights[np.concatenate(cut)], np.r_[0, np.cumsum(sizes)[:-1]], axis=0)
-            sums *= (np.minimum(sizes, 4) / sizes)[:, None]  # overlapping pieces repeat the same evidence
-            fits = self.written[script_of(self.new)]
-            lead = np.where(fits, sums, -np.inf).max(axis=1, keepdims=True)
-            known = np.isfinite(lead)  # else no language has this script, and the word says nothing
-            sums = np.where(fits, np.maximum(sums - np.where(known, lead, 0), FLOOR), 4 * FLOOR)
-            self.scores = np.concatenate([self.scores, np.where(known, sums, 0).astype(np.float32)])
-            self.new = []
+        added = [self._scores_of(self.new[i:i + NEW_WORDS]) for i in range(0, len(self.new), NEW_WORDS)]
+        self.scores, self.new = np.concatenate([self.scores, *added]), []
+
+    def _scores_of(self, words: list[str]) -> np.ndarray:
+        cut = [features(w) for w in words]
+        sizes = np.array([len(x) for x in cut])
+        sums = np.add.reduceat(self.weights[np.concatenate(cut)], np.r_[0, np.cumsum(sizes)[:-1]], axis=0)
+        sums *= (np.minimum(sizes, 4) / sizes)[:, None]  # overlapping pieces repeat the same evidence
+        fits = self.written[script_of(words)]
+        lead = np.where(fits, sums, -np.inf).max(axis=1, keepdims=True)
+        known = np.isfinite(lead)  # else no language has this script, and the word says nothing
+        sums = np.where(fits, np.maximum(sums - np.where(known, lead, 0), FLOOR), 4 * FLOOR)
+        return np.where(known, sums, 0).astype(np.float32)
 
     def label(self, texts: pd.Series) -> pd.DataFrame:
         """Language, score and spans of each text of a block."""
@@ -192,7 +196,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
     @F.pandas_udf("lang string, score double, spans array<struct<lang:string,first_word:int,words:int>>")
     def labels(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            done = [shared.value.label(block) for block in blocks(part)]
+            done = [shared.value.label(block) for block in blocks(part, 6_000_000)]
             yield pd.concat(done) if done else pd.DataFrame({"lang": [], "score": [], "spans": []})
 
     return labels(text)

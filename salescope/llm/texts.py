@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 
-def blocks(texts: pd.Series, chars: int = 16_000_000) -> Iterator[pd.Series]:
+def blocks(texts: pd.Series, chars: int) -> Iterator[pd.Series]:
     """Consecutive runs of whole texts of about ``chars`` characters, nulls as empty texts."""
     texts = texts.fillna("")
     if len(texts):
