@@ -23,7 +23,7 @@ FIT_TEXTS = 2000
 SWITCH = 6.0
 #: No single word may speak more strongly than this against a language.
 FLOOR = -6.0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: New words that are scored at once, which bounds a task's memory.
 NEW_WORDS = 20_000
 
@@ -196,7 +196,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
     @F.pandas_udf("lang string, score double, spans array<struct<lang:string,first_word:int,words:int>>")
     def labels(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            done = [shared.value.label(block) for block in blocks(part, 6_000_000)]
+            done = [shared.value.label(block) for block in blocks(part, 4_000_000)]
             yield pd.concat(done) if done else pd.DataFrame({"lang": [], "score": [], "spans": []})
 
     return labels(text)

@@ -14,7 +14,7 @@ from salescope.llm.texts import Memory, blocks
 
 #: Documents that are packed together, on average.
 GROUP_DOCS = 2048
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 END_ID = 1
 MARKS = ".,;:!?#$%&*"
 

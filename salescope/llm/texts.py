@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def blocks(texts: pd.Series, chars: int) -> Iterator[pd.Series]:
     """Consecutive runs of whole texts of about ``chars`` characters, nulls as empty texts."""
+    pa.default_memory_pool().release_unused()  # what earlier batches held; workers live on from task to task
     texts = texts.fillna("")
     if len(texts):
         which = np.cumsum(texts.str.len().to_numpy(np.int64)) // chars
