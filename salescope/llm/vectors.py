@@ -17,9 +17,6 @@ CELL_ROWS = 2048
 MAX_CELLS = 4096
 #: Vectors that the cells are fitted on, at most about so many; every vector is assigned and compared.
 FIT_ROWS = 40_000
-#: A vector joins every cell whose centre is at most so much less similar to it than the nearest one.  Two near
-#: vectors with different nearest cells miss each other only if both lie further than this from the border.
-MARGIN = 0.06
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -42,34 +39,50 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 7)
     return centres
 
 
-def tile_links(rows: pd.DataFrame, threshold: float, cell: int, crossed: bool) -> pd.DataFrame:
-    """Links among the rows of one tile: per linked row ``u`` the root ``v`` of its group there and ``n``.
+def visits(units: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each unit vector (its home), and a mask of the cells it has to be compared in.
 
-    ``n`` counts the vectors linked to ``u``, copies included.  A pair that also shares a smaller cell is
-    left to that cell; with ``crossed`` only pairs from different tiles count.
+    Take two vectors x and y with homes c and d and a cosine of ``threshold`` or more.  x is more similar to c
+    than to d by some p >= 0, y to d than to c by some q >= 0, and p + q = (x - y)(c - d) is at most
+    sqrt(2 - 2 threshold) |c - d|.  So at least one of them is within half of that of the other's home, and
+    no link is lost if each vector visits all cells so close.
     """
-    units, ids, tile = unit(rows["vector"]), rows["id"].to_numpy(), rows["own_tile"].to_numpy()
-    copies = rows["copies"].to_numpy()
-    lower = sorted({c for cs in rows["cells"] for c in cs if c < cell})
-    at = {c: i for i, c in enumerate(lower)}
-    shared = np.zeros((len(rows), len(lower) + 1), np.float32)
-    for i, cs in enumerate(rows["cells"]):
-        shared[i, [at[c] for c in cs if c < cell]] = 1
+    like = units @ centres.T
+    home = like.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * (centres[home] @ centres.T), 0))
+    close = np.sqrt(max(0.0, 1 - threshold) / 2) * apart + 1e-6  # the last part covers rounding
+    return home, like.max(axis=1, keepdims=True) - like <= close
+
+
+def tile_links(rows: pd.DataFrame, threshold: float, cell: int, low: int, high: int) -> pd.DataFrame:
+    """Links between two tiles of a cell, or within one: per linked row ``u`` the root ``v`` of its group there and ``n``.
+
+    ``n`` counts the vectors linked to ``u``, copies included.  Tile ``low`` holds vectors at home in the cell.
+    If two vectors visit each other's home, the pair is left to the smaller cell.
+    """
+    units = np.frombuffer(b"".join(rows["unit"])).reshape(len(rows), -1)
+    ids, copies, home, tile = (rows[c].to_numpy() for c in ("id", "copies", "home", "tile"))
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    if not len(left) or not len(right):
+        return pd.DataFrame({"u": [], "v": [], "n": []}, dtype="int64")
+    visited = np.zeros((len(left), cell + 1), bool)  # the last column stays empty
+    for row, cells in zip(visited, rows["cells"].iloc[left]):
+        row[cells[cells < cell]] = True
+    ours, theirs, elsewhere = units[left], units[right], np.minimum(home[right], cell)
     n, u, v = np.zeros(len(rows), np.int64), [], []
-    for start in range(0, len(rows), 512):
-        block = slice(start, start + 512)
-        hit = units[block] @ units.T >= threshold
-        hit[np.arange(hit.shape[0]), np.arange(start, start + hit.shape[0])] = False
-        if crossed:
-            hit &= tile[block, None] != tile[None, :]
-        if not hit.any():
-            continue
-        hit &= shared[block] @ shared.T == 0
-        n[block] += hit @ copies
-        a, b = np.nonzero(hit)
-        part = forest(ids[a + start], ids[b])
-        u.append(part.u.to_numpy())
-        v.append(part.v.to_numpy())
+    for start in range(0, len(left), 512):
+        first = start if low == high else 0
+        a, b = np.nonzero(ours[start:start + 512] @ theirs[first:].T >= threshold)
+        a, b = a + start, b + first
+        once = ~visited[a, elsewhere[b]]
+        if low == high:
+            once &= a < b
+        a, b = left[a[once]], right[b[once]]
+        if len(a):
+            n += np.bincount(a, copies[b], len(n)).astype(np.int64) + np.bincount(b, copies[a], len(n)).astype(np.int64)
+            part = forest(ids[a], ids[b])
+            u.append(part.u.to_numpy())
+            v.append(part.v.to_numpy())
     linked = n > 0
     counted = pd.DataFrame({"u": ids[linked], "v": ids[linked], "n": n[linked]})
     return pd.concat([counted, forest(np.concatenate(u), np.concatenate(v)).assign(n=0)]) if u else counted
@@ -80,10 +93,10 @@ def near_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     """Link vectors with cosine >= ``threshold``; one row per vector with its group.
 
     Returns ``id_col``, ``n_links`` (other vectors linked directly), ``component_id`` (smallest id
-    reachable) and ``kept`` (one representative per group).  Every reported link is exact.  Vectors with a
-    null, non-finite or no non-zero component link with nothing.  Equal vectors are compared once and
-    counted with their copies; a large cell is cut into tiles that meet pairwise.  Vectors of another
-    length than the most common kind of their cell never share a tile with it.
+    reachable) and ``kept`` (one representative per group).  Links are exact and complete.  Vectors with a
+    null, non-finite or no non-zero component link with nothing, and vectors of different lengths do not
+    link.  Equal vectors are compared once and counted with their copies.  The vectors at home in a cell meet
+    each other and the cell's visitors, tile by tile.
     """
     spark = table.sparkSession
     ensure_checkpoint(spark)
@@ -108,25 +121,28 @@ def near_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str =
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.Series([[0]] * len(batch), index=batch.index, dtype=object)
-            for w, part in batch.groupby("width"):
-                if int(w) in model.value:
-                    like = unit(part["vector"]) @ model.value[int(w)].T
-                    near = like >= like.max(axis=1, keepdims=True) - MARGIN
-                    found[part.index] = pd.Series([np.flatnonzero(x).tolist() for x in near], index=part.index)
-            yield batch.assign(cells=found)
+            for start in range(0, len(batch), 1024):  # bounds the memory for many cells
+                for w, part in batch[start:start + 1024].groupby("width"):
+                    units = unit(part["vector"])  # those of a length without centres share one cell
+                    home, near = visits(units, model.value.get(int(w), units[:1] * 0), threshold)
+                    yield part[["id", "copies", "width"]].assign(
+                        unit=[x.tobytes() for x in units], home=home, cells=[np.flatnonzero(x) for x in near])
 
     near = kinds.select("id", "copies", "vector", width.alias("width")).mapInPandas(
-        assign, "id bigint, copies bigint, vector array<double>, width int, cells array<int>")
-    near = near.withColumn("cell", F.explode("cells")).checkpoint()
-    sizes = near.groupBy("width", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("tiles"))
-    near = near.join(sizes, ["width", "cell"]).withColumn("own_tile", F.expr("cast(pmod(xxhash64(id), tiles) as int)"))
-    near = near.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
-        "width", "cell", F.least("own_tile", "other").alias("low"), F.greatest("own_tile", "other").alias("high"),
-        "own_tile", "id", "copies", "vector", "cells")
+        assign, "id bigint, copies bigint, width int, unit binary, home int, cells array<int>").checkpoint()
+    near = near.withColumn("cell", F.explode("cells"))
+    at_home, tile_rows = F.col("home") == F.col("cell"), 2 * CELL_ROWS
+    sizes = near.groupBy("width", "cell").agg(F.ceil(F.count_if(at_home) / tile_rows).cast("int").alias("homes"),
+                                              F.ceil(F.count_if(~at_home) / tile_rows).cast("int").alias("guests"))
+    near = near.join(sizes.where("homes > 0"), ["width", "cell"]).withColumn("tile", F.when(
+        at_home, F.expr("pmod(xxhash64(id), homes)")).otherwise(F.expr("homes + pmod(xxhash64(id), guests)")).cast("int"))
+    last = F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1  # guests do not meet guests
+    near = near.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+        "width", "cell", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+        "tile", "id", "copies", "unit", "home", F.when(at_home, F.col("cells")).alias("cells"))
 
     def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        return tile_links(tile, threshold, key[1], key[2] != key[3])
+        return tile_links(tile, threshold, *key[1:])
 
     links = near.groupBy("width", "cell", "low", "high").applyInPandas(compare, "u bigint, v bigint, n bigint").checkpoint()
     direct = links.groupBy("u").agg(F.sum("n").alias("n"))

@@ -106,6 +106,20 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert vectors.near_duplicates(table.where("vec_id < 0")).count() == 0
 
 
+def test_no_link_just_above_the_threshold_is_lost(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    scaled = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    one, side = scaled(rng.normal(size=(4000, 24))), rng.normal(size=(4000, 24))
+    side = scaled(side - (side * one).sum(axis=1, keepdims=True) * one)
+    cosine = rng.uniform(0.9501, 0.96, (4000, 1))
+    both = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * side])
+    monkeypatch.setattr(vectors, "CELL_ROWS", 200)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()}
+    assert (both @ both.T >= 0.95).sum() == 16000  # each vector with itself and its partner only
+    assert got == {i: (1, i % 4000) for i in range(8000)}
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(9)
     rows = [(int(i), [float(x) for x in rng.integers(-3, 4, 5)]) for i in range(150)] + [(200, [1.0]), (201, [])]
