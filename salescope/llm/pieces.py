@@ -22,7 +22,11 @@ CACHED_CHUNKS = 400_000
 
 
 class PieceModel:
-    """Pieces with their scores; encodes to the ids with the highest sum of scores."""
+    """Pieces with their scores; encodes to the ids with the highest sum of scores.
+
+    For a unigram model that is the likeliest split.  The scores of a BPE model are merge ranks, so its ids can
+    differ from those that merging gives; they decode to the same text.
+    """
 
     def __init__(self, pieces: list[str], scores: list[float], kinds: list[str]):
         self.pieces, self.scores, self.kinds = pieces, scores, kinds
