@@ -14,9 +14,9 @@ from salescope.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the corpus's own languages; null texts and texts without letters go."""
+    """Documents in one of the corpus's own languages; null texts and those without a word in a script of these go."""
     model = language.fit(docs)
-    return docs.where(language.identify(model, F.col("text"))["lang"] != language.UNKNOWN)
+    return docs.where(language.identify(model, F.col("text"))["legible"] > 0)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

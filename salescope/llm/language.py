@@ -61,6 +61,7 @@ class LanguageModel:
         self.new: list[str] = []
         self.numbers = Memory(self._number, CACHED_WORDS)
         self.scores = np.zeros((0, len(languages)), np.float32)
+        self.legible = np.zeros(0, bool)
 
     def __reduce__(self):
         return _restored, (self.languages, self.weights, self.written)
@@ -70,9 +71,11 @@ class LanguageModel:
         return len(self.numbers)
 
     def _score_new(self) -> None:
-        """Add a row to :attr:`scores` for each word met for the first time."""
-        added = [self._scores_of(self.new[i:i + NEW_WORDS]) for i in range(0, len(self.new), NEW_WORDS)]
-        self.scores, self.new = np.concatenate([self.scores, *added]), []
+        """Add each word met for the first time to :attr:`scores` and, if a language has its script, :attr:`legible`."""
+        parts = [self.new[i:i + NEW_WORDS] for i in range(0, len(self.new), NEW_WORDS)]
+        self.scores = np.concatenate([self.scores, *map(self._scores_of, parts)])
+        self.legible = np.concatenate([self.legible, *(self.written.any(axis=1)[script_of(words)] for words in parts)])
+        self.new = []
 
     def _scores_of(self, words: list[str]) -> np.ndarray:
         cut = [features(w) for w in words]
@@ -86,14 +89,14 @@ class LanguageModel:
         return np.where(known, sums, 0).astype(np.float32)
 
     def label(self, texts: pd.Series) -> pd.DataFrame:
-        """Language, score and spans of each text of a block."""
+        """Language, score, spans and share of legible words of each text of a block."""
         if self.numbers.trim():
-            self.scores = self.scores[:0]
+            self.scores, self.legible = self.scores[:0], self.legible[:0]
         number = self.numbers.__getitem__
         numbers = [np.fromiter(map(number, WORD.findall(t.lower())), np.int32) if self.languages else np.zeros(0, np.int32) for t in texts]
         self._score_new()
         lengths = [len(x) for x in numbers]
-        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "spans": [[] for _ in numbers]}, index=texts.index)
+        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "spans": [[] for _ in numbers], "legible": 0.0}, index=texts.index)
         order = np.argsort(-np.array(lengths), kind="stable")
         order = order[: int(np.count_nonzero(lengths))]
         if not len(order):
@@ -118,6 +121,7 @@ class LanguageModel:
         rows = texts.index[order]
         out.loc[rows, "lang"] = np.array(self.languages, object)[lead]
         out.loc[rows, "score"] = score
+        out.loc[rows, "legible"] = np.add.reduceat(self.legible[words].astype(np.int64), starts) / sizes
         out.loc[rows, "spans"] = pd.Series([spans[a:b] for a, b in zip(cuts, cuts[1:])], index=rows)
         return out
 
@@ -186,17 +190,18 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit
 
 
 def identify(model: LanguageModel, text: Column) -> Column:
-    """Struct of ``lang``, ``score`` (0 to 1) and ``spans`` (language, first word, words) of a text.
+    """Struct of ``lang``, ``score`` (0 to 1), ``spans`` (language, first word, words) and ``legible`` of a text.
 
     A null text or one without letters is ``und`` with score 0.  Whole texts are labelled; in mixed text
-    the language with the most words leads, and the score is its share.
+    the language with the most words leads, and the score is its share.  ``legible`` is the share of words
+    in a script that one of the model's languages uses; where it is 0, ``lang`` says nothing.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, spans array<struct<lang:string,first_word:int,words:int>>")
+    @F.pandas_udf("lang string, score double, spans array<struct<lang:string,first_word:int,words:int>>, legible double")
     def labels(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
             done = [shared.value.label(block) for block in blocks(part, 4_000_000)]
-            yield pd.concat(done) if done else pd.DataFrame({"lang": [], "score": [], "spans": []})
+            yield pd.concat(done) if done else pd.DataFrame({"lang": [], "score": [], "spans": [], "legible": []})
 
     return labels(text)

@@ -34,3 +34,11 @@ def test_whole_pipeline_on_odd_rows(spark, tmp_path, empty):
     assert {r.doc_id for r in packed} == (set() if empty else {*range(12), None})
     tokens = {r.doc_id: r.doc_tokens for r in packed}
     assert sum(r.length for r in packed) == sum(tokens.values())
+
+
+def test_texts_in_a_script_of_no_language_go(spark):
+    texts = [(i, prose(i), "en") for i in range(12)]
+    texts += [(20, "这是 一段 中文", None), (21, "Это русский текст", None), (22, "the house 中文", None), (23, "12 + 34", None), (24, None, None)]  # invented
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(12), 22}
