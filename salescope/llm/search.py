@@ -25,22 +25,31 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _firsts(ids: np.ndarray) -> np.ndarray:
+    """Where each id starts in sorted ``ids``."""
+    return np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+
+
 def tile_top(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of one tile for each query: highest score, then smallest id.
+    """The ``k`` best ids of one tile for each query: highest score, then smallest id.
 
     Products are exact: whole numbers are multiplied as doubles while every sum stays below 2**53,
     and as Python integers, limited to the range of a long, beyond that.
     """
     width = max(map(len, [*queries.vector, *rows.vector]))
-    rows = rows.sort_values("id", kind="stable")
+    queries, rows = queries.sort_values("id", kind="stable"), rows.sort_values("id", kind="stable")
     q, r, ids = _matrix(queries.vector, width), _matrix(rows.vector, width), rows.id.to_numpy()
     if np.abs(q).max(initial=0) * np.abs(r).max(initial=0) * width < 2**53:
         scores = (q @ r.T).astype(np.int64)
     else:
         exact = np.array([[int(x) for x in v] for v in q], object) @ np.array([[int(x) for x in v] for v in r], object).T
         scores = np.clip(exact, -2**63, 2**63 - 1).astype(np.int64)
-    out = []
-    for query, row in zip(queries.id.to_numpy(), scores):
+    asked, out = queries.id.to_numpy(), []
+    if len(at := _firsts(ids)) < len(ids):
+        scores, ids = np.maximum.reduceat(scores, at, axis=1), ids[at]
+    if len(at := _firsts(asked)) < len(asked):
+        scores, asked = np.maximum.reduceat(scores, at, axis=0), asked[at]
+    for query, row in zip(asked, scores):
         if len(row) > k + 1:  # keeps all ties with the last place; one place more for the query itself
             at = np.flatnonzero(row >= np.partition(row, len(row) - k - 1)[len(row) - k - 1])
         else:
@@ -55,7 +64,8 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query, other than the query itself.
 
     Both tables have ``id`` bigint and ``vector``, an array of whole numbers as doubles; a shorter vector
-    counts as padded with zeros.  Ties go to the smaller id.  The result has ``query_id``, ``rank`` from 1,
+    counts as padded with zeros.  Ties go to the smaller id.  An id that several rows share counts once, in either
+    table, with the highest product of its vectors.  The result has ``query_id``, ``rank`` from 1,
     ``id`` and ``score``.  Queries are cut into blocks and rows into tiles; each block meets each tile in
     one task, which keeps ``k`` rows a query, and the short lists merge ``FAN_IN`` at a time.
     """

@@ -136,3 +136,21 @@ def test_top_products_match_brute_force(spark, monkeypatch):
         assert got == want
     assert search.top_products(frame(rows[:0]), frame(rows), 5).count() == 0
     assert len(search.top_products(frame(rows[:1]), frame(rows[:3]), 5).collect()) == 2
+
+
+def test_top_products_count_a_repeated_id_once(spark, monkeypatch):
+    rows = [(i, [float(i % 17), float(i % 5)]) for i in range(60)]
+    rows += [(50, [9.0, 9.0])] * 9 + [(7, [8.0, 30.0])] * 3  # more own rows than places, and an id with two vectors
+    queries = [r for r in rows if r[0] in (50, 3)]
+    best = {}
+    for q, v in queries:
+        for i, w in rows:
+            if i != q:
+                best[q, i] = max(best.get((q, i), 0), int(v[0] * w[0] + v[1] * w[1]))
+    want = {(q, rank, i, -s) for q in (50, 3) for rank, (s, i) in
+            enumerate(sorted((-s, i) for (p, i), s in best.items() if p == q)[:5], 1)}
+    frame = lambda r: spark.createDataFrame(r, "id bigint, vector array<double>")
+    for tile_rows in (2048, 20):
+        monkeypatch.setattr(search, "TILE_ROWS", tile_rows)
+        got = [tuple(r) for r in search.top_products(frame(queries), frame(rows), 5).collect()]
+        assert len(got) == 10 and set(got) == want
