@@ -234,13 +234,19 @@ def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_date_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's sale dates converted strictly from ISO text, as analysis loads do.
+    """The sale dates of ledger and feed converted strictly from ISO text, as analysis loads do.
 
-    Any value that is not a valid ISO date fails the job (the raw feed would).
+    Feed lines without a readable date go to a quarantine table first, and the others' dates are brought to
+    ISO text.  Any value that is still not a valid ISO date fails the job.
     """
-    ledger = load_table(spark, data_dir, "sale_ledger").select(
-        "sale_id", F.col("sale_date").cast("string").alias("sale_date_text"))
-    return FD.strict_dates(ledger.withColumn("sale_date", F.col("sale_date_text")), "sale_date")
+    lines = feed(spark, data_dir)
+    day = parse_date(F.col("sale_date"))
+    stored = write_tables(spark, "strict_date_conversion", {
+        "quarantine": lines.where(day.isNull()),
+        "readable": lines.where(day.isNotNull()).select("sale_id", day.cast("string").alias("sale_date_text"))})
+    ledger = load_table(spark, data_dir, "sale_ledger").select("sale_id", F.col("sale_date").cast("string").alias("sale_date_text"))
+    texts = ledger.select(F.lit("ledger").alias("source"), "*").union(stored["readable"].select(F.lit("feed").alias("source"), "*"))
+    return FD.strict_dates(texts.withColumn("sale_date", F.col("sale_date_text")), "sale_date")
 
 
 def quality_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
