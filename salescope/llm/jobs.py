@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import chat, language, packing, pieces, quality, repeats, search, simhash, urls, vectors
+from salescope.llm import (chat, language, licenses, packing, phrases, pieces, quality, ranking, repeats, search, simhash, urls,
+                           vectors)
 from salescope.sources.tables import load_table
 
 #: Hosts and paths that may or may not be crawled.
@@ -92,3 +93,18 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with the outcome of decoding them again."""
     return pieces.encode_documents(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two and three words that hold together best in each language."""
+    return phrases.collocations(load_table(spark, data_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices and licence expressions of every document, and whether they leave use free."""
+    return licenses.scan_documents(load_table(spark, data_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their shared terms."""
+    return ranking.top_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))

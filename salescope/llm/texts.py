@@ -36,3 +36,18 @@ class Memory(dict):
         if full:
             self.clear()
         return full
+
+
+def byte_table(marks: dict[bytes, int]) -> bytes:
+    """For ``bytes.translate``: A-Z become lower case, and each group of bytes becomes its mark."""
+    table = bytearray(range(256))
+    for byte in range(ord("A"), ord("Z") + 1):
+        table[byte] = byte + 32
+    for group, mark in marks.items():
+        for byte in group:
+            table[byte] = mark
+    return bytes(table)
+
+
+#: Turns UTF-8 into lower-case words between spaces; words are runs of ASCII letters and digits and of all other characters.
+WORDS = byte_table({bytes(b for b in range(128) if not chr(b).isalnum()): ord(" ")})
