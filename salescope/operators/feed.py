@@ -81,6 +81,42 @@ def latest_versions(df: DataFrame) -> DataFrame:
     return keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*df.columns)
 
 
+def restatements(df: DataFrame) -> DataFrame:
+    """How each sale month's reported revenue stood at the end of every arrival month, and how it moved.
+
+    The state at a month's end holds each sale at its latest version received by then; a sale counts in the
+    month of that version's sale date.  ``sales`` and ``revenue`` of a ``sale_month`` are given for each
+    ``as_of_month`` from the first one, not before the sale month, in which it has a sale, to the last of all.
+    Lines without a sale_id, arrival time or readable sale date take no part.
+
+    No past state is built.  A version that is the last of its sale in an arrival month adds its figures
+    there and takes them back in the month of the sale's next version; running sums over these entries, a
+    few per pair of months, give every state.
+    """
+    month = lambda c: F.trunc(c, "month")
+    last = df.agg(month(F.to_date(F.max("received_at")))).first()[0]
+    sale = strip_space(F.col("sale_id"))
+    lines = df.where((sale != "") & F.col("received_at").isNotNull()).select(
+        sale.alias("sale_id"), *VERSION_ORDER, "sale_date", F.coalesce("revenue", F.lit(0)).alias("revenue"),
+        month(F.to_date("received_at")).alias("arrived"))
+    after = F.lead("arrived").over(Window.partitionBy("sale_id").orderBy(*VERSION_ORDER))
+    lasting = lines.withColumn("replaced", after).where("replaced is null or replaced <> arrived")
+    entries = lasting.select(month(parse_date(F.col("sale_date"))).alias("sale_month"), F.inline(F.array(
+        F.struct(F.col("arrived").alias("as_of_month"), F.lit(1).alias("sales"), "revenue"),
+        F.struct(F.col("replaced").alias("as_of_month"), F.lit(-1).alias("sales"), (-F.col("revenue")).alias("revenue")))))
+    moves = entries.where("sale_month is not null and as_of_month is not null").groupBy("sale_month", "as_of_month").agg(
+        F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"))
+    grid = moves.groupBy("sale_month").agg(F.min("as_of_month").alias("first")).select(
+        "sale_month", F.explode(F.expr(f"sequence(first, date'{last}', interval 1 month)")).alias("as_of_month"))
+    in_order = Window.partitionBy("sale_month").orderBy("as_of_month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    states = grid.join(moves, ["sale_month", "as_of_month"], "left").select("sale_month", "as_of_month", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in ("sales", "revenue")])
+    begun = states.where("as_of_month >= sale_month").withColumn("begun", F.max(F.col("sales") > 0).over(so_far)).where("begun")
+    return begun.select("sale_month", "as_of_month", "sales", "revenue",
+                        (F.col("revenue") - F.lag("revenue", 1, 0).over(in_order)).alias("revenue_change"))
+
+
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` lines into a current-state table keyed by sale_id.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,6 +80,29 @@ def forecast(sales: DataFrame, by: Sequence[str] = (), horizon: int = 3) -> Data
     return extend(fit_trend(indexed, by), by, horizon)
 
 
+def backtest(series: DataFrame, by: Sequence[str], last_month: Column, horizon: int = 3) -> DataFrame:
+    """How far forecasts from every past month missed, per series and months ahead.
+
+    ``series`` has ``by``, ``month`` and ``revenue``.  Each observed month from the second on is an origin: the line
+    through the months up to it forecasts the next ``horizon`` calendar months, up to ``last_month``; months that the
+    series lacks count as 0.  All lines are fitted at once, as regression aggregates that run along each series.
+    """
+    by = list(by)
+    so_far = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    y, t = F.col("revenue").cast("double"), F.col("t").cast("double")
+    fits = time_index(series, by).select(
+        *by, "month", "t", F.regr_slope(y, t).over(so_far).alias("slope"), F.regr_intercept(y, t).over(so_far).alias("intercept"))
+    ahead = fits.where("t > 0").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    ahead = ahead.select(*by, "horizon", F.add_months("month", F.col("horizon")).alias("month"),
+                         (F.col("intercept") + F.col("slope") * (F.col("t") + F.col("horizon"))).alias("forecast"))
+    scored = ahead.where(F.col("month") <= last_month).join(series, [*by, "month"], "left")
+    actual = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
+    miss = F.abs(actual - F.col("forecast"))
+    return scored.groupBy(*by, "horizon").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(miss).alias("mae"), F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        (F.avg(F.when(actual > 0, miss / actual)) * 100).alias("mape"))
+
+
 def history_and_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Actual months with fitted values, then the forecast months, on one axis."""
     indexed = time_index(monthly_series(sales))

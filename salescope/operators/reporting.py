@@ -43,8 +43,9 @@ def _totals() -> list[Column]:
 
 
 def _top(value: str, weight: str) -> Column:
-    """The ``value`` with the largest ``weight``; ties to the smallest value."""
-    return F.min_by(F.col(value), F.struct((-F.col(weight)).alias("w"), F.col(value).alias("v")))
+    """The ``value`` with the largest ``weight``; ties to the smallest value, and null only where there is no other."""
+    order = F.struct((-F.col(weight)).alias("w"), F.col(value).alias("v"))
+    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
 def kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,10 +55,11 @@ def kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``by + brand``); the KPIs are then derived from that small table.
     """
     by = list(by)
-    return _kpis_of(df.groupBy(*by, "brand").agg(*_totals()), by)
+    return kpis_of_brands(df.groupBy(*by, "brand").agg(*_totals()), by)
 
 
-def _kpis_of(per_brand: DataFrame, by: Sequence[str]) -> DataFrame:
+def kpis_of_brands(per_brand: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The KPIs per ``by`` from sums of revenue, units and transactions per ``by`` and brand."""
     out = per_brand.groupBy(*by).agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("total_revenue"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("total_units"),
@@ -73,8 +75,8 @@ def kpis_with_all(df: DataFrame, dim: str = "region", all_label: str = ALL_REGIO
     """KPIs per value of ``dim`` plus one row over every sale (``all_label``), present even without sales."""
     per_brand = df.groupBy(dim, "brand").agg(*_totals())
     sums = [F.sum(c).alias(c) for c in ("revenue", "units", "transactions")]
-    overall = _kpis_of(per_brand.groupBy("brand").agg(*sums), []).withColumn(dim, F.lit(all_label))
-    return _kpis_of(per_brand, [dim]).unionByName(overall)
+    overall = kpis_of_brands(per_brand.groupBy("brand").agg(*sums), []).withColumn(dim, F.lit(all_label))
+    return kpis_of_brands(per_brand, [dim]).unionByName(overall)
 
 
 def revenue_by(df: DataFrame, dims: Sequence[str]) -> DataFrame:
@@ -261,6 +263,6 @@ def kpis_by_dealer_group(sales: DataFrame, directory: DataFrame) -> DataFrame:
     per_dealer = sales.groupBy("dealer", "brand").agg(*_totals())
     sums = [F.sum(c).alias(c) for c in ("revenue", "units", "transactions")]
     per_brand = per_dealer.join(owner, F.col("dealer") == F.col("dealer_name")).groupBy(*by, "brand").agg(*sums)
-    out = listed.groupBy(*by).agg(F.count(F.lit(1)).alias("dealers")).join(_kpis_of(per_brand, by), by, "left")
+    out = listed.groupBy(*by).agg(F.count(F.lit(1)).alias("dealers")).join(kpis_of_brands(per_brand, by), by, "left")
     return out.fillna(0, ["total_revenue", "total_units", "transactions"]).select(
         *by, "dealers", "total_revenue", "total_units", "transactions", "avg_order_value", "top_brand")

@@ -75,6 +75,13 @@ def make_messy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_tables(spark, "make_messy_ledger", {"messy": messy_ledger(spark, data_dir)})["messy"]
 
 
+def plant_counted_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with an exact, known number of each fault, every one marked."""
+    sales = write_tables(spark, "plant_counted_faults", {"sales": ledger_sales(spark, data_dir)})["sales"]
+    columns = [LEDGER_COLUMNS[0], "copy_no", *LEDGER_COLUMNS[1:], "faults"]
+    return X.plant_counted(sales, "sale_id", X.MessSpec(), SEED).select(*columns)
+
+
 def inject_then_clean_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrupt the ledger, clean it, and measure per column how much comes back.
 

@@ -45,3 +45,14 @@ def forecast_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.forecast(_valid(spark, data_dir), ["dealer"]).select(
         "dealer", "month", F.col("months").cast("int").alias("months"), "forecast_revenue"
     )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the three-month forecast would have missed in the past, for the whole business and per dealer."""
+    dealers = T.monthly_series(_valid(spark, data_dir), ["dealer"])
+    dealers = write_tables(spark, "forecast_backtest", {"series": dealers})["series"]  # one row a dealer and month, read four times
+    whole = dealers.groupBy("month").agg(F.sum("revenue").alias("revenue"))
+    series = whole.select(F.lit("total").alias("scope"), F.lit("All").alias("name"), "month", "revenue").unionByName(
+        dealers.select(F.lit("dealer").alias("scope"), F.col("dealer").alias("name"), "month", "revenue"))
+    last = dealers.agg(F.max("month")).first()[0]
+    return T.backtest(series, ["scope", "name"], F.lit(last).cast("date"))

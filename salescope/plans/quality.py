@@ -275,3 +275,8 @@ def feed_vs_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     difference = F.col("feed_revenue") - F.col("ledger_revenue")
     return out.select("month", *figures, difference.alias("difference"),
                       F.try_divide(difference * F.lit(100.0), F.col("ledger_revenue")).alias("difference_pct"))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sale month's reported revenue still moves after month-end, as late sales and corrections arrive."""
+    return FD.restatements(feed(spark, data_dir).select("sale_id", "sale_date", "revenue", *FD.VERSION_ORDER))

@@ -28,6 +28,8 @@ from salescope.sources.tables import SCHEMAS
 LINE_KEY = list(FD.LINE_KEY)
 ARRIVAL_MONTH = "received_month"
 BATCH = "micro_batch"
+#: Arrival month of lines without an arrival time, so that these are stored and found again like all others.
+NO_MONTH = "0001-01-01"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100,
@@ -46,7 +48,7 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
             .parquet(landing_dir))
 
 
-def _read_or_none(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
     """The stored rows below ``path``, or None while nothing is stored there; other errors are raised."""
     try:
         return spark.read.option("basePath", base or path).parquet(path)
@@ -76,18 +78,21 @@ class LineSink:
 
     def _stored(self, spark: SparkSession, months: list, batch_glob: str = "*") -> DataFrame | None:
         month_glob = "{" + ",".join(str(m) for m in months) + "}"
-        return _read_or_none(spark, f"{self.table}/{ARRIVAL_MONTH}={month_glob}/{BATCH}={batch_glob}", self.table)
+        return read_or_none(spark, f"{self.table}/{ARRIVAL_MONTH}={month_glob}/{BATCH}={batch_glob}", self.table)
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
         spark = batch.sparkSession
         if self.columns:
             batch = batch.select(*self.columns)
-        lines = FD.one_per_line(batch).withColumn(ARRIVAL_MONTH, F.trunc(F.to_date("received_at"), "month"))
+        arrived = F.coalesce(F.trunc(F.to_date("received_at"), "month"), F.to_date(F.lit(NO_MONTH)))
+        lines = FD.one_per_line(batch).withColumn(ARRIVAL_MONTH, arrived)
         months = [r[0] for r in lines.select(ARRIVAL_MONTH).distinct().collect()]
         stored = self._stored(spark, months) if months else None
         if stored is not None:
-            seen = stored.filter(F.col(BATCH) < batch_id).select(*LINE_KEY, ARRIVAL_MONTH)
-            lines = lines.join(seen, [*LINE_KEY, ARRIVAL_MONTH], "left_anti")
+            key = [*LINE_KEY, ARRIVAL_MONTH]
+            seen = stored.filter(F.col(BATCH) < batch_id).select(*[F.col(c).alias(f"_seen_{c}") for c in key])
+            same = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in key]
+            lines = lines.join(seen, same, "left_anti")
         return lines, months
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -130,12 +135,18 @@ def start_continuous(stream: DataFrame, sink: Callable[[DataFrame, int], None],
 
 def read_lines(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """The stored lines of a :class:`LineSink` table, bookkeeping columns dropped."""
-    stored = _read_or_none(spark, table)
+    stored = read_or_none(spark, table)
     if stored is None:
         return spark.createDataFrame([], SCHEMAS["sale_feed"] + ", reasons array<string>").select(*columns)
     return stored.select(*columns)
 
 
+def lay_out_files(feed: DataFrame, landing_dir: str, least_files: int = 24, lines_per_file: int = 1_000_000) -> None:
+    """Write a stored feed as delivery files, each with one range of arrival times, to run streams over it again."""
+    files = least_files + feed.count() // lines_per_file
+    feed.repartitionByRange(files, "received_at", "batch_file", "line_no").write.parquet(landing_dir)
+
+
 FEED_COLUMNS = [c.split()[0] for c in SCHEMAS["sale_feed"].split(", ")]
 
 
@@ -191,7 +202,7 @@ def monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
     sink = LineSink(f"{out_dir}/seen_lines", on_new_lines=merge,
                     columns=["batch_file", "line_no", "received_at", "sale_date", "revenue"])
     run_to_end(read_feed_stream(spark, landing_dir, max_files_per_trigger), sink, f"{out_dir}/_checkpoint_monthly")
-    current = _read_or_none(spark, state)
+    current = read_or_none(spark, state)
     if current is None:
         return spark.createDataFrame([], "month date, lines bigint, revenue bigint, last_received timestamp_ntz")
     last = current.agg(F.max("v")).first()[0]
