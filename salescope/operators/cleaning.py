@@ -8,7 +8,7 @@ step counts are one-row aggregates; rows never reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.storagelevel import StorageLevel
 from salescope.functions.columns import qcol
 from salescope.functions.dates import DATE_FORMATS, parse_date
 from salescope.functions.text import strip_space, title_case
+from salescope.operators.formulas import Formula, recalculate
 from salescope.operators.profiling import Roles, detect_roles, nan_to_null, profile
 
 KNOWN_RULES = {
@@ -168,14 +169,8 @@ def revenue_formula(units: str = "units_sold", price: str = "unit_price",
     return qcol(units) * qcol(price) * (F.lit(100.0) - qcol(discount)) / F.lit(100.0)
 
 
-def recompute(df: DataFrame, target: str, formula: Column, tolerance: float = 1.0) -> tuple[DataFrame, Column]:
-    """Overwrite ``target`` with the formula rounded half-even to a whole number.
-
-    Returns the new frame and a predicate marking rows whose non-null old
-    value differs from the unrounded formula by more than ``tolerance``.
-    """
-    changed = qcol(target).isNotNull() & formula.isNotNull() & (F.abs(qcol(target) - formula) > tolerance)
-    return df.withColumn(target, F.bround(formula, 0)), changed
+#: The same as SQL text, for callers that keep their formulas in settings.
+REVENUE_TEXT = "units_sold * unit_price * (100D - discount_pct) / 100D"
 
 
 # --------------------------------------------------------------------------- cleaner
@@ -195,7 +190,7 @@ AUDIT_SCHEMA = ("seq int, step string, column_name string, affected bigint, "
 
 
 def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str, str]] = (),
-          formulas: Sequence[tuple[str, Column]] = (), work_dir: str | None = None,
+          formulas: Mapping[str, Formula] | Sequence[tuple[str, Formula]] = (), work_dir: str | None = None,
           date_formats: Sequence[str] = DATE_FORMATS, fallback_text: str = FALLBACK_TEXT,
           stringify_nulls: bool = False) -> CleanResult:
     """Schema-generic cleaning with an audit trail, in a fixed order.
@@ -293,18 +288,12 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     filled = fill(repaired, {c: medians[c] for c in numeric_fill}, as_double=numeric_fill)
     filled = fill(filled, {c: mode_values[c] for c in text_cols})
 
-    out = filled
-    flags = []
-    for target, formula in formulas:
-        if target in out.columns:
-            out, changed = recompute(out, target, formula)
-            flags.append((target, changed))
+    out, flags = recalculate(filled, dict(formulas))
     if flags:
-        # Count on the frame before each overwrite: all formulas read the
-        # imputed inputs, so a single aggregate over ``filled`` suffices.
-        rc = filled.agg(*[F.count_if(ch).alias(f"_r{j}") for j, (_, ch) in enumerate(flags)]).first()
-        for j, (target, _) in enumerate(flags):
-            event("recompute", target, rc[f"_r{j}"])
+        counts = out.agg(*[F.count_if(F.col(flag)).alias(flag) for flag in flags.values()]).first()
+        for target, flag in flags.items():
+            event("recompute", target, counts[flag])
+        out = out.drop(*flags.values())
 
     if work_dir:
         out.write.mode("overwrite").parquet(f"{work_dir}/cleaned")

@@ -2,8 +2,9 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer.  Here a quantile sketch first narrows each wanted rank to
-a value band that holds about ``6 / accuracy`` of the rows; only the rows in
-those bands are counted per value and ranked exactly.  If the sketch bound
+a value band that holds about ``6 / accuracy`` of the rows; the rows in those
+bands are then counted per part of the band, and again inside the part that
+holds the rank, until it holds one value.  If the sketch bound
 ever misses, that target is recomputed over its full value range.
 """
 
@@ -12,12 +13,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import qcol
 
 
+#: Parts that a band is cut into, and the largest finite double.
+PARTS = 1024
+LARGEST = 1.7976931348623157e308
+
+
 def counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     row = df.agg(*[F.count(qcol(c)).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
     return {c: int(row[f"_n{i}"]) for i, c in enumerate(cols)}
@@ -62,24 +68,34 @@ def order_statistics(df: DataFrame, wanted: dict[str, Sequence[int]], accuracy:
 
 
 def _select(d: DataFrame, targets, bands) -> dict[int, float]:
-    below = d.agg(*[
-        F.count_if(F.col(f"_v{i}") < F.lit(bands[t][0])).alias(f"_c{t}") for t, i, _ in targets
-    ]).first()
-    long = d.select(F.inline(F.array(*[
-        F.struct(F.lit(t).alias("t"), F.col(f"_v{i}").alias("v")) for t, i, _ in targets
-    ])))
-    cond = None
-    for t, _, _ in targets:
-        c = (F.col("t") == t) & (F.col("v") >= F.lit(bands[t][0])) & (F.col("v") <= F.lit(bands[t][1]))
-        cond = c if cond is None else cond | c
-    band_counts = long.filter(cond).groupBy("t", "v").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = band_counts.withColumn("_end", F.sum("k").over(w)).withColumn("_start", F.col("_end") - F.col("k"))
-    rel = F.lit(None).cast("bigint")
-    for t, _, r in targets:
-        rel = F.when(F.col("t") == t, F.lit(r - int(below[f"_c{t}"]))).otherwise(rel)
-    hit = ranked.filter((F.col("_start") <= rel) & (rel < F.col("_end"))).select("t", "v").collect()
-    return {row["t"]: row["v"] for row in hit}
+    """The value at each target's rank, by counting values per part of its band, again and again inside the right part.
+
+    A pass brings at most ``PARTS`` counts a target to the driver.  Values below the band count in the first pass.
+    """
+    open_, found = {t: (i, r, *bands[t], True) for t, i, r in targets}, {}
+    while open_:
+        structs = []
+        for t, (i, _, low, high, first) in open_.items():
+            v = F.col(f"_v{i}")
+            within = lambda x: F.greatest(F.least(x, F.lit(LARGEST)), F.lit(-LARGEST)) / 4  # so that no difference overflows
+            width = within(F.lit(high)) - within(F.lit(low))
+            part = F.floor(F.try_divide(within(v) - within(F.lit(low)), width) * PARTS).cast("int")
+            part = F.when(v < low, -1).otherwise(F.coalesce(F.least(part, F.lit(PARTS - 1)), F.lit(0)))
+            structs.append(F.when((v <= high) & (F.lit(first) | (v >= low)), F.struct(F.lit(t).alias("t"), part.alias("part"), v.alias("v"))))
+        counts = d.select(F.inline(F.array(*structs))).where("t is not null").groupBy("t", "part").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("t", "part").collect()
+        left = {}
+        for t, (i, rank, *_) in open_.items():
+            for row in (row for row in counts if row["t"] == t):
+                if rank < row["n"]:
+                    if row["part"] >= 0 and row["low"] == row["high"]:
+                        found[t] = row["low"]
+                    elif row["part"] >= 0:
+                        left[t] = (i, rank, row["low"], row["high"], False)
+                    break  # below the band: the caller tries again with all values
+                rank -= row["n"]
+        open_ = left
+    return found
 
 
 def medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> dict[str, float | None]:

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning as C
-from salescope.operators.profiling import quality_summary
+from salescope.functions.dates import parse_date
+from salescope.operators.feed import VERSION_ORDER, latest_versions
+from salescope.operators.formulas import recalculate
+from salescope.operators.profiling import nan_to_null, quality_summary
+from salescope.operators.spelling import listed_values, respell
+from salescope.plans.common import write_tables
 from salescope.plans.quality import feed_sales, rules
 from salescope.session import run_dir
 from salescope.sources import csv as CSV
@@ -31,7 +36,7 @@ def run_feed_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None =
         feed_sales(spark, data_dir),
         id_column="sale_id",
         rules=[(c, r) for _, c, r in rules(spark, data_dir)],
-        formulas=[("revenue", C.revenue_formula())],
+        formulas={"revenue": C.REVENUE_TEXT},
         work_dir=f"{base}/work",
     )
     return save_report(spark, result, base)
@@ -73,6 +78,32 @@ def clean_events_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_report(spark, result, base)["rows"]
 
 
+CURATED_TEXT = ("brand", "model", "fuel_type", "region", "dealer")
+CURATED_NUMBERS = ("units_sold", "unit_price", "discount_pct", "revenue")
+
+
+def curate_feed_to_ledger(spark: SparkSession, data_dir: str, revenue: str = C.REVENUE_TEXT) -> DataFrame:
+    """The current version of every delivered sale, cleaned and spelled as in the catalog and the dealer directory.
+
+    Sales without a readable date go to a table of their own.  ``revenue`` is the formula for the revenue, as SQL text.
+    """
+    lines = load_table(spark, data_dir, "sale_feed").select(
+        "sale_id", "sale_date", *CURATED_TEXT, *CURATED_NUMBERS, *VERSION_ORDER)
+    current = latest_versions(lines).withColumn("day", parse_date(F.col("sale_date")))
+    catalog, directory = (load_table(spark, data_dir, t) for t in ("model_catalog", "dealer_directory"))
+    lists = {c: (catalog, c) for c in CURATED_TEXT[:3]} | {"region": (directory, "region"), "dealer": (directory, "dealer_name")}
+    spelled = respell(current.withColumns({c: F.col(c).cast("double") for c in CURATED_NUMBERS}), listed_values(lists))
+    known = C.applicable_rules([(c, r) for _, c, r in rules(spark, data_dir)], CURATED_NUMBERS)
+    stored = write_tables(spark, "curate_feed_to_ledger", {
+        "rejected": current.where("day is null").drop("day"),
+        "dated": C.null_invalid(nan_to_null(spelled), known).where("day is not null").drop("sale_date", *VERSION_ORDER)})
+    dated = stored["dated"].withColumnRenamed("day", "sale_date")
+    filled = C.fill(dated, C.exact_medians(dated, CURATED_NUMBERS) | C.modes(dated, CURATED_TEXT, None), as_double=CURATED_NUMBERS)
+    ledger, flags = recalculate(filled, {"revenue": revenue})
+    ledger = ledger.drop(*flags.values()).select("sale_id", "sale_date", *CURATED_TEXT, *CURATED_NUMBERS)
+    return write_tables(spark, "curate_feed_to_ledger", {"ledger": ledger})["ledger"]
+
+
 def audit_log_lines(audit: DataFrame, summary: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Render audit events as ``[HH:MM:SS] message`` lines with a title and a
     closing score line; ``line_no`` gives the order."""

@@ -96,7 +96,7 @@ def inject_then_clean_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     messy = spark.read.parquet(f"{base}/messy")
     result = C.clean(messy, id_column="sale_id",
                      rules=[(c, r) for _, c, r in rules(spark, data_dir)],
-                     formulas=[("revenue", C.revenue_formula())], work_dir=f"{base}/work")
+                     formulas={"revenue": C.REVENUE_TEXT}, work_dir=f"{base}/work")
     cleaned = result.rows
     o = original.select("sale_id", *[F.col(c).alias(f"o_{c}") for c in LEDGER_COLUMNS if c != "sale_id"])
     joined = cleaned.join(o, "sale_id", "inner")

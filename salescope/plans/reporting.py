@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import reporting as R
+from salescope.operators.formulas import recalculate
 from salescope.operators.ordering import number_rows
 from salescope.session import run_dir
 from salescope.plans.common import ledger_sales, valid_ledger_sales, write_tables
@@ -140,3 +143,23 @@ def dealer_status_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard figures per dealer status and opening year."""
     return R.kpis_by_dealer_group(ledger_sales(spark, data_dir, "dealer", "brand", "revenue", "units_sold"),
                                   load_table(spark, data_dir, "dealer_directory"))
+
+
+#: A proposed policy: prices up by two percent, discounts of five percent at most.
+PRICE_POLICY = {
+    "revenue": "units_sold * unit_price * (100D - discount_pct) / 100D",
+    "discount_pct": "least(discount_pct, 5)",
+    "unit_price": "unit_price * 102D / 100D",
+}
+
+
+def simulate_price_policy(spark: SparkSession, data_dir: str, policy: Mapping[str, str] = PRICE_POLICY) -> DataFrame:
+    """What every dealer's revenue would have been under a price and discount policy, given as one formula per column."""
+    old = ledger_sales(spark, data_dir, "dealer", "units_sold", "unit_price", "discount_pct", "revenue").withColumn("old_revenue", F.col("revenue"))
+    new, flags = recalculate(old, policy)
+    sales = write_tables(spark, "simulate_price_policy", {"sales": new})["sales"]
+    changed = lambda c: (F.count_if(F.col(flags[c])) if c in flags else F.lit(0).cast("bigint"))
+    return sales.groupBy("dealer").agg(
+        F.count("*").alias("sales"), changed("unit_price").alias("prices_changed"), changed("discount_pct").alias("discounts_changed"),
+        changed("revenue").alias("revenues_changed"), F.sum("old_revenue").cast("bigint").alias("old_revenue"),
+        F.sum("revenue").cast("bigint").alias("new_revenue"))

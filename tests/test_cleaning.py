@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import cleaning as C
 from salescope.operators import profiling as P
+from salescope.operators.formulas import recalculate
 from salescope.operators import stats
 
 SCHEMA = ("sale_id string, sale_date string, brand string, fuel_type string, units_sold bigint, "
@@ -89,8 +90,8 @@ def test_mode_ties_go_to_smallest(spark):
 def test_recompute_counts_only_differences_above_one(spark):
     df = spark.createDataFrame([(1, 100.0, 0.0, 101.0), (1, 100.0, 0.0, 102.0), (1, 100.0, 2.5, None)],
                                "units_sold long, unit_price double, discount_pct double, revenue double")
-    out, changed = C.recompute(df, "revenue", C.revenue_formula())
-    assert df.filter(changed).count() == 1
+    out, flags = recalculate(df, {"revenue": C.revenue_formula()})
+    assert out.filter(flags["revenue"]).count() == 1
     assert [r[0] for r in out.select("revenue").collect()] == [100.0, 100.0, 98.0]
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from salescope.operators import cleaning as C
 from salescope.operators import forecast as T
@@ -75,4 +74,3 @@ def test_nan_counts_as_missing_in_the_cleaner(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, 4.0), (3, 6.0)], "id long, v double")
     res = C.clean(df, id_column="id")
     assert sorted(r.v for r in res.rows.collect()) == [4.0, 5.0, 6.0]
-    assert F is not None

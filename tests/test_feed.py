@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from salescope.operators import feed as FD
 from salescope.sources import csv as CSV
@@ -77,4 +76,3 @@ def test_arrival_delays(spark):
             line("S3", "f", 3, T0, date="junk")]
     r = FD.arrival_delays(feed(spark, rows)).collect()
     assert [(x.month, x.lines, x.late_lines, x.max_delay_days) for x in r] == [(dt.date(2025, 1, 1), 2, 1, 40)]
-    assert F is not None

@@ -5,12 +5,16 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from salescope.functions.dates import parse_date
 from salescope.operators import feed as FD
-from salescope.plans import quality
+from salescope.plans import quality, streams
+from salescope.plans.common import reference_sql
 from salescope.sources.tables import SCHEMAS
 from salescope.streaming import dashboard
 from salescope.streaming import feed as S
+from tests.helpers import assert_frames_match, duck
 from tests.test_streaming import T0, deliver, rows_for
 
 
@@ -59,13 +63,15 @@ def test_live_dashboard_without_files(spark, tmp_path):
     assert [tuple(r) for r in row] == [("all regions", 0, 0, 0, None, None)]
 
 
+@pytest.mark.parametrize(("job", "same_as"), [("ingest_sale_feed_stream", "drop_exact_duplicates"), ("stream_quarantine_feed", "quarantine_feed_rows")])
+def test_streams_end_with_the_batch_result(spark, sf001, job, same_as):
+    assert_frames_match(getattr(streams, job)(spark, sf001), duck(sf001).execute(reference_sql(same_as)).df())
+
+
 def test_last_restatement_equals_the_current_state(spark, sf001):
     rows = quality.revenue_restatements(spark, sf001).toPandas()
     last = rows.sort_values("as_of_month").groupby("sale_month").last()
     now = FD.latest_versions(quality.feed(spark, sf001)).selectExpr("sale_date", "coalesce(revenue, 0) as revenue")
-    from pyspark.sql import functions as F
-
-    from salescope.functions.dates import parse_date
     state = now.groupBy(F.trunc(parse_date(F.col("sale_date")), "month").alias("m")).agg(F.count("*").alias("n"), F.sum("revenue").alias("r")).where("m is not null")
     assert {r.m: (r.n, r.r) for r in state.collect() if r.m in last.index} == {m: (r.sales, r.revenue) for m, r in last.iterrows()}
     assert (rows.groupby("sale_month").revenue_change.sum() == last.revenue).all()

@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from salescope.sources.tables import SCHEMAS
 from salescope.streaming import feed as S
 
@@ -60,7 +58,6 @@ def test_monthly_revenue_and_quarantine(spark, tmp_path):
     assert [(r.month, r.lines, r.revenue) for r in m] == [(dt.date(2025, 3, 1), 4, 400)]
     q = S.quarantine(spark, landing, str(tmp_path / "q"), [("units_sold", "positive")], 1).collect()
     assert [(r.line_no, list(r.reasons)) for r in q] == [(9, ["no_sale_id", "bad_date", "units_sold_positive"])]
-    assert F is not None
 
 
 def test_continuous_mode_uses_the_same_sink(spark, tmp_path):
