@@ -24,6 +24,8 @@ SWITCH = 6.0
 #: No single word may speak more strongly than this against a language.
 FLOOR = -6.0
 CACHED_WORDS = 250_000
+#: Words of a text that are labelled one after the other; longer texts are cut.
+SEGMENT = 1024
 #: New words that are scored at once, which bounds a task's memory.
 NEW_WORDS = 20_000
 
@@ -67,8 +69,11 @@ class LanguageModel:
         return _restored, (self.languages, self.weights, self.written)
 
     def _number(self, word: str) -> int:
+        """The word's place in :attr:`scores`, or -1 for numerals such as ½, which hold no letter."""
+        if not any(map(str.isalpha, word)):
+            return -1
         self.new.append(word)
-        return len(self.numbers)
+        return len(self.scores) + len(self.new) - 1
 
     def _score_new(self) -> None:
         """Add each word met for the first time to :attr:`scores` and, if a language has its script, :attr:`legible`."""
@@ -95,6 +100,7 @@ class LanguageModel:
         number = self.numbers.__getitem__
         numbers = [np.fromiter(map(number, WORD.findall(t.lower())), np.int32) if self.languages else np.zeros(0, np.int32) for t in texts]
         self._score_new()
+        numbers = [x[x >= 0] for x in numbers]
         lengths = [len(x) for x in numbers]
         out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "spans": [[] for _ in numbers], "legible": 0.0}, index=texts.index)
         order = np.argsort(-np.array(lengths), kind="stable")
@@ -132,13 +138,17 @@ def _restored(languages: list[str], weights: np.ndarray, written: np.ndarray) ->
     return model
 
 
-def best_path(scores: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Viterbi labels of all words; texts come longest first and advance together, word by word."""
-    k, steps = scores.shape[1], int(sizes[0])
-    active = np.searchsorted(-sizes, -np.arange(steps), side="left")  # texts longer than t
-    best = scores[words[starts]].copy()
+def advance(scores: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Best score of each run of words per last language, and the steps back; runs come longest first.
+
+    ``entry`` is the language before a run, or -1 where it starts a text.
+    """
+    k = scores.shape[1]
+    active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # runs longer than t
+    switched = (entry[:, None] >= 0) & (entry[:, None] != np.arange(k))
+    best = scores[words[starts]] - np.float32(SWITCH) * switched
     stay, back = np.arange(k, dtype=np.uint8), [np.zeros((0, k), np.uint8)]
-    for t in range(1, steps):
+    for t in range(1, int(sizes[0])):
         m = active[t]
         now = best[:m]
         lead = now.argmax(axis=1)
@@ -146,18 +156,60 @@ def best_path(scores: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes:
         keep = now >= moved
         back.append(np.where(keep, stay, lead[:, None]).astype(np.uint8))
         best[:m] = np.where(keep, now, moved) + scores[words[starts[:m] + t]]
+    return best, back
+
+
+def best_path(scores: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Viterbi labels of all words of texts with these ``starts`` and ``sizes``.
+
+    Texts are cut into runs of ``SEGMENT`` words, which all advance together, each later run once for every
+    language that the run before it can end with; chaining the runs then gives the best path of the whole text.
+    """
+    k = scores.shape[1]
+    runs = -(-sizes // SEGMENT)
+    first = np.cumsum(runs) - runs
+    text = np.repeat(np.arange(len(sizes)), runs)
+    number = np.arange(len(text)) - first[text]
+    ways = np.where(number > 0, k, 1)
+    row = np.cumsum(ways) - ways  # first of a run's rows
+    run = np.repeat(np.arange(len(text)), ways)
+    begin, length = starts[text] + number * SEGMENT, np.minimum(sizes[text] - number * SEGMENT, SEGMENT)
+    entry = np.where(number[run] > 0, np.arange(len(run)) - row[run], -1)
+    order = np.argsort(-length[run], kind="stable")
+    place = np.empty(len(run), np.int64)
+    place[order] = np.arange(len(run))
+    ends, back = advance(scores, words, begin[run][order], length[run][order], entry[order])
+
+    chosen, state = place[row], np.empty(len(text), np.int64)  # each run's row and last language on the best path
+    single = runs == 1
+    state[first[single]] = ends[chosen[first[single]]].argmax(axis=1)
+    for one in np.flatnonzero(~single):
+        own, came = np.arange(first[one], first[one] + runs[one]), []
+        total = ends[chosen[own[0]]].astype(np.float64)
+        for later in own[1:]:
+            through = total[:, None] + ends[place[row[later]:row[later] + k]]
+            came.append(through.argmax(axis=0))
+            total = through.max(axis=0)
+        at = int(total.argmax())
+        for later, via in zip(own[:0:-1], reversed(came)):
+            state[later] = at
+            at = int(via[at])
+            chosen[later] = place[row[later] + at]
+        state[own[0]] = at
+
     path = np.empty(len(words), np.int64)
-    state = best.argmax(axis=1)
-    for t in range(steps - 1, -1, -1):
-        m = active[t]
-        path[starts[:m] + t] = state[:m]
+    order = np.argsort(chosen, kind="stable")  # longest first
+    chosen, state, begin, length = chosen[order], state[order], begin[order], length[order]
+    for t in range(int(length[0]) - 1, -1, -1):
+        m = np.searchsorted(-length, -t, side="left")
+        path[begin[:m] + t] = state[:m]
         if t:
-            state[:m] = back[t][np.arange(m), state[:m]]
+            state[:m] = back[t][chosen[:m], state[:m]]
     return path
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_texts: int = FIT_TEXTS) -> LanguageModel:
-    """Learn from labelled texts, at most about ``fit_texts`` of each language, chosen by their hash.
+    """Learn from labelled texts, at most about ``fit_texts`` of each language, drawn row by row.
 
     Rows with a null text or language are passed over.  Without any labelled text the model knows no
     language and calls every text ``und``.
@@ -168,7 +220,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((len(NAMES), 0)))
     share = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(int(min(1.0, fit_texts / sizes[lang]) * 1e6)))])
-    chosen = rows.where(F.expr("pmod(xxhash64({0}), 1000000)".format(f"`{text_col}`")) < share[F.col(lang_col)])
+    draw = F.pmod(F.xxhash64(text_col, F.monotonically_increasing_id()), F.lit(1_000_000))
+    chosen = rows.where(draw < share[F.col(lang_col)])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

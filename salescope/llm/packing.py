@@ -36,7 +36,7 @@ class WordIds:
 
     def _find(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
-        if stem != word and stem[-1:].isalpha():  # marks after a letter are tokens of their own
+        if stem != word and stem.lower()[-1:].isalpha():  # marks after a letter, in lower case too, are tokens of their own
             return self.known[stem] + self.known[word[len(stem):]]
         plain = word.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", word)))
         if plain.isalpha():  # one run of letters: the merges alone do, without the costly steps before them
@@ -56,8 +56,9 @@ class WordIds:
             self.known = Memory(self._find, CACHED_WORDS)
         self.known.trim()
         ids = self.known.__getitem__
-        # Lower-casing ahead is only safe where no combining marks can follow.
-        return [b"".join(map(ids, (t.lower() if t.isascii() else t).replace("\n", " ").split(" "))) for t in texts]
+        # Lower-casing ahead is only safe where no combining marks can follow and no special token can arise.
+        plain = lambda t: t.lower() if t.isascii() and "<|" not in t else t
+        return [b"".join(map(ids, plain(t).replace("\n", " ").split(" "))) for t in texts]
 
 
 def token_ids(text: Column, tokenizer_json: str) -> Column:
@@ -150,13 +151,13 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
 
     Returns ``id_col``, ``start``, ``length``, ``ids`` (unsigned 32-bit little-endian), ``doc_tokens``,
     ``sequence_id`` and ``offset``.  Documents are dealt at random into groups that are packed on their
-    own, so a group's tokens are all that one task holds.  Null and empty texts have one token, the
+    own, repeated rows too, so a group's tokens are all that one task holds.  Null and empty texts have one token, the
     closing id.  Sequences are full but for at most one small set a group, whose sizes are powers of two.
     """
     groups = max(1, round(docs.count() / GROUP_DOCS))
     kind = id_type(tokenizer_json)
-    rows = docs.select(F.col(id_col).alias("id"), token_ids(F.col(text_col), tokenizer_json).alias("ids"))
-    rows = rows.withColumn("group", F.expr(f"pmod(xxhash64(id, length(ids), crc32(ids)), {groups})"))
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), token_ids(F.col(text_col), tokenizer_json).alias("ids"))
+    rows = rows.withColumn("group", F.expr(f"pmod(xxhash64(id, row), {groups})")).drop("row")
 
     def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id"], kind="stable")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from math import inf
 
 import ahocorasick
@@ -12,13 +13,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.texts import Memory
+from salescope.llm.texts import Memory, blocks
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: An unknown character costs so much more than the worst piece.
 UNKNOWN_COST = 10.0
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
+#: Longer runs without a space are not remembered, and no more text than this is worked on at once.
+LONGEST_CACHED, BLOCK_CHARS = 64, 400_000
 
 
 class PieceModel:
@@ -47,7 +50,7 @@ class PieceModel:
 
     def _prepare(self) -> None:
         self.automaton = ahocorasick.Automaton()
-        self.known = Memory(lambda chunk: array("i", self.best_pieces(chunk)).tobytes(), CACHED_CHUNKS)
+        self.known = Memory(self._packed, CACHED_CHUNKS)
         normal = [i for i, kind in enumerate(self.kinds) if kind == "normal"]
         for i in normal:
             self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i, self.scores[i]))
@@ -61,6 +64,9 @@ class PieceModel:
         self.raw = [b"" if kind in ("control", "unknown") else bytes([int(p[3:5], 16)]) if kind == "byte" else
                     p.replace(SPACE, " ").encode("utf-8", "surrogatepass") for p, kind in zip(self.pieces, self.kinds)]
 
+    def _packed(self, chunk: str) -> bytes:
+        return array("i", self.best_pieces(chunk)).tobytes()
+
     def best_pieces(self, text: str) -> list[int]:
         """Ids of the best split of a normalised text, in one pass over the automaton's matches."""
         if self.automaton is None:
@@ -106,7 +112,8 @@ class PieceModel:
         if not self.by_word:
             return np.array(self.best_pieces(marked), np.int32)
         self.known.trim()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, CHUNK.findall(marked))), np.int32)
+        ids = lambda chunk: self.known[chunk] if len(chunk) <= LONGEST_CACHED else self._packed(chunk)
+        return np.frombuffer(b"".join(map(ids, CHUNK.findall(marked))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding put before it; broken bytes become U+FFFD."""
@@ -124,10 +131,10 @@ def encode(text: Column, model: PieceModel) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("ids array<int>, round_trip boolean")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        whole = texts.fillna("").to_list()
-        ids = [shared.value.encode(t) for t in whole]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": [shared.value.decode(i) == t for i, t in zip(ids, whole)]})
+    def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for block in (block for part in parts for block in blocks(part, BLOCK_CHARS)):
+            ids = [shared.value.encode(t) for t in block]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": [shared.value.decode(i) == t for i, t in zip(ids, block)]})
 
     return of(text)
 

@@ -65,10 +65,11 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
 
     Both tables have ``id`` bigint and ``vector``, an array of whole numbers as doubles; a shorter vector
     counts as padded with zeros.  Ties go to the smaller id.  An id that several rows share counts once, in either
-    table, with the highest product of its vectors.  The result has ``query_id``, ``rank`` from 1,
+    table, with the highest product of its vectors; rows without an id take no part.  The result has ``query_id``, ``rank`` from 1,
     ``id`` and ``score``.  Queries are cut into blocks and rows into tiles; each block meets each tile in
     one task, which keeps ``k`` rows a query, and the short lists merge ``FAN_IN`` at a time.
     """
+    queries, rows = queries.where("id is not null"), rows.where("id is not null")
     tiles = max(1, -(-rows.count() // TILE_ROWS))
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
     deal = lambda df, n, name: df.select("id", "vector", F.expr(f"cast(pmod(xxhash64(id), {n}) as int)").alias(name))
