@@ -285,6 +285,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     count as empty.  Documents with a null id are neither cut nor a reason to cut; those that share an
     id are not cut for each other.  Matches are judged on the input, never across documents.
     """
+    if not GRAM <= width < GRAM + 64:  # a string's runs are marked in 64 bits
+        raise ValueError(f"width must be from {GRAM} to {GRAM + 63}")
     groups = max(1, -(-docs.count() // GROUP_DOCS))
     buckets = max(1, -(-groups // GROUPS_PER_BUCKET))
     names = [f"c{i}" for i in range(len(docs.columns))]  # own names, so that no column can clash

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from salescope.llm import repeats
 
@@ -54,6 +55,17 @@ def test_many_groups_agree_with_one(spark, monkeypatch):
     assert sorted(got, key=str) == expected(rows)
 
 
+def test_smallest_and_largest_width(spark):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for width in (repeats.GRAM, repeats.GRAM + 63):
+        got = [(r.doc_id, bytes(r.text_kept), sum(x["length"] for x in r.text_removed)) for r in repeats.cut_repeats(docs, width=width).collect()]
+        assert sorted(got, key=str) == expected(rows, width)
+    for width in (repeats.GRAM - 1, repeats.GRAM + 64):
+        with pytest.raises(ValueError, match="width"):
+            repeats.cut_repeats(docs, width=width)
+
+
 def test_empty_table(spark):
     assert repeats.cut_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
