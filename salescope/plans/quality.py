@@ -208,9 +208,11 @@ def recompute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines failing identity, date or numeric rules, with reasons, as one table; the others, unchanged, as another."""
-    bad, good = FD.split_quarantine(FD.one_per_line(feed(spark, data_dir)), [(c, r) for _, c, r in rules(spark, data_dir)])
-    return write_tables(spark, "quarantine_feed_rows", {"quarantine": bad, "passed": good})["quarantine"]
+    """Lines failing identity, date or numeric rules, with their reasons; they and all others are stored apart, in one pass."""
+    tagged = FD.tag_quarantine(FD.one_per_line(feed(spark, data_dir)), [(c, r) for _, c, r in rules(spark, data_dir)])
+    path = f"{run_dir(spark, 'quarantine_feed_rows')}/lines"
+    tagged.write.partitionBy("quarantined").parquet(path)
+    return FD.split_tagged(spark.read.schema(tagged.schema).parquet(path))[0]
 
 
 def latest_sale_versions(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
