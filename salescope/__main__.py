@@ -18,7 +18,7 @@ from salescope.plans import cleaning, faults, forecast, quality, regression, rep
 
 MODULES = (reporting, forecast, quality, cleaning, faults, segmentation, regression, streams)
 # Loaders shared by the jobs, not jobs themselves.
-HELPERS = {"feed", "feed_sales", "rules", "messy_ledger"}
+HELPERS = {"feed", "feed_sales", "rules", "messy_ledger", "run_feed_cleaning"}
 
 
 def jobs() -> dict:
@@ -28,8 +28,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in HELPERS:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return found
 
