@@ -1,6 +1,5 @@
 """Plan checks: no row-at-a-time Python, filters and column pruning reach the scan."""
 
-
 import pytest
 
 from salescope.plans import cleaning, forecast, quality, reporting, segmentation
