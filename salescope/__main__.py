@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from salescope.plans import cleaning, faults, forecast, quality, regression, reporting, segmentation, streams
+from salescope.plans import cleaning, faults, forecast, mart, quality, regression, reporting, segmentation, streams
 
-MODULES = (reporting, forecast, quality, cleaning, faults, segmentation, regression, streams)
+MODULES = (reporting, forecast, quality, cleaning, faults, segmentation, regression, streams, mart)
 # Loaders shared by the jobs, not jobs themselves.
 HELPERS = {"feed", "feed_sales", "rules", "messy_ledger", "run_feed_cleaning"}
 

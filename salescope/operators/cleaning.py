@@ -20,13 +20,14 @@ from salescope.functions.columns import qcol
 from salescope.functions.dates import DATE_FORMATS, parse_date
 from salescope.functions.text import strip_space, title_case
 from salescope.operators.formulas import Formula, recalculate
-from salescope.operators.profiling import Roles, detect_roles, nan_to_null, profile
+from salescope.operators.profiling import DATE_HINTS, Roles, detect_roles, nan_to_null, profile
 
 KNOWN_RULES = {
     "positive": lambda c: c > 0,
     "non_negative": lambda c: c >= 0,
 }
 TITLE_CASE_MAX_MEAN_LEN = 25
+ACRONYM_MAX_LEN = 4
 FALLBACK_TEXT = "Unknown"
 
 
@@ -59,8 +60,8 @@ def title_case_columns(df: DataFrame, gates: dict[str, bool]) -> DataFrame:
 MAX_LOOKUP_VALUES = 1_000_000
 
 
-def title_case_lookup(df: DataFrame, trimmed: dict[str, Column],
-                      max_values: int = MAX_LOOKUP_VALUES) -> tuple[DataFrame | None, dict[str, int]]:
+def title_case_lookup(df: DataFrame, trimmed: dict[str, Column], max_values: int = MAX_LOOKUP_VALUES,
+                      acronym_len: int = ACRONYM_MAX_LEN) -> tuple[DataFrame | None, dict[str, int]]:
     """Distinct trimmed values per column with their title-cased form, and per
     column the number of non-null rows whose value title-casing changes.
 
@@ -75,7 +76,7 @@ def title_case_lookup(df: DataFrame, trimmed: dict[str, Column],
     values = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), e.alias("value")) for c, e in trimmed.items()
     ]))).filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    mapping = values.withColumn("cleaned", title_case(F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+    mapping = values.withColumn("cleaned", title_case(F.col("value"), acronym_len)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = mapping.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"),
         F.sum(F.when(F.col("cleaned") != F.col("value"), F.col("n")).otherwise(0)).alias("changed"),
@@ -88,13 +89,14 @@ def title_case_lookup(df: DataFrame, trimmed: dict[str, Column],
     return mapping, changed
 
 
-def apply_title_case(df: DataFrame, cols: Sequence[str], lookup: DataFrame | None) -> DataFrame:
+def apply_title_case(df: DataFrame, cols: Sequence[str], lookup: DataFrame | None,
+                     acronym_len: int = ACRONYM_MAX_LEN) -> DataFrame:
     """Title-case already trimmed ``cols``: by broadcast lookup when a bounded
     table is given, otherwise by the row-level expression."""
     if not cols:
         return df
     if lookup is None:
-        return df.withColumns({c: title_case(qcol(c)) for c in cols})
+        return df.withColumns({c: title_case(qcol(c), acronym_len) for c in cols})
     out = df
     for i, c in enumerate(cols):
         m = lookup.filter(F.col("column_name") == c).select(
@@ -130,7 +132,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) ->
     """Exact median of each column (see :func:`salescope.operators.stats.medians`)."""
     from salescope.operators.stats import medians
 
-    return medians(df, cols, accuracy)
+    return medians(df, cols, accuracy) if cols else {}
 
 
 def modes(df: DataFrame, cols: Sequence[str], fallback: str | None = FALLBACK_TEXT) -> dict[str, str | None]:
@@ -185,6 +187,11 @@ class CleanResult:
     events: list = field(default_factory=list)
 
 
+def measured(snapshot: DataFrame) -> DataFrame:
+    """A one-row snapshot, computed now, so that later uses don't pass over its table again."""
+    return snapshot.sparkSession.createDataFrame(snapshot.collect(), snapshot.schema)
+
+
 AUDIT_SCHEMA = ("seq int, step string, column_name string, affected bigint, "
                 "fill_number double, fill_text string")
 
@@ -192,7 +199,9 @@ AUDIT_SCHEMA = ("seq int, step string, column_name string, affected bigint, "
 def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str, str]] = (),
           formulas: Mapping[str, Formula] | Sequence[tuple[str, Formula]] = (), work_dir: str | None = None,
           date_formats: Sequence[str] = DATE_FORMATS, fallback_text: str = FALLBACK_TEXT,
-          stringify_nulls: bool = False) -> CleanResult:
+          stringify_nulls: bool = False, other_ids: Sequence[str] = (), date_hints: Sequence[str] = DATE_HINTS,
+          roles: Mapping[str, str] | None = None, title_case_max_mean_len: float = TITLE_CASE_MAX_MEAN_LEN,
+          acronym_max_len: int = ACRONYM_MAX_LEN) -> CleanResult:
     """Schema-generic cleaning with an audit trail, in a fixed order.
 
     roles -> profile -> dedup -> trim + title-case -> parse dates -> dedup ->
@@ -205,22 +214,28 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     ``stringify_nulls`` reproduces the older behaviour in which a missing text
     value was turned into the text ``nan`` before standardisation (so it ends
     up as ``Nan`` and is never imputed); by default missing text is imputed.
+
+    ``id_column`` and ``other_ids`` are identifiers: never changed and never filled.  Roles come from names (those
+    with one of ``date_hints`` hold dates) and types, unless ``roles`` gives a column's as ``date``, ``numeric`` or
+    ``text``.  Text columns are title-cased where the mean length is below ``title_case_max_mean_len``; values in
+    capitals of at most ``acronym_max_len`` characters stay.
     """
     spark: SparkSession = df.sparkSession
     df = nan_to_null(df)
-    roles = detect_roles(df.schema, id_column)
-    text_cols = [c for c in roles.text if c != id_column]
+    roles = detect_roles(df.schema, id_column, date_hints, dict(roles or {}))
+    ids = {id_column, *other_ids}
+    text_cols = [c for c in roles.text if c not in ids]
     string_dates = [c for c in roles.date
-                    if isinstance(df.schema[c].dataType, T.StringType)]
-    numeric_fill = [c for c in roles.numeric if c != id_column]
+                    if c not in ids and isinstance(df.schema[c].dataType, T.StringType)]
+    numeric_fill = [c for c in roles.numeric if c not in ids]
     events: list[tuple] = []
 
     def event(step, column=None, affected=0, number=None, text=None, always=False):
         if always or affected:
             events.append((step, column, int(affected), number, text))
 
-    before = profile(df, roles.text)
-    n0 = df.count()
+    before = measured(profile(df, roles.text))
+    n0 = before.first()["row_count"]
     event("load", None, n0, always=True)
 
     # The first deduplication feeds two passes (the stage counts and the
@@ -238,10 +253,10 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         *[F.count_if(qcol(c).isNotNull() & parsed[c].isNull()).alias(f"_d{i}")
           for i, c in enumerate(string_dates)],
     ).first()
-    gates = {c: stage[f"_l{i}"] is not None and stage[f"_l{i}"] < TITLE_CASE_MAX_MEAN_LEN
+    gates = {c: stage[f"_l{i}"] is not None and stage[f"_l{i}"] < title_case_max_mean_len
              for i, c in enumerate(text_cols)}
     gated = [c for c in text_cols if gates[c]]
-    lookup, changed = title_case_lookup(d1, {c: trimmed[c] for c in gated})
+    lookup, changed = title_case_lookup(d1, {c: trimmed[c] for c in gated}, acronym_len=acronym_max_len)
     n1 = stage["_n1"]
     event("dedup", None, n0 - n1)
     for c in text_cols:
@@ -250,7 +265,7 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         i = string_dates.index(c) if c in string_dates else None
         event("dates", c, stage[f"_d{i}"] if i is not None else 0, always=True)
 
-    t = apply_title_case(d1.withColumns({c: trimmed[c] for c in text_cols}), gated, lookup)
+    t = apply_title_case(d1.withColumns({c: trimmed[c] for c in text_cols}), gated, lookup, acronym_max_len)
     t = t.withColumns(parsed)
     d2 = t.dropDuplicates()
     if work_dir:
@@ -261,44 +276,44 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
 
         ensure_checkpoint(spark)
         d2 = d2.checkpoint()
-    n2 = d2.count()
     d1.unpersist()
     if lookup is not None:
         lookup.unpersist()
-    event("dedup", None, n1 - n2)
 
-    rules_ok = applicable_rules(rules, roles.numeric)
-    inv = d2.agg(*[F.count_if(rule_breaks(c, r)).alias(f"_i{j}") for j, (c, r) in enumerate(rules_ok)]).first() \
-        if rules_ok else {}
-    for j, (c, r) in enumerate(rules_ok):
-        event("invalid", c, inv[f"_i{j}"])
+    # One pass counts the rows, the broken rules and the values that will be missing once invalid ones are gone.
+    rules_ok = applicable_rules(rules, numeric_fill)
+    missing = {c: qcol(c).isNull() for c in (*numeric_fill, *text_cols)}
+    for c, rule in rules_ok:
+        missing[c] = missing[c] | rule_breaks(c, rule)
+    counts = d2.agg(F.count(F.lit(1)).alias("rows"),
+                    *[F.count_if(rule_breaks(c, rule)).alias(f"_i{j}") for j, (c, rule) in enumerate(rules_ok)],
+                    *[F.count_if(gone).alias(f"_z{i}") for i, gone in enumerate(missing.values())]).first()
+    event("dedup", None, n1 - counts["rows"])
+    for j, (c, _) in enumerate(rules_ok):
+        event("invalid", c, counts[f"_i{j}"])
+    nulls = {c: counts[f"_z{i}"] for i, c in enumerate(missing)}
     repaired = null_invalid(d2, rules_ok)
 
     medians = exact_medians(repaired, numeric_fill)
     mode_values = modes(repaired, text_cols, fallback_text)
-    nulls = repaired.agg(*[F.count_if(qcol(c).isNull()).alias(f"_z{i}")
-                           for i, c in enumerate([*numeric_fill, *text_cols])]).first() \
-        if (numeric_fill or text_cols) else {}
-    for i, c in enumerate(numeric_fill):
-        k = nulls[f"_z{i}"] if medians[c] is not None else 0
-        event("impute_median", c, k, number=medians[c])
-    for i, c in enumerate(text_cols):
-        event("impute_mode", c, nulls[f"_z{len(numeric_fill) + i}"], text=mode_values[c])
+    for c in numeric_fill:
+        event("impute_median", c, nulls[c] if medians[c] is not None else 0, number=medians[c])
+    for c in text_cols:
+        event("impute_mode", c, nulls[c], text=mode_values[c])
 
     filled = fill(repaired, {c: medians[c] for c in numeric_fill}, as_double=numeric_fill)
     filled = fill(filled, {c: mode_values[c] for c in text_cols})
 
     out, flags = recalculate(filled, dict(formulas))
+    if work_dir:
+        out.write.mode("overwrite").parquet(f"{work_dir}/cleaned")
+        out = spark.read.parquet(f"{work_dir}/cleaned")
     if flags:
         counts = out.agg(*[F.count_if(F.col(flag)).alias(flag) for flag in flags.values()]).first()
         for target, flag in flags.items():
             event("recompute", target, counts[flag])
         out = out.drop(*flags.values())
-
-    if work_dir:
-        out.write.mode("overwrite").parquet(f"{work_dir}/cleaned")
-        out = spark.read.parquet(f"{work_dir}/cleaned")
-    after = profile(out, roles.text)
+    after = measured(profile(out, roles.text))
     audit = spark.createDataFrame(
         [(i + 1, *e) for i, e in enumerate(events)], AUDIT_SCHEMA
     )

@@ -168,13 +168,16 @@ def peak_and_dip(monthly: DataFrame) -> DataFrame:
     ).filter(F.col("peak_month").isNotNull())
 
 
-def summary_breakdowns(df: DataFrame, dims: Sequence[str] = ("brand", "region", "fuel_type")) -> DataFrame:
-    """Month, brand, region and fuel-type breakdowns in long form from one scan."""
+def summary_breakdowns(df: DataFrame, dims: Sequence[str] = ("brand", "region", "fuel_type"), keep_missing: bool = False) -> DataFrame:
+    """Month, brand, region and fuel-type breakdowns in long form from one scan.
+
+    Sales without a value are left out of that breakdown, or form a group of their own with ``keep_missing``.
+    """
     parts = [F.struct(F.lit("month").alias("dimension"),
                       F.date_format(month_start(), "yyyy-MM").alias("value"))]
     parts += [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims]
     stacked = df.select("revenue", "units_sold", F.inline(F.array(*parts)))
-    return stacked.filter(F.col("value").isNotNull()).groupBy("dimension", "value").agg(*_totals())
+    return stacked.filter(F.col("value").isNotNull() | F.lit(keep_missing)).groupBy("dimension", "value").agg(*_totals())
 
 
 def date_range(df: DataFrame, date: str = "sale_date", key: str = "sale_id") -> DataFrame:

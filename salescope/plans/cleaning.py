@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def save_report(spark: SparkSession, result: C.CleanResult, base: str) -> dict[s
     return out
 
 
+def save_csv_report(result: C.CleanResult, base: str) -> None:
+    """Write the cleaned rows and the before / after quality summary as headed CSV, and the audit log as text."""
+    summary = quality_summary(result.before, result.after)
+    CSV.write_csv(result.rows, f"{base}/cleaned_csv")
+    CSV.write_csv(summary.coalesce(1), f"{base}/quality_summary_csv")
+    write_log(audit_log_lines(result.audit, summary), f"{base}/cleaning_audit_log")
+
+
 def clean_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned feed rows (dedup, text, dates, invalid numbers, imputation, revenue)."""
     return run_feed_cleaning(spark, data_dir)["rows"].select(*[
@@ -78,6 +87,26 @@ def clean_events_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_report(spark, result, base)["rows"]
 
 
+#: How the orders are cleaned: keys stay as they are, and only columns of very short codes are title-cased.
+ORDER_SETTINGS = {
+    "id_column": "o_orderkey",
+    "other_ids": ["o_custkey"],
+    "roles": {"o_orderdate": "date", "o_totalprice": "numeric", "o_orderstatus": "text", "o_orderpriority": "text"},
+    "rules": [("o_totalprice", "positive")],
+    "title_case_max_mean_len": 5,
+    "acronym_max_len": 1,
+}
+
+
+def clean_orders_report(spark: SparkSession, data_dir: str, settings: Mapping[str, object] = ORDER_SETTINGS) -> DataFrame:
+    """The cleaner on the orders table under the caller's settings, with its whole report as CSV and text."""
+    base = run_dir(spark, "clean_orders_report")
+    columns = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
+    result = C.clean(load_table(spark, data_dir, "orders").select(*columns), work_dir=f"{base}/work", **settings)
+    save_csv_report(result, base)
+    return result.rows
+
+
 CURATED_TEXT = ("brand", "model", "fuel_type", "region", "dealer")
 CURATED_NUMBERS = ("units_sold", "unit_price", "discount_pct", "revenue")
 
@@ -137,13 +166,17 @@ def audit_log_lines(audit: DataFrame, summary: DataFrame, at: _dt.datetime | Non
     return title.unionByName(body).unionByName(score)
 
 
+def write_log(lines: DataFrame, path: str) -> None:
+    """Write log lines in order as one text file; there is one line per audit event, so a handful."""
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+
+
 def write_audit_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaning audit as a timestamped text log; return its lines."""
     out = run_feed_cleaning(spark, data_dir)
     lines = audit_log_lines(out["audit"], out["quality_summary"])
     path = f"{out['base']}/cleaning_audit_log"
-    # The log holds one line per audit event: a handful of rows, so one file.
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    write_log(lines, path)
     text = spark.read.text(path)
     return text.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import forecast as T
+from salescope.operators import outlook
+from salescope.operators.segmentation import ENTITY_KEYS, FEATURES
 from salescope.plans.common import valid_ledger_sales, write_tables
 
 
@@ -56,3 +58,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         dealers.select(F.lit("dealer").alias("scope"), F.col("dealer").alias("name"), "month", "revenue"))
     last = dealers.agg(F.max("month")).first()[0]
     return T.backtest(series, ["scope", "name"], F.lit(last).cast("date"))
+
+
+def predict_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dealer-region's revenue in the next three months, predicted from its last twelve; writes the training rows."""
+    rows, last = outlook.windows(_valid(spark, data_dir))
+    stored = write_tables(spark, "predict_next_quarter", {"windows": rows})["windows"]
+    training = write_tables(spark, "predict_next_quarter", {"training": stored.where("target is not null")})["training"]
+    current = stored.where(F.col("cutoff") == F.lit(last).cast("date")).select(*ENTITY_KEYS, *FEATURES)
+    return outlook.predict(training, current)

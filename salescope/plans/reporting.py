@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.operators import changes
 from salescope.operators import reporting as R
 from salescope.operators.formulas import recalculate
 from salescope.operators.ordering import number_rows
@@ -163,3 +164,10 @@ def simulate_price_policy(spark: SparkSession, data_dir: str, policy: Mapping[st
         F.count("*").alias("sales"), changed("unit_price").alias("prices_changed"), changed("discount_pct").alias("discounts_changed"),
         changed("revenue").alias("revenues_changed"), F.sum("old_revenue").cast("bigint").alias("old_revenue"),
         F.sum("revenue").cast("bigint").alias("new_revenue"))
+
+
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue rose or fell from month to month, per region: units, mix of models, prices or discounts."""
+    sales = ledger_sales(spark, data_dir, "sale_date", "region", *changes.PRODUCT, "units_sold", "unit_price", "revenue")
+    products = write_tables(spark, "explain_revenue_change", {"products": changes.product_months(sales)})["products"]
+    return changes.revenue_effects(products)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salescope.operators import changes
 from salescope.operators import segmentation as S
 from salescope.operators.ordering import number_rows
 from salescope.operators.joins import join_measured
@@ -210,8 +211,10 @@ def tag_sales_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _crosstab(e: Entities) -> DataFrame:
-    tagged = _tagged(e)
-    fuels = [r[0] for r in e.sales.select("fuel_type").distinct().orderBy("fuel_type").collect()
+    # Sales are summed per entity and fuel type before they meet their segment.
+    cells = e._write("fuel_revenue", e.sales.groupBy(*KEYS, "fuel_type").agg(F.sum("revenue").alias("revenue")))
+    tagged = join_measured(cells, e.tertiles().select(*KEYS, "segment_label"), KEYS, "inner", e.entity_count)
+    fuels = [r[0] for r in cells.select("fuel_type").distinct().orderBy("fuel_type").collect()
              if r[0] is not None]
     labels = [r[0] for r in e.tertiles().select("segment_label").distinct().collect()]
     wide = tagged.groupBy("segment_label").pivot("fuel_type", fuels).agg(F.sum("revenue"))
@@ -247,3 +250,20 @@ def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     e = Entities(spark, data_dir, "segment_monthly_revenue")
     return _tagged(e).groupBy("segment_label", F.trunc("sale_date", "month").alias("month")).agg(
         F.sum("revenue").cast("bigint").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dealer-regions move between revenue tertiles from one year to the next."""
+    yearly = ledger_sales(spark, data_dir, "sale_date", *KEYS, "revenue").groupBy(*KEYS, F.year("sale_date").alias("year")).agg(
+        F.sum("revenue").alias("revenue"))
+    ranked = number_rows(yearly, [F.col("year"), *S.rank_order("revenue", KEYS)], f"{run_dir(spark, 'segment_migration')}/ranked")
+    return changes.segment_moves(ranked, KEYS)
+
+
+def discount_effect_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted slope of revenue on average discount within each revenue tertile."""
+    x, y = F.col("avg_discount"), F.col("total_revenue").cast("double")
+    varied = lambda c: F.min(c) != F.max(c)
+    return discount_vs_revenue(spark, data_dir).groupBy("segment_label").agg(
+        F.count(F.lit(1)).alias("entities"), F.when(varied(x), F.regr_slope(y, x)).alias("slope"),
+        F.when(varied(x), F.regr_intercept(y, x)).alias("intercept"), F.when(varied(x) & varied(y), F.regr_r2(y, x)).alias("r2"))

@@ -34,13 +34,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
-             null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+             null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder; missing tokens become null, then types apply.
 
     With ``schema`` the columns are cast to it; without, each column becomes
     long, double or string by one aggregate that checks which casts succeed.
+    Where no value holds a line break, ``multi_line=False`` lets Spark split large files among tasks.
     """
-    raw = spark.read.options(**_OPTIONS, multiLine="true").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_OPTIONS, multiLine=str(multi_line).lower()).option("inferSchema", "false").csv(path)
     tokens = F.array(*[F.lit(t) for t in null_tokens])
     cleaned = raw.select(*[
         F.when((qcol(c) == "") | F.array_contains(tokens, qcol(c)), F.lit(None).cast("string"))

@@ -8,6 +8,8 @@ from salescope.operators import cleaning as C
 from salescope.operators import profiling as P
 from salescope.operators.formulas import recalculate
 from salescope.operators import stats
+from salescope.plans.cleaning import save_csv_report
+from salescope.sources.csv import read_csv
 
 SCHEMA = ("sale_id string, sale_date string, brand string, fuel_type string, units_sold bigint, "
           "unit_price double, discount_pct double, revenue bigint")
@@ -130,3 +132,19 @@ def test_audit_log_lines_are_ordered_and_formatted(spark):
     assert lines[1] == "[09:05:07] Loaded 10 rows"
     assert lines[2] == "[09:05:07] Filled 2 nulls in 'region' with mode 'North'"
     assert lines[-1] == "Quality score: 80.0 -> 99.5"
+
+
+def test_callers_settings_decide_roles_keys_and_casing(spark, tmp_path):
+    rows = [(7, None, "ab", "01/31/2024", 1.0), (8, "KEY", "cd ", "02/01/2024", None), (9, "key", "EF", "bad", 3.0)]  # made up
+    df = spark.createDataFrame(rows, "id long, code string, tag string, seen string, amount double")
+    res = C.clean(df, "id", other_ids=["code"], date_hints=["seen"], title_case_max_mean_len=3, acronym_max_len=1)
+    found = {r.id: (r.code, r.tag, str(r.seen), r.amount) for r in res.rows.collect()}
+    assert found == {7: (None, "Ab", "2024-01-31", 1.0), 8: ("KEY", "Cd", "2024-02-01", 2.0), 9: ("key", "Ef", "None", 3.0)}
+    kept = C.clean(df, "id", other_ids=["code"], roles={"amount": "text"}, title_case_max_mean_len=1).rows
+    assert {r.tag for r in kept.collect()} == {"ab", "cd", "EF"}
+
+    save_csv_report(res, str(tmp_path))
+    back = read_csv(spark, f"{tmp_path}/cleaned_csv", "id long, code string, tag string, seen date, amount double", multi_line=False)
+    assert sorted(back.collect()) == sorted(res.rows.collect())
+    assert read_csv(spark, f"{tmp_path}/quality_summary_csv").columns == ["metric", "before", "after"]
+    assert spark.read.text(f"{tmp_path}/cleaning_audit_log").first()[0] == "DATA CLEANING AUDIT LOG"

@@ -9,7 +9,7 @@ import pytest
 from salescope.plans.common import SQL_DIR, reference_sql
 from tests.helpers import assert_frames_match, duck
 
-MODULES = ["reporting", "forecast", "quality", "cleaning", "faults", "segmentation", "regression", "streams"]
+MODULES = ["reporting", "forecast", "quality", "cleaning", "faults", "segmentation", "regression", "streams", "mart"]
 
 
 def _jobs():
