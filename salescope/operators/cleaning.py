@@ -177,6 +177,35 @@ REVENUE_TEXT = "units_sold * unit_price * (100D - discount_pct) / 100D"
 
 # --------------------------------------------------------------------------- cleaner
 
+@dataclass(frozen=True)
+class Recipe:
+    """What a run of the cleaner learned from its table; it cleans single rows exactly as that run did."""
+
+    text: Mapping[str, bool]  # text columns, and whether they are title-cased
+    dates: Sequence[str]
+    rules: Sequence[tuple[str, str]]
+    medians: Mapping[str, float | None]
+    modes: Mapping[str, str | None]
+    formulas: Mapping[str, Formula]
+    date_formats: Sequence[str] = DATE_FORMATS
+    acronym_max_len: int = ACRONYM_MAX_LEN
+    stringify_nulls: bool = False
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Clean each row of ``df`` by itself; no row is dropped and other columns stay."""
+        out = nan_to_null(df).withColumns({c: trimmed_text(c, self.stringify_nulls) for c in self.text})
+        out = apply_title_case(out, [c for c, cased in self.text.items() if cased], None, self.acronym_max_len)
+        out = null_invalid(out.withColumns({c: parse_date(qcol(c), self.date_formats) for c in self.dates}), self.rules)
+        out = fill(fill(out, dict(self.medians), as_double=list(self.medians)), dict(self.modes))
+        out, flags = recalculate(out, self.formulas)
+        return out.drop(*flags.values())
+
+
+def trimmed_text(column: str, stringify_nulls: bool) -> Column:
+    """A text column without outer white space; missing values become ``nan`` where the caller wants them as text."""
+    return F.coalesce(strip_space(qcol(column)), F.lit("nan")) if stringify_nulls else strip_space(qcol(column))
+
+
 @dataclass
 class CleanResult:
     rows: DataFrame
@@ -184,6 +213,7 @@ class CleanResult:
     before: DataFrame
     after: DataFrame
     roles: Roles
+    recipe: Recipe
     events: list = field(default_factory=list)
 
 
@@ -241,10 +271,7 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     # The first deduplication feeds two passes (the stage counts and the
     # second deduplication), so it is kept instead of being shuffled twice.
     d1 = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
-    if stringify_nulls:
-        trimmed = {c: F.coalesce(strip_space(qcol(c)), F.lit("nan")) for c in text_cols}
-    else:
-        trimmed = {c: strip_space(qcol(c)) for c in text_cols}
+    trimmed = {c: trimmed_text(c, stringify_nulls) for c in text_cols}
     parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
     # One pass gives the title-case gates and the dates that fail to parse.
     stage = d1.agg(
@@ -317,4 +344,40 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     audit = spark.createDataFrame(
         [(i + 1, *e) for i, e in enumerate(events)], AUDIT_SCHEMA
     )
-    return CleanResult(out, audit, before, after, roles, events)
+    recipe = Recipe(gates, string_dates, rules_ok, medians, mode_values, dict(formulas), date_formats, acronym_max_len, stringify_nulls)
+    return CleanResult(out, audit, before, after, roles, recipe, events)
+
+
+# --------------------------------------------------------------------------- single changes
+
+def cell_changes(lines: DataFrame, recipe: Recipe, keys: Sequence[str]) -> DataFrame:
+    """Every value that ``recipe`` changes in ``lines``: one row per line and changed column.
+
+    Besides ``keys``, a row holds ``column_name``, the ``reason`` (date, recomputed, filled, invalid or text) and the
+    value before and after: ``old_text`` and ``new_text``, or ``old_number`` and ``new_number``.  Dates count as text.
+    Lines are cleaned where they are, so nothing is joined or shuffled.  NaN counts as missing.
+    """
+    columns = [*recipe.dates, *recipe.text, *recipe.medians]
+    before = nan_to_null(lines)
+    before = before.select(*map(qcol, keys), *map(qcol, columns), F.struct(*[qcol(c).alias(f"v{i}") for i, c in enumerate(columns)]).alias("_old"))
+    broken: dict[str, Column] = {}
+    for column, rule in recipe.rules:
+        value = F.col(f"_old.v{columns.index(column)}")
+        broken[column] = broken.get(column, F.lit(False)) | ~KNOWN_RULES[rule](value)
+
+    def change(i: int, column: str) -> Column:
+        old, new = F.col(f"_old.v{i}"), qcol(column)
+        if column in recipe.dates:
+            reason = F.lit("date")
+        elif column in recipe.formulas:
+            reason = F.lit("recomputed")
+        else:
+            reason = F.when(old.isNull(), "filled").when(broken.get(column, F.lit(False)), "invalid").otherwise("text")
+        number, none = column in recipe.medians, F.lit(None)
+        return F.struct(F.lit(column).alias("column_name"), reason.alias("reason"),
+                        (none if number else old).cast("string").alias("old_text"), (none if number else new).cast("string").alias("new_text"),
+                        (old if number else none).cast("double").alias("old_number"), (new if number else none).cast("double").alias("new_number"))
+
+    changes = F.filter(F.array(*[change(i, c) for i, c in enumerate(columns)]), lambda x: ~(
+        x["old_text"].eqNullSafe(x["new_text"]) & x["old_number"].eqNullSafe(x["new_number"])))
+    return recipe.apply(before).select(*map(qcol, keys), F.inline(changes))

@@ -33,14 +33,18 @@ def run_feed_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the written tables, read back: ``rows``, ``audit``, ``summary``.
     """
     base = run_dir(spark, "clean_sale_feed", out_dir)
-    result = C.clean(
+    return save_report(spark, clean_feed(spark, data_dir, base), base)
+
+
+def clean_feed(spark: SparkSession, data_dir: str, base: str) -> C.CleanResult:
+    """Run the cleaner over the feed's sale columns, with its stored rows below ``base``."""
+    return C.clean(
         feed_sales(spark, data_dir),
         id_column="sale_id",
         rules=[(c, r) for _, c, r in rules(spark, data_dir)],
         formulas={"revenue": C.REVENUE_TEXT},
         work_dir=f"{base}/work",
     )
-    return save_report(spark, result, base)
 
 
 def save_report(spark: SparkSession, result: C.CleanResult, base: str) -> dict[str, DataFrame]:
@@ -80,6 +84,14 @@ def quality_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed_cleaning(spark, data_dir)["quality_summary"]
 
 
+def cleaning_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the cleaner changes in a delivered line, before and after and why, so that it can be undone."""
+    recipe = clean_feed(spark, data_dir, run_dir(spark, "cleaning_cell_changes")).recipe
+    keys = ["batch_file", "line_no"]
+    lines = load_table(spark, data_dir, "sale_feed").select(*keys, *FEED_SALE_COLUMNS).dropDuplicates(keys)
+    return write_tables(spark, "cleaning_cell_changes", {"changes": C.cell_changes(lines, recipe, keys)})["changes"]
+
+
 def clean_events_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same cleaner on the events table, roles from names and types."""
     base = run_dir(spark, "clean_events_generic")

@@ -148,3 +148,25 @@ def test_callers_settings_decide_roles_keys_and_casing(spark, tmp_path):
     assert sorted(back.collect()) == sorted(res.rows.collect())
     assert read_csv(spark, f"{tmp_path}/quality_summary_csv").columns == ["metric", "before", "after"]
     assert spark.read.text(f"{tmp_path}/cleaning_audit_log").first()[0] == "DATA CLEANING AUDIT LOG"
+
+
+def test_cell_changes_lead_from_each_line_to_its_clean_row_and_back(spark):
+    # made-up lines: padding, a missing and an invalid price, a day typed in another order, an unreadable day
+    lines = spark.createDataFrame([
+        (1, "S1", "2025-01-02", " north", 2, 10.0, 20.0), (2, "S2", "13/02/2025", "North", 1, None, 30.0),
+        (3, "S3", "soon", None, 1, -5.0, 10.0), (4, "S4", None, "North", 1, float("nan"), None), (5, "S5", "2025-01-03", "North", 1, 10.0, 10.0)],
+        "line long, sale_id string, sale_date string, region string, units long, price double, revenue double")
+    result = C.clean(lines.drop("line"), id_column="sale_id", rules=[("price", "positive")], formulas={"revenue": "units * price"})
+    changes = C.cell_changes(lines, result.recipe, ["line"]).collect()
+    assert {(c.line, c.column_name, c.reason) for c in changes} == {
+        (1, "region", "text"), (2, "sale_date", "date"), (2, "price", "filled"), (2, "revenue", "recomputed"), (3, "sale_date", "date"),
+        (3, "region", "filled"), (3, "price", "invalid"), (4, "price", "filled"), (4, "revenue", "recomputed")}
+    rows = {r.line: r.asDict() for r in lines.collect()}
+    for c in changes:
+        old = c.old_text if c.old_number is None and c.new_number is None else c.old_number
+        delivered = rows[c.line][c.column_name]
+        assert old == delivered or (old is None and delivered != delivered)
+        rows[c.line][c.column_name] = c.new_text if c.new_number is None else c.new_number
+    clean = {r.sale_id: r.asDict() | {"sale_date": r.sale_date and str(r.sale_date)} for r in result.rows.collect()}
+    assert {r.pop("sale_id"): {k: v for k, v in r.items() if k != "line"} for r in rows.values()} == {
+        k: {c: v for c, v in r.items() if c != "sale_id"} for k, r in clean.items()}
