@@ -134,21 +134,28 @@ def label_order(label: Column) -> Column:
 
 def silhouette_scores(points: DataFrame, anchors: DataFrame, zcols: Sequence[str], label_col: str,
                       keys: Sequence[str] = ENTITY_KEYS, block_rows: int = 2000) -> DataFrame:
-    """Silhouette score of each anchor against all points (plain Euclidean).
+    """Silhouette score ``s`` of each anchor against all points, for one grouping (see :func:`silhouettes`)."""
+    scores = silhouettes(points, anchors, zcols, [label_col], keys, block_rows)
+    return scores.select(*keys, F.col("label").alias(label_col), "s")
+
+
+def silhouettes(points: DataFrame, anchors: DataFrame, zcols: Sequence[str], label_cols: Sequence[str],
+                keys: Sequence[str] = ENTITY_KEYS, block_rows: int = 2000) -> DataFrame:
+    """Silhouette score ``s`` of each anchor under each ``grouping``, one of the ``label_cols`` (plain Euclidean).
 
     a = mean distance to the other members of the anchor's label, b = the
     smallest mean distance to another label's members, s = (b - a) / max(a, b),
     and s = 0 for a label with one member or max(a, b) = 0.
 
     Anchors and points are dealt into blocks of about ``block_rows`` rows.  Each
-    pair of blocks meets in one task, which emits one partial sum per anchor
-    and label, never one row per pair.
+    pair of blocks meets in one task, which computes every distance once for all
+    groupings and emits one partial sum per anchor and label, never one row per pair.
     """
     keys, zcols = list(keys), list(zcols)
     a_blocks, p_blocks = (max(1, -(-df.count() // block_rows)) for df in (anchors, points))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        rows = df.select(*keys, *zcols, F.col(label_col).cast("string").alias("_own"),
+        rows = df.select(*keys, *zcols, *[F.col(c).cast("string").alias(f"_own{i}") for i, c in enumerate(label_cols)],
                          F.expr(f"cast(pmod(xxhash64({', '.join(f'`{k}`' for k in keys)}), {n}) as int)").alias(own))
         # Fresh column identities: the anchors may be derived from the points.
         return rows.toDF(*rows.columns).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
@@ -157,25 +164,33 @@ def silhouette_scores(points: DataFrame, anchors: DataFrame, zcols: Sequence[str
     right = dealt(points, "_p", p_blocks, "_a", a_blocks).groupBy("_a", "_p")
     key_types = ", ".join(f"`{k}` {anchors.schema[k].dataType.simpleString()}" for k in keys)
     sums = left.cogroup(right).applyInPandas(
-        lambda a, p: _partial_distances(a, p, keys, zcols), f"{key_types}, _own string, label string, dist double, cnt bigint")
-    return _score(sums.groupBy(*keys, "_own", "label").agg(F.sum("dist").alias("dist"), F.sum("cnt").alias("cnt")), keys, label_col)
+        lambda a, p: _partial_distances(a, p, keys, zcols, list(label_cols)),
+        f"{key_types}, grouping string, _own string, label string, dist double, cnt bigint")
+    per = sums.groupBy(*keys, "grouping", "_own", "label").agg(F.sum("dist").alias("dist"), F.sum("cnt").alias("cnt"))
+    return _score(per, [*keys, "grouping"])
 
 
-def _partial_distances(anchors: pd.DataFrame, points: pd.DataFrame, keys: list[str], zcols: list[str]) -> pd.DataFrame:
-    """For each anchor and label, the summed distance to the points of that label and their number.
+def _partial_distances(anchors: pd.DataFrame, points: pd.DataFrame, keys: list[str], zcols: list[str], groupings: list[str]) -> pd.DataFrame:
+    """For each anchor, grouping and label, the summed distance to the points of that label and their number.
 
     Distances are taken directly (no expanded squares), 128 points at a time to bound memory."""
-    own, parts = anchors[zcols].to_numpy(dtype=float), [anchors[[*keys, "_own"]].head(0).assign(label="", dist=0.0, cnt=0)]
-    for label, members in points.groupby("_own"):
-        at, dist = members[zcols].to_numpy(dtype=float), np.zeros(len(own))
-        for low in range(0, len(at), 128):
-            apart = own[:, None, :] - at[None, low:low + 128, :]
-            dist += np.sqrt((apart * apart).sum(2)).sum(1)
-        parts.append(anchors[[*keys, "_own"]].assign(label=label, dist=dist, cnt=len(at)))
+    own, at = anchors[zcols].to_numpy(dtype=float), points[zcols].to_numpy(dtype=float)
+    member = [pd.get_dummies(points[f"_own{i}"], dtype=float) for i in range(len(groupings))]
+    members = np.concatenate([m.to_numpy() for m in member], axis=1)
+    dist = np.zeros((len(own), members.shape[1]))
+    for low in range(0, len(at), 128):
+        apart = own[:, None, :] - at[None, low:low + 128, :]
+        dist += np.sqrt((apart * apart).sum(2)) @ members[low:low + 128]
+    parts, number = [anchors[keys].head(0).assign(grouping="", _own="", label="", dist=0.0, cnt=0)], 0
+    for i, grouping in enumerate(groupings):
+        for label in member[i].columns:
+            parts.append(anchors[keys].assign(grouping=grouping, _own=anchors[f"_own{i}"], label=label, dist=dist[:, number],
+                                              cnt=int(members[:, number].sum())))
+            number += 1
     return pd.concat(parts, ignore_index=True)
 
 
-def _score(sums: DataFrame, keys: Sequence[str], label_col: str) -> DataFrame:
+def _score(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     per = sums.groupBy(*keys, "_own").agg(
         F.max(F.when(F.col("label") == F.col("_own"), F.col("cnt"))).alias("own_n"),
         F.max(F.when(F.col("label") == F.col("_own"), F.col("dist"))).alias("own_d"),
@@ -185,7 +200,7 @@ def _score(sums: DataFrame, keys: Sequence[str], label_col: str) -> DataFrame:
     s = F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
         F.when(F.greatest(a, F.col("b")) == 0, F.lit(0.0)).otherwise((F.col("b") - a) / F.greatest(a, F.col("b")))
     )
-    return per.select(*keys, F.col("_own").alias(label_col), s.alias("s"))
+    return per.select(*keys, F.col("_own").alias("label"), s.alias("s"))
 
 
 def sample_anchors(entities: DataFrame, n: int = 2000, seed: int = 42,
@@ -206,13 +221,14 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
 def kmeans_best(points: DataFrame, zcols: Sequence[str], k: int = 3, n_init: int = 10, seed: int = 42,
                 max_iter: int = 300):
     """Fit k-means ``n_init`` times with seeds seed..seed+n_init-1; keep the
-    start with the lowest inertia.  Returns (model, training cost)."""
+    start with the lowest inertia.  Returns (model, training cost); without points the model is None."""
     from pyspark.ml.clustering import KMeans
 
     from concurrent.futures import ThreadPoolExecutor
 
     data = assemble(points, zcols).select("features").cache()
-    data.count()
+    if not data.count():
+        return None, 0.0
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||",
@@ -227,21 +243,29 @@ def kmeans_best(points: DataFrame, zcols: Sequence[str], k: int = 3, n_init: int
     return model, cost
 
 
-def assign_clusters(points: DataFrame, zcols: Sequence[str], model) -> DataFrame:
+def assign_clusters(points: DataFrame, zcols: Sequence[str], model, cluster: str = "cluster") -> DataFrame:
     """Nearest-centre cluster of every point, computed as a column expression
     from the k centres (no vector UDF)."""
+    if model is None:
+        return points.withColumn(cluster, F.lit(None).cast("int"))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     dists = [sum((F.col(z) - F.lit(c[j])) ** 2 for j, z in enumerate(zcols)) for c in centers]
     best = F.array(*[F.struct(d.alias("d"), F.lit(i).alias("c")) for i, d in enumerate(dists)])
-    return points.withColumn("cluster", F.array_min(best)["c"].cast("int"))
+    return points.withColumn(cluster, F.array_min(best)["c"].cast("int"))
 
 
 def inertia(assigned: DataFrame, zcols: Sequence[str], cluster: str = "cluster") -> float:
     """Sum of squared distances to each cluster's mean (exact, from the labels)."""
-    per = assigned.groupBy(cluster).agg(
+    return inertias(assigned, zcols, [cluster]).get(cluster, 0.0)
+
+
+def inertias(assigned: DataFrame, zcols: Sequence[str], clusters: Sequence[str]) -> dict[str, float]:
+    """The inertia of each column of cluster labels, all from one pass over the points."""
+    labelled = assigned.select(*zcols, F.inline(F.array(*[F.struct(F.lit(c).alias("_by"), F.col(c).alias("_in")) for c in clusters])))
+    per = labelled.groupBy("_by", "_in").agg(
         F.count(F.lit(1)).alias("n"), *[F.var_pop(z).alias(f"_v{i}") for i, z in enumerate(zcols)])
-    row = per.agg(F.sum(sum((F.col("n") * F.col(f"_v{i}") for i in range(len(zcols))), F.lit(0.0))).alias("w")).first()
-    return float(row["w"] or 0.0)
+    total = F.sum(sum((F.col("n") * F.col(f"_v{i}") for i in range(len(zcols))), F.lit(0.0)))
+    return {by: float(w or 0.0) for by, w in per.groupBy("_by").agg(total).collect()}
 
 
 def name_clusters(assigned: DataFrame, value: str = "total_revenue", names: Sequence[str] = LABELS,
@@ -260,9 +284,12 @@ def name_clusters(assigned: DataFrame, value: str = "total_revenue", names: Sequ
 def pca_components(points: DataFrame, zcols: Sequence[str], k: int = 2):
     """Top-k unit eigenvectors of the covariance (largest |loading| made
     positive) and the share of total variance of each.  MLlib computes the
-    covariance distributedly; only the 7 x 7 decomposition is local."""
+    covariance distributedly; only the 7 x 7 decomposition is local.
+    Without points all loadings are 0 and there are no shares."""
     from pyspark.ml.feature import PCA
 
+    if points.isEmpty():
+        return [[0.0] * len(zcols)] * k, []
     data = assemble(points, zcols).select("features")
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(data)
     pc = model.pc.toArray()

@@ -90,19 +90,19 @@ def kmeans_entity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sweep(e: Entities, ks=range(2, 8)) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
-    e.z  # write the z-scores once before the concurrent fits read them
-
-    def one(k: int):
-        assigned, _ = e.clusters(k)
-        w = S.inertia(assigned, Z)
-        scores = S.silhouette_scores(assigned, assigned, Z, "cluster", KEYS)
-        return k, w, scores.agg(F.avg("s")).first()[0]
-
+    points = e.z  # written once, before the concurrent fits read it
     # Each k is an independent set of small Spark jobs; submitting them from
     # several threads lets the scheduler run them side by side.
     with ThreadPoolExecutor(max_workers=len(ks)) as pool:
-        rows = list(pool.map(one, ks))
-    return e.spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+        models = list(pool.map(lambda k: S.kmeans_best(e.z, Z, k, N_INIT, SEED)[0], ks))
+    names = {f"k{k}": k for k in ks}
+    for name, model in zip(names, models):
+        points = S.assign_clusters(points, Z, model, name)
+    assigned = e._write("clusters", points)
+    # One pass over the pairs of entities serves every k.
+    scores = S.silhouettes(assigned, assigned, Z, list(names), KEYS).groupBy("grouping").agg(F.avg("s")).collect()
+    inertias = S.inertias(assigned, Z, list(names))
+    return e.spark.createDataFrame([(names[name], inertias[name], s) for name, s in scores], "k int, inertia double, silhouette double")
 
 
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

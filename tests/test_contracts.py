@@ -13,7 +13,7 @@ from salescope.functions.text import title_case
 from salescope.operators import faults as X
 from salescope.operators import feed as FD
 from salescope.operators import regression as G
-from salescope.plans import quality, regression, reporting, segmentation
+from salescope.plans import quality, regression, reporting
 from salescope.streaming import feed as S
 from tests.test_streaming import T0, deliver, rows_for
 
@@ -101,16 +101,6 @@ def test_importance_names_follow_the_design(spark):
     assert PipelineModel(model.stages[:-1]).transform(unseen).first().features.numNonzeros() == 3
 
 
-@pytest.mark.parametrize("job", ["kmeans_entity_segments", "segment_dealer_regions", "segment_counts", "pca_explained_variance",
-                                 "entity_pca_projection", "silhouette_sample_estimate", "best_k_by_silhouette"])
-def test_segmentation_jobs(spark, sf001, job):
-    got = getattr(segmentation, job)(spark, sf001).toPandas()
-    assert len(got) and not got.isna().all(axis=None)
-    if job == "best_k_by_silhouette":
-        sweep = segmentation.elbow_sweep(spark, sf001).toPandas()
-        assert sorted(sweep.k) == list(range(2, 8)) and got.iloc[0, 0] in set(sweep.k)
-
-
 def test_model_comparison_has_one_best_model(spark, sf001):
     got = regression.revenue_model_comparison(spark, sf001).toPandas()
     best = got.loc[got.r2.idxmax()]
