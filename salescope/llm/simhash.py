@@ -26,6 +26,9 @@ BUCKET_ROWS = 4096
 #: Creating and moving one more bucket row costs as much as comparing so many pairs.
 ROW_COST = 100
 PARTNERS = 32
+#: A fingerprint held by more than one in FREQUENT documents is spread over SPREAD tasks; there are fewer than FREQUENT of them.
+FREQUENT = 100
+SPREAD = 32
 
 
 def fingerprint_of(text: str | None, words: int) -> int:
@@ -218,8 +221,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marked, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), words, distance)
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return (marked.join(groups.join(least, "component").select("fp", "component_id"), "fp")
-            .select(F.col("id").alias(id_col), "fp", "component_id"))
+    limit = marked.count() / FREQUENT
+    frequent = F.col("fp").isin([r.fp for r in marked.groupBy("fp").count().where(F.col("count") > limit).collect()])
+    dealt = marked.withColumn("part", F.when(frequent, F.expr(f"pmod(monotonically_increasing_id(), {SPREAD})")).otherwise(0))
+    named = groups.join(least, "component").select("fp", "component_id", F.explode(
+        F.when(frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))).cast("bigint").alias("part"))
+    return dealt.join(named, ["fp", "part"]).select(F.col("id").alias(id_col), "fp", "component_id")
 
 
 def _grouped(docs: DataFrame, words: int, distance: int) -> tuple[DataFrame, DataFrame]:

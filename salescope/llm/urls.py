@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 #: Blocks of 512 bits; the filter takes 64 MB at most, however long the list is.
 MAX_BLOCKS = 1 << 20
 LANES = 8
+#: Pages that share a rule, or have none, are dealt to so many tasks.
+SPREAD = 32
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -68,8 +70,11 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
                                             F.expr("transform(keys, k -> xxhash64(xxhash64(k.host, k.path)))")))
     urls = urls.select("row", "id", "host", "path", F.explode_outer("hits").alias("hit"), "keys")
     urls = urls.select("row", "id", "host", "path", F.get("keys", "hit").alias("key"))
-    exact = listed.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
-    found = urls.join(exact, (F.col("key.host") == F.col("rule_host")) & (F.col("key.path") == F.col("rule_path")), "left")
+    urls = urls.withColumn("part", F.expr(f"pmod(xxhash64(row), {SPREAD})"))
+    exact = listed.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict",
+                          F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("bigint").alias("rule_part"))
+    found = urls.join(exact, (F.col("key.host") == F.col("rule_host")) & (F.col("key.path") == F.col("rule_path"))
+                      & (F.col("part") == F.col("rule_part")), "left")
     rule = F.when(F.col("verdict").isNotNull(), F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("size"), F.length("rule_host").alias("host_size"),
         F.concat("rule_host", "rule_path").alias("rule"), "verdict"))

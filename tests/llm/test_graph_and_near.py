@@ -58,6 +58,13 @@ def test_near_documents_match_all_pairs(spark, monkeypatch):
         assert got == {d: (prints[i], root[i]) for i, (d, _) in enumerate(rows)}
 
 
+def test_documents_that_share_a_fingerprint_stay_whole(spark):
+    # made-up texts: half of them empty, the others all different
+    table = spark.createDataFrame([(i, "" if i % 2 else " ".join(f"w{i}x{j}" for j in range(40))) for i in range(600)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in simhash.near_duplicates(table, distance=0).collect()}
+    assert got == {i: 1 if i % 2 else i for i in range(600)}
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])
 def test_fingerprint_links_at_any_distance(spark, distance):
     rng = random.Random(distance)

@@ -26,6 +26,21 @@ def test_urls_match_trying_every_rule(spark):
     assert {r.verdict for r in urls.judge(table, none, default="block").collect()} == {"block"}
 
 
+def test_pages_that_share_a_rule_or_have_none(spark):
+    # made-up pages: a third under one rule, a third under none, a third without a URL
+    kinds = [("http://shop.a.org/x/1", "block"), ("http://b.net/", "allow"), (None, "allow")]
+    table = spark.createDataFrame([(i, kinds[i % 3][0]) for i in range(3000)], "page_id bigint, url string")
+    rules = spark.createDataFrame([("a.org", "/x", "block"), ("c.org", "/", "block")], "host string, path string, verdict string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = urls.judge(table, rules).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert {r.page_id: r.verdict for r in got} == {i: kinds[i % 3][1] for i in range(3000)} and len(got) == 3000
+
+
 def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns: the same talk logged after each turn, branches, repeats and odd rows.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye <|end|>")]
