@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent = F.col("fp").isin([r.fp for r in marked.groupBy("fp").count().where(F.col("count") > limit).collect()])
     dealt = marked.withColumn("part", F.when(frequent, F.expr(f"pmod(monotonically_increasing_id(), {SPREAD})")).otherwise(0))
     named = groups.join(least, "component").select("fp", "component_id", F.explode(
-        F.when(frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))).cast("bigint").alias("part"))
+        F.when(frequent, F.expr(f"sequence(0L, {SPREAD - 1}L)")).otherwise(F.expr("array(0L)"))).alias("part"))
     return dealt.join(named, ["fp", "part"]).select(F.col("id").alias(id_col), "fp", "component_id")
 
 

@@ -72,7 +72,7 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
     urls = urls.select("row", "id", "host", "path", F.get("keys", "hit").alias("key"))
     urls = urls.withColumn("part", F.expr(f"pmod(xxhash64(row), {SPREAD})"))
     exact = listed.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict",
-                          F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("bigint").alias("rule_part"))
+                          F.explode(F.expr(f"sequence(0L, {SPREAD - 1}L)")).alias("rule_part"))
     found = urls.join(exact, (F.col("key.host") == F.col("rule_host")) & (F.col("key.path") == F.col("rule_path"))
                       & (F.col("part") == F.col("rule_part")), "left")
     rule = F.when(F.col("verdict").isNotNull(), F.struct(
