@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.graph import components, forest
 from salescope.llm.search import usable
+from salescope.llm.simhash import FREQUENT, SPREAD
 from salescope.session import ensure_checkpoint
 
 CELL_ROWS = 2048
@@ -102,7 +103,8 @@ def near_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     ensure_checkpoint(spark)
     vector = F.col(vector_col).cast("array<double>")
     rows = table.select(F.col(id_col).alias("id"), vector.alias("vector"))
-    good = rows.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
+    links_at_all = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
+    good = rows.where(links_at_all)
     keyed = good.withColumns({"k1": F.xxhash64("vector"), "k2": F.xxhash64(F.lit(1), "vector")})
     kinds = (keyed.groupBy("k1", "k2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
              .checkpoint())
@@ -151,7 +153,12 @@ def near_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str =
              .join(groups, F.col("id") == F.col("node"), "left")
              .select("k1", "k2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    ids = rows.select("id", F.xxhash64("vector").alias("k1"), F.xxhash64(F.lit(1), "vector").alias("k2"))
-    out = ids.join(named, ["k1", "k2"], "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    # Rows of a frequent vector, and those that link with nothing and so have no key, are dealt to many tasks.
+    limit = kinds.agg(F.sum("copies")).first()[0] / FREQUENT
+    frequent = F.col("k1").isin([r.k1 for r in kinds.where(F.col("copies") > limit).select("k1").collect()])
+    ids = rows.select("id", F.when(links_at_all, F.xxhash64("vector")).alias("k1"), F.xxhash64(F.lit(1), "vector").alias("k2"))
+    ids = ids.withColumn("part", F.when(frequent | F.col("k1").isNull(), F.expr(f"pmod(monotonically_increasing_id(), {SPREAD})")).otherwise(0))
+    named = named.withColumn("part", F.explode(F.when(frequent, F.expr(f"sequence(0L, {SPREAD - 1}L)")).otherwise(F.expr("array(0L)"))))
+    out = ids.join(named, ["k1", "k2", "part"], "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
                       (F.col("id") == F.col("component_id")).alias("kept"))

@@ -113,6 +113,14 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert vectors.near_duplicates(table.where("vec_id < 0")).count() == 0
 
 
+def test_vectors_that_many_rows_share_or_lack(spark):
+    # made-up vectors: a third equal, a third missing, the others at right angles
+    kinds = [lambda i: [1.0] * 200, lambda i: None, lambda i: [float(j == i // 3) for j in range(200)]]
+    table = spark.createDataFrame([(i, kinds[i % 3](i)) for i in range(600)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()}
+    assert got == {i: (i % 3 == 0 and 199 or 0, 0 if i % 3 == 0 else i) for i in range(600)}
+
+
 def test_no_link_just_above_the_threshold_is_lost(spark, monkeypatch):
     rng = np.random.default_rng(11)
     scaled = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
