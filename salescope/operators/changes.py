@@ -53,7 +53,7 @@ def revenue_effects(products: DataFrame) -> DataFrame:
     value = lambda c: F.coalesce(F.col(c), F.lit(0))
     change = (value("revenue") - value("revenue0")).cast("bigint")
     volume = F.when(value("units0") == 0, change.cast("double")).otherwise(
-        (value("units") - value("units0")) * value("revenue0") / F.nullif(value("units0"), F.lit(0)))
+        (value("units") - value("units0")) * value("revenue0").cast("double") / F.nullif(value("units0"), F.lit(0)))
     out = calendar.join(months, ["region", "month"], "left").select(
         "region", "month", change.alias("change"), volume.cast("double").alias("volume_effect"),
         value("price").cast("double").alias("price_effect"), value("discount").cast("double").alias("discount_effect"))

@@ -36,6 +36,12 @@ def test_each_kind_of_change_has_its_own_effect(spark):
     assert {k[1]: v for k, v in found.items() if k[0] == "All Regions"} == {k[1]: v for k, v in found.items() if k[0] == "North"}
 
 
+def test_units_times_revenue_may_pass_64_bits(spark):
+    jan, feb = dt.date(2024, 1, 5), dt.date(2024, 2, 5)
+    found = effects(spark, [sale(1, jan, 10**6, 10**8), sale(2, feb, 10**6 + 10**5, 10**8)])
+    assert found["North", 2] == pytest.approx((10**13, 10**13, 0, 0, 0))
+
+
 def test_dearer_models_are_a_mix_effect(spark):
     jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     found = effects(spark, [sale(1, jan, 1, 100), sale(2, jan, 1, 300, model="n"), sale(3, feb, 2, 300, model="n")])
