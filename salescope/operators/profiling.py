@@ -122,14 +122,25 @@ def missing_cells(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
                       per_col.alias("missing_by_column"), *extra.keys())
 
 
+def row_digest(cols: Sequence[str]) -> list[Column]:
+    """128 bits, as two numbers, that identify the values of ``cols``.
+
+    Among a billion different rows, two share them with a chance of about 1 in 10^21.
+    """
+    # Hashes pass over nulls, so where the nulls are is hashed too.
+    values = [F.concat_ws("", *[qcol(c).isNull().cast("int").cast("string") for c in cols]), *map(qcol, cols)]
+    return [F.xxhash64(F.lit(i), *values).alias(f"_d{i}") for i in (0, 1)]
+
+
 def duplicate_rows(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows beyond the first of each group of identical rows (nulls equal).
 
-    The grouping is on the full row; partial aggregation folds repeated rows
-    map-side, so a hot row never lands whole in one reducer.
+    Rows are grouped by a digest of 128 bits instead of all their values, which
+    keeps texts out of the exchange and of memory; partial aggregation folds
+    repeated rows map-side, so a hot row never lands whole in one reducer.
     """
-    keys = list(dict.fromkeys([*by, *cols]))
-    groups = df.groupBy(*[qcol(c) for c in keys]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.select(*[qcol(b) for b in by], *row_digest([c for c in cols if c not in by])).groupBy(*[qcol(b) for b in by], "_d0", "_d1").agg(
+        F.count(F.lit(1)).alias("_n"))
     return groups.groupBy(*[qcol(b) for b in by]).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.text import strip_space, title_case
 from salescope.operators import reporting as R
+from salescope.operators.profiling import duplicate_rows
 
 ASCII = st.text(alphabet=string.ascii_letters + string.digits + " -'./&()", max_size=20)
 
@@ -43,3 +44,12 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
     b = sorted(map(tuple, R.summary_breakdowns(sales.coalesce(1)).collect()))
     assert a == b
     assert R.kpis(sales.repartition(5, "dealer")).collect() == R.kpis(sales.coalesce(1)).collect()
+
+
+def test_duplicates_are_counted_without_moving_texts(spark):
+    rows = spark.createDataFrame([("a", None, 1.5), (None, "a", 1.5), ("a", None, 1.5), (None, None, None), (None, None, None), ("", "a", 1.5)],
+                                 "one string, two string, number double")
+    found = duplicate_rows(rows, rows.columns)
+    assert tuple(found.first()) == (6, 4, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_d0" in plan and "hashpartitioning(one" not in plan
