@@ -29,6 +29,7 @@ KNOWN_RULES = {
 TITLE_CASE_MAX_MEAN_LEN = 25
 ACRONYM_MAX_LEN = 4
 FALLBACK_TEXT = "Unknown"
+FLOATS = (T.FloatType, T.DoubleType)  # grouping changes them (-0.0 is 0.0), so a shuffle by them can't be used again
 
 
 # --------------------------------------------------------------------------- text
@@ -270,7 +271,9 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
 
     # The first deduplication feeds two passes (the stage counts and the
     # second deduplication), so it is kept instead of being shuffled twice.
-    d1 = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows are brought together by columns that cleaning leaves alone so far, so the second one needs no shuffle.
+    kept = [c for c in df.columns if c not in text_cols and c not in string_dates and not isinstance(df.schema[c].dataType, FLOATS)]
+    d1 = (df.repartition(*map(qcol, kept)) if kept else df).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     trimmed = {c: trimmed_text(c, stringify_nulls) for c in text_cols}
     parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
     # One pass gives the title-case gates and the dates that fail to parse.
