@@ -24,9 +24,10 @@ def one_per_line(df: DataFrame) -> DataFrame:
     """Each delivered line once.
 
     Re-delivered copies are identical, so whole rows are compared, which needs no sort.  Select the
-    line key and the columns in use first: only those are then read and exchanged.
+    line key and the columns in use first: only those are then read and exchanged.  Lines are dealt out
+    first, as few have copies: looking for copies before would hold each input split in memory for nothing.
     """
-    return df.dropDuplicates()
+    return df.repartition(*LINE_KEY).dropDuplicates()
 
 
 def quarantine_reasons(df: DataFrame, rules: Sequence[tuple[str, str]]) -> Column:

@@ -102,7 +102,7 @@ def profile_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with exact duplicate rows removed."""
-    return feed(spark, data_dir).dropDuplicates()
+    return FD.one_per_line(feed(spark, data_dir))
 
 
 def trim_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
