@@ -70,16 +70,16 @@ def latest_versions(df: DataFrame) -> DataFrame:
     """One row per trimmed sale_id: the line with the greatest
     (received_at, batch_file, line_no); lines without a sale_id are left out.
 
-    A top-1 per sale_id: Spark plans it as a window group limit, which keeps
-    only each partition's best line per sale_id before the exchange.  The
-    ordering is total on distinct lines, so the result is independent of input
-    order and merging the same lines again changes nothing.
+    Lines are dealt out by sale_id first: most sales have few versions, so
+    ranking them before the exchange would sort each input split for little.
+    The ordering is total on distinct lines, so the result is independent of
+    input order and merging the same lines again changes nothing.
     """
     keyed = df.withColumn("sale_id", strip_space(F.col("sale_id"))).filter(
         F.col("sale_id").isNotNull() & (F.col("sale_id") != "")
     )
     w = Window.partitionBy("sale_id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
-    return keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*df.columns)
+    return keyed.repartition("sale_id").withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*df.columns)
 
 
 def restatements(df: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from salescope.operators import feed as FD
 from salescope.sources import csv as CSV
 from salescope.sources.tables import SCHEMAS
@@ -76,3 +75,14 @@ def test_arrival_delays(spark):
             line("S3", "f", 3, T0, date="junk")]
     r = FD.arrival_delays(feed(spark, rows)).collect()
     assert [(x.month, x.lines, x.late_lines, x.max_delay_days) for x in r] == [(dt.date(2025, 1, 1), 2, 1, 40)]
+
+
+def test_lines_are_dealt_out_before_copies_and_versions_are_looked_for(spark):
+    """Otherwise a task holds its whole input split in memory, however large that is."""
+    lines = spark.createDataFrame([("S1", "f", 1, 1), ("S1", "f", 1, 1), ("S1", "g", 1, 2)],
+                                  "sale_id string, batch_file string, line_no bigint, received_at int")
+    for found, rows in ((FD.one_per_line(lines), 2), (FD.latest_versions(lines), 1)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        before_exchange = plan.split("Exchange hashpartitioning")
+        assert len(before_exchange) == 2 and not any(step in before_exchange[1] for step in ("Aggregate", "Sort", "WindowGroupLimit"))
+        assert found.count() == rows
