@@ -28,9 +28,12 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing what was there."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
+    """Write a headed CSV folder, replacing what was there.
+
+    A file whose values may hold line breaks is read whole by one task, so no file gets more than ``rows_per_file`` rows.
+    """
+    df.write.mode("overwrite").options(**_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,

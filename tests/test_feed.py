@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from salescope.operators import feed as FD
 from salescope.sources import csv as CSV
 from salescope.sources.tables import SCHEMAS
@@ -86,3 +88,12 @@ def test_lines_are_dealt_out_before_copies_and_versions_are_looked_for(spark):
         before_exchange = plan.split("Exchange hashpartitioning")
         assert len(before_exchange) == 2 and not any(step in before_exchange[1] for step in ("Aggregate", "Sort", "WindowGroupLimit"))
         assert found.count() == rows
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    CSV.write_csv(spark.range(0, 10, 1, 1), path, rows_per_file=4)
+    back = CSV.read_csv(spark, path, "id bigint")
+    files = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [2, 4, 4]
+    assert sorted(r["id"] for r in back.collect()) == list(range(10))
