@@ -70,12 +70,9 @@ def perturb_text(df: DataFrame, key: str, col: str, weights: Sequence[float], se
     up, low, pad = weights[0], weights[1], weights[2]
     u = _u(seed, f"case:{col}", key, df)
     c = qcol(col)
-    out = (F.when(c.isNull(), c)
-           .when(u < up, F.upper(c))
-           .when(u < up + low, F.lower(c))
-           .when(u < up + low + pad, F.concat(F.lit("  "), c, F.lit("  ")))
-           .otherwise(c))
-    return df.withColumn(col, out)
+    # A sum of comparisons takes the draw once; a chain of conditions would draw again in each.
+    choice = sum(((u >= edge).cast("int") for edge in (up, up + low, up + low + pad)), F.lit(1))
+    return df.withColumn(col, F.elt(choice, F.upper(c), F.lower(c), F.concat(F.lit("  "), c, F.lit("  ")), c))
 
 
 DATE_LAYOUTS = (("yyyy-MM-dd", 0.6), ("dd-MM-yyyy", 0.2), ("dd/MM/yyyy", 0.2))
@@ -130,17 +127,20 @@ def with_copies(df: DataFrame, exact: Column, near: Column, near_column: str) ->
         near_column, F.when(F.col(COPY) == 2, F.upper(qcol(near_column))).otherwise(qcol(near_column)))
 
 
-def make_messy(df: DataFrame, key: str = "sale_id", spec: MessSpec = MessSpec(), seed: int = 42) -> DataFrame:
+def make_messy(df: DataFrame, key: str = "sale_id", spec: MessSpec = MessSpec(), seed: int = 42, shuffled: bool = False) -> DataFrame:
     """All faults in order: nulls, exact copies, near copies, case and padding,
     mixed date layouts, invalid numbers.  Copies carry a copy number in their
     draws, so they are perturbed independently of their originals.
 
     Rates of nulls and copies refer to all original rows; rates of invalid numbers refer to all rows,
-    copies included, in which the column is not null by then.
+    copies included, in which the column is not null by then.  ``shuffled`` puts the rows in a seeded random order.
     """
     out = inject_nulls(df.withColumn(COPY, F.lit(0)), key, spec.nulls, seed, spec.as_double)
     out = with_copies(out, _u(seed, "duplicate", key, out) < spec.duplicates, _u(seed, "near_duplicate", key, out) < spec.near_duplicates,
                       spec.near_duplicate_column)
+    if shuffled:  # before the faults of single rows, as a global sort computes its input twice
+        # As a column the order is drawn once a row; as an expression, again for every comparison of the sort.
+        out = out.withColumn("_order", shuffle_order(out, key, seed)).orderBy("_order", COPY).drop("_order")
     for col, weights in spec.case_weights.items():
         out = perturb_text(out, key, col, weights, seed)
     out = mix_date_formats(out, key, spec.date_column, seed=seed)

@@ -66,8 +66,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    messy = X.make_messy(ledger_sales(spark, data_dir), "sale_id", X.MessSpec(), SEED)
-    return messy.orderBy(X.shuffle_order(messy, "sale_id", SEED), F.col(X.COPY)).select(*LEDGER_COLUMNS)
+    return X.make_messy(ledger_sales(spark, data_dir), "sale_id", X.MessSpec(), SEED, shuffled=True).select(*LEDGER_COLUMNS)
 
 
 def make_messy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

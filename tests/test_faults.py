@@ -69,3 +69,9 @@ def test_number_rows_without_gaps(spark, tmp_path):
     rows = out.orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 5001))
     assert [r.k for r in rows] == sorted(r.k for r in rows)
+
+
+def test_shuffling_draws_no_order_while_it_compares(spark, ledger_dir):
+    plan = FP.messy_ledger(spark, ledger_dir)._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line or "Exchange rangepartitioning" in line]
+    assert sorts and not any("md5" in line for line in sorts)
