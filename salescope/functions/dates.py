@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +20,22 @@ def _dated(col: Column) -> Column:
     return F.when(text.rlike(r"^(?=.{10}$)[0-9]{2,4}[-/][0-9]{2}[-/][0-9]{2,4}$"), text)
 
 
+def _read(text: Column, fmt: str) -> Column:
+    """The date that ``fmt`` reads from ``text``, if any.
+
+    A failed attempt is slow, so a layout of fixed width is only tried where its separators stand in the right places.
+    """
+    if sorted(re.split("[-/]", fmt)) != ["MM", "dd", "yyyy"]:
+        return F.try_to_date(text, fmt)
+    first, second = [F.substring(text, i + 1, 1) == c for i, c in enumerate(fmt) if c in "-/"]
+    return F.when(first & second, F.try_to_date(text, fmt))
+
+
 def parse_date(col: Column, formats=DATE_FORMATS) -> Column:
     """The first real calendar date any format reads from the trimmed text."""
-    text = _dated(col)
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    # Handed to a function, the text is trimmed and checked once instead of once a format.
+    dates = F.transform(F.array(_dated(col)), lambda text: F.coalesce(*[_read(text, f) for f in formats]))
+    return F.get(dates, F.lit(0))
 
 
 def parse_date_format(col: Column, formats=DATE_FORMATS) -> Column:
