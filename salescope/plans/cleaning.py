@@ -88,7 +88,7 @@ def cleaning_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that the cleaner changes in a delivered line, before and after and why, so that it can be undone."""
     recipe = clean_feed(spark, data_dir, run_dir(spark, "cleaning_cell_changes")).recipe
     keys = ["batch_file", "line_no"]
-    lines = load_table(spark, data_dir, "sale_feed").select(*keys, *FEED_SALE_COLUMNS).dropDuplicates(keys)
+    lines = load_table(spark, data_dir, "sale_feed").select(*keys, *FEED_SALE_COLUMNS).repartition(*keys).dropDuplicates(keys)
     return write_tables(spark, "cleaning_cell_changes", {"changes": C.cell_changes(lines, recipe, keys)})["changes"]
 
 
