@@ -92,3 +92,9 @@ def test_tertiles_and_entity_features(spark):
     assert a.avg_unit_price == 200.0 and a.short_tag == "A-N" and a.entity_name == "A - North"
     labels = {r.dealer: r.segment_label for r in S.revenue_tertiles(S.entity_features(sales)).collect()}
     assert labels == {"A": "High-Value", "B": "Mid-Value", "C": "Low-Value"}
+
+
+def test_a_pair_of_blocks_gives_one_row_per_anchor():
+    anchors = pd.DataFrame({"dealer": ["a", "b", "c"], "_own0": ["x", "y", "x"], "_own1": ["p", "p", "q"], "z": [0.0, 3.0, 4.0]})
+    got = S._summed_distances(anchors, anchors, ["dealer"], ["z"], [("_own0", "x"), ("_own0", "y"), ("_own1", "p"), ("_own1", "q")])
+    assert got.to_numpy().tolist() == [["a", 4.0, 3.0, 3.0, 4.0], ["b", 4.0, 0.0, 3.0, 1.0], ["c", 4.0, 1.0, 5.0, 0.0]]
