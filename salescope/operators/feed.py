@@ -15,6 +15,7 @@ from salescope.functions.columns import qcol
 from salescope.functions.dates import parse_date
 from salescope.functions.text import normal_key, strip_space
 from salescope.operators.cleaning import KNOWN_RULES
+from salescope.operators.ordering import deal_out
 
 LINE_KEY = ("batch_file", "line_no")
 VERSION_ORDER = ("received_at", "batch_file", "line_no")
@@ -27,7 +28,7 @@ def one_per_line(df: DataFrame) -> DataFrame:
     line key and the columns in use first: only those are then read and exchanged.  Lines are dealt out
     first, as few have copies: looking for copies before would hold each input split in memory for nothing.
     """
-    return df.repartition(*LINE_KEY).dropDuplicates()
+    return deal_out(df, *LINE_KEY).dropDuplicates()
 
 
 def quarantine_reasons(df: DataFrame, rules: Sequence[tuple[str, str]]) -> Column:
