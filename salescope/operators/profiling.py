@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from salescope.functions.columns import qcol
 from salescope.functions.text import has_outer_space, normal_key
+from salescope.operators.ordering import ROWS_PER_TASK, deal_out
 
 DATE_HINTS = ("date", "dob", "timestamp")
 
@@ -132,28 +134,34 @@ def row_digest(cols: Sequence[str]) -> list[Column]:
     return [F.xxhash64(F.lit(i), *values).alias(f"_d{i}") for i in (0, 1)]
 
 
-def duplicate_rows(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def duplicate_rows(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), small_groups: bool = False) -> DataFrame:
     """Rows beyond the first of each group of identical rows (nulls equal).
 
-    Rows are grouped by a digest of 128 bits instead of all their values, which
-    keeps texts out of the exchange and of memory; partial aggregation folds
-    repeated rows map-side, so a hot row never lands whole in one reducer.
+    Rows are grouped by a digest of 128 bits instead of all their values, which keeps texts out of the
+    exchange and of memory.  They are dealt out by it first: few rows have copies, so looking for copies
+    before would hold each input split in memory.  With ``small_groups`` the rows of a group of ``by`` meet in one task.
     """
-    groups = df.select(*[qcol(b) for b in by], *row_digest([c for c in cols if c not in by])).groupBy(*[qcol(b) for b in by], "_d0", "_d1").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy(*[qcol(b) for b in by]).agg(
+    rows = df.select(*[qcol(b) for b in by], *row_digest([c for c in cols if c not in by]))
+    by = [qcol(b) for b in by]
+    groups = deal_out(rows, *(by if small_groups else ["_d0", "_d1"])).groupBy(*by, "_d0", "_d1").agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy(*by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
     )
 
 
-def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+#: Columns with more different values than this are not counted per input split, which would fill memory and fold little.
+FEW_VALUES = 50_000
+
+
+def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), small_groups: bool = False) -> DataFrame:
     """Per text column: padded values W, normal repeats N, raw repeats R.
 
     ``inconsistent = W + max(N - R, 0)``, on non-null values only.  Values are
     counted per (column, raw value), then re-aggregated per (column, trimmed
-    lower-cased value); both steps are partial aggregations.
+    lower-cased value).  Columns of few values are counted where they are read; the values of others, such
+    as identifiers, are dealt out first.  With ``small_groups`` the rows of a group of ``by`` meet in one task instead.
     """
     by = list(by)
     if not cols:
@@ -161,13 +169,28 @@ def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
         fields = [*schema.fields, *T.StructType.fromDDL(
             "column_name string, padded bigint, normal_repeats bigint, raw_repeats bigint, inconsistent bigint").fields]
         return df.sparkSession.createDataFrame([], T.StructType(fields))
-    long = df.select(*_stack(cols, by)).filter(F.col("value").isNotNull())
-    raw = long.groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    norm = raw.groupBy(*by, "column_name", normal_key(F.col("value")).alias("k")).agg(
-        F.sum("c").alias("nc"),
-        F.sum(F.when(has_outer_space(F.col("value")), F.col("c")).otherwise(0)).alias("w"),
-        F.sum(F.when(F.col("c") >= 2, F.col("c")).otherwise(0)).alias("r"),
-    )
+    key = normal_key(F.col("value")).alias("k")
+
+    def counted(long: DataFrame, *dealt_by: str) -> DataFrame:
+        raw = long.groupBy(*by, "column_name", *dealt_by, "value").agg(F.count(F.lit(1)).alias("c"))
+        return raw.groupBy(*by, "column_name", *(dealt_by or [key])).agg(
+            F.sum("c").alias("nc"),
+            F.sum(F.when(has_outer_space(F.col("value")), F.col("c")).otherwise(0)).alias("w"),
+            F.sum(F.when(F.col("c") >= 2, F.col("c")).otherwise(0)).alias("r"),
+        )
+
+    values = lambda rows, names: rows.select(*_stack(names, by)).filter(F.col("value").isNotNull())
+    if small_groups:
+        rows = deal_out(df.select(*map(qcol, [*by, *cols])), *map(qcol, by), rows_per_task=ROWS_PER_TASK // 2)  # each has several values
+        norm = counted(values(rows, cols))
+    else:
+        size = df.agg(*[F.approx_count_distinct(qcol(c).cast("string"), 0.1).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
+        many = [c for i, c in enumerate(cols) if size[i] > FEW_VALUES]
+        few = [c for c in cols if c not in many]
+        parts = [counted(values(df, few))] if few else []
+        for c in many:
+            parts.append(counted(deal_out(values(df, [c]).select("*", key), "k"), "k"))
+        norm = reduce(lambda a, b: a.union(b), parts)
     per_col = norm.groupBy(*by, "column_name").agg(
         F.sum("w").cast("bigint").alias("padded"),
         F.sum(F.when(F.col("nc") >= 2, F.col("nc")).otherwise(0)).cast("bigint").alias("normal_repeats"),
@@ -203,9 +226,12 @@ def missing_pct(cells: Column, rows: Column, ncols: int) -> Column:
 
 
 def profile(df: DataFrame, text_cols: Sequence[str], by: Sequence[str] = (),
-            cols: Sequence[str] | None = None, extra: dict[str, Column] | None = None) -> DataFrame:
+            cols: Sequence[str] | None = None, extra: dict[str, Column] | None = None,
+            small_groups: bool = False) -> DataFrame:
     """Quality snapshot per group of ``by`` (one row when ``by`` is empty).
 
+    Where each group has few rows, such as those of one file, ``small_groups`` lets them meet in one task at once.
+
     Columns: row_count, column_count, missing_cells, missing_pct,
     duplicate_rows, inconsistent_text, quality_score, missing_by_column.
     """
@@ -213,8 +239,8 @@ def profile(df: DataFrame, text_cols: Sequence[str], by: Sequence[str] = (),
     cols = [c for c in (cols or df.columns) if c not in by]
     extra = extra or {}
     miss = missing_cells(df, cols, by, extra)
-    dups = duplicate_rows(df, cols, by).select(*by, "duplicate_rows")
-    inc = text_inconsistency(df, text_cols, by).groupBy(*by).agg(
+    dups = duplicate_rows(df, cols, by, small_groups).select(*by, "duplicate_rows")
+    inc = text_inconsistency(df, text_cols, by, small_groups).groupBy(*by).agg(
         F.sum("inconsistent").cast("bigint").alias("inconsistent_text")
     )
     key = by or ["_one"]

@@ -1,7 +1,9 @@
 """Grouping steps keep what one task holds the same as tables grow."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from salescope.operators import profiling as P
 from salescope.operators.feed import one_per_line
 from salescope.operators.ordering import deal_out
 
@@ -20,3 +22,19 @@ def test_lines_are_dealt_out_by_their_number(spark, monkeypatch):
     once = one_per_line(lines)
     assert once.rdd.getNumPartitions() == 20
     assert once.count() == 1900
+
+
+@pytest.mark.parametrize("by", [[], ["file"]])
+def test_text_variants_are_the_same_however_values_are_counted(spark, monkeypatch, by):
+    rows = spark.createDataFrame(
+        [("a", "North", "x1"), ("a", "north ", "x2"), ("a", "North", "x2"), ("b", "NORTH", None), ("b", " north", " X1"), (None, "East", "x1"), (None, "east", "x1")],
+        "file string, region string, code string")
+
+    def found(**settings):
+        return sorted(map(str, P.text_inconsistency(rows, ["region", "code"], by, **settings).collect()))
+
+    expected = found()
+    monkeypatch.setattr(P, "FEW_VALUES", 2)
+    assert found() == expected
+    if by:
+        assert found(small_groups=True) == expected
