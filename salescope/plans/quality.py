@@ -70,7 +70,7 @@ def quality_by_batch_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality metrics and score of every delivered file."""
     f = feed(spark, data_dir).select(*FEED_SALE_COLUMNS, "batch_file", "received_at")
     prof = P.profile(f, FEED_TEXT, by=["batch_file"], cols=FEED_SALE_COLUMNS,
-                     extra={"received_at": F.max("received_at")})
+                     extra={"received_at": F.max("received_at")}, small_groups=True)
     return prof.select("batch_file", "received_at", "row_count", "missing_cells", "missing_pct",
                        "duplicate_rows", "inconsistent_text", "quality_score")
 
