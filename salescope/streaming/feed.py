@@ -85,8 +85,8 @@ class LineSink:
         if self.columns:
             batch = batch.select(*self.columns)
         arrived = F.coalesce(F.trunc(F.to_date("received_at"), "month"), F.to_date(F.lit(NO_MONTH)))
+        months = [r[0] for r in batch.select(arrived).distinct().collect()]  # copies add none, so they need not be dropped first
         lines = FD.one_per_line(batch).withColumn(ARRIVAL_MONTH, arrived)
-        months = [r[0] for r in lines.select(ARRIVAL_MONTH).distinct().collect()]
         stored = self._stored(spark, months) if months else None
         if stored is not None:
             key = [*LINE_KEY, ARRIVAL_MONTH]
