@@ -20,6 +20,7 @@ from salescope.functions.columns import qcol
 from salescope.functions.dates import DATE_FORMATS, parse_date
 from salescope.functions.text import strip_space, title_case
 from salescope.operators.formulas import Formula, recalculate
+from salescope.operators.ordering import deal_out
 from salescope.operators.profiling import DATE_HINTS, Roles, detect_roles, nan_to_null, profile
 
 KNOWN_RULES = {
@@ -273,7 +274,7 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     # second deduplication), so it is kept instead of being shuffled twice.
     # Rows are brought together by columns that cleaning leaves alone so far, so the second one needs no shuffle.
     kept = [c for c in df.columns if c not in text_cols and c not in string_dates and not isinstance(df.schema[c].dataType, FLOATS)]
-    d1 = (df.repartition(*map(qcol, kept)) if kept else df).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    d1 = (deal_out(df, *map(qcol, kept)) if kept else df).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     trimmed = {c: trimmed_text(c, stringify_nulls) for c in text_cols}
     parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
     # One pass gives the title-case gates and the dates that fail to parse.
