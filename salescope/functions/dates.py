@@ -21,21 +21,22 @@ def _dated(col: Column) -> Column:
 
 
 def _read(text: Column, fmt: str) -> Column:
-    """The date that ``fmt`` reads from ``text``, if any.
+    """The date that ``fmt`` reads from a trimmed text, if any.
 
-    A failed attempt is slow, so a layout of fixed width is only tried where its separators stand in the right places.
+    Layouts of fixed width are put in ISO order and cast, which is several times faster than a date parser, above all
+    where a date can't be read.
     """
     if sorted(re.split("[-/]", fmt)) != ["MM", "dd", "yyyy"]:
-        return F.try_to_date(text, fmt)
-    first, second = [F.substring(text, i + 1, 1) == c for i, c in enumerate(fmt) if c in "-/"]
-    return F.when(first & second, F.try_to_date(text, fmt))
+        return F.try_to_date(_dated(text), fmt)
+    layout = fmt.replace("yyyy", "(?!0000)[0-9]{4}").replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}")
+    parts = [F.substring(text, fmt.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
+    return F.when(text.rlike(f"^{layout}$"), F.concat_ws("-", *parts).try_cast("date"))
 
 
 def parse_date(col: Column, formats=DATE_FORMATS) -> Column:
     """The first real calendar date any format reads from the trimmed text."""
-    # Handed to a function, the text is trimmed and checked once instead of once a format.
-    dates = F.transform(F.array(_dated(col)), lambda text: F.coalesce(*[_read(text, f) for f in formats]))
-    return F.get(dates, F.lit(0))
+    text = strip_space(col)
+    return F.coalesce(*[_read(text, f) for f in formats])
 
 
 def parse_date_format(col: Column, formats=DATE_FORMATS) -> Column:

@@ -24,7 +24,11 @@ WHITESPACE_CHARS = (
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; nulls stay null."""
-    return F.btrim(col, F.lit(WHITESPACE_CHARS))
+    # Most values start and end with a visible ASCII character; looking at these two is faster than trimming.
+    text = col.cast("string")
+    last = F.substring(text, -1, 1)
+    bare = (text >= "!") & (text < "\x80") & (last >= "!") & (last < "\x80")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE_CHARS)))
 
 
 def has_outer_space(col: Column) -> Column:

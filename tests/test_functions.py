@@ -59,3 +59,9 @@ def test_draw_is_independent_of_partitioning(spark):
     assert a == b
     assert all(0 <= u < 1 for u in a.values())
     assert 0.45 < sum(a.values()) / len(a) < 0.55
+
+
+def test_dates_of_fixed_width_are_read_without_a_date_parser(spark):
+    assert "to_date" not in str(parse_date(F.col("d")))
+    vals = ["2024-02-29", "2023-02-29", "0000-01-01", " 13/02/2024 ", "02/13/2024", "2024/02/13"]
+    assert [str(d) for d in one_col(spark, vals, parse_date)] == ["2024-02-29", "None", "None", "2024-02-13", "2024-02-13", "None"]
