@@ -21,7 +21,8 @@ from salescope.functions.dates import DATE_FORMATS, parse_date
 from salescope.functions.text import strip_space, title_case
 from salescope.operators.formulas import Formula, recalculate
 from salescope.operators.ordering import deal_out
-from salescope.operators.profiling import DATE_HINTS, Roles, detect_roles, nan_to_null, profile
+from salescope.operators.profiling import (DATE_HINTS, Roles, counted_inconsistency, detect_roles, duplicate_rows, missing_cells, nan_to_null,
+                                            snapshot, text_inconsistency, value_counts)
 
 KNOWN_RULES = {
     "positive": lambda c: c > 0,
@@ -108,6 +109,48 @@ def apply_title_case(df: DataFrame, cols: Sequence[str], lookup: DataFrame | Non
     return out
 
 
+def standardize(df: DataFrame, counts: DataFrame, texts: Sequence[str], dates: Sequence[str], max_mean_len: float,
+                acronym_len: int = ACRONYM_MAX_LEN, date_formats: Sequence[str] = DATE_FORMATS, stringify_nulls: bool = False,
+                max_values: int = MAX_LOOKUP_VALUES) -> tuple[DataFrame, dict[str, bool], dict[str, int]]:
+    """Trim ``texts``, title-case those of short values, and read ``dates``.
+
+    ``counts`` are the :func:`value_counts` of these columns of ``df``.  The rules for texts and dates run once per
+    different value, and rows look the results up, in as many columns as have ``max_values`` different values
+    together; the other columns are worked out row by row.  Also returned are which texts are title-cased, and
+    per column how many values that changes, or how many dates can't be read.
+    """
+    if not (texts or dates):
+        return df, {}, {}
+    is_date, raw = F.col("column_name").isin(list(dates)), F.col("value")
+    known = counts.withColumn("text", F.when(~is_date, trimmed_text("value", stringify_nulls)))
+    sizes = {r["column_name"]: r for r in known.groupBy("column_name").agg(
+        F.count("value").alias("values"), F.try_divide(F.sum(F.length("text") * F.col("rows")), F.sum(F.when(F.col("text").isNotNull(), F.col("rows")))).alias("length")).collect()}
+    gates = {c: c in sizes and sizes[c]["length"] is not None and sizes[c]["length"] < max_mean_len for c in texts}
+    cased = [c for c in texts if gates[c]]
+    known = known.where(F.col("column_name").isin([*cased, *dates])).withColumns({
+        "cleaned": F.when(~is_date, title_case(F.col("text"), acronym_len)),
+        "day": F.when(is_date, parse_date(raw, date_formats))})
+    changed = {r["column_name"]: int(r["n"]) for r in known.groupBy("column_name").agg(F.sum(F.when(
+        F.when(is_date, raw.isNotNull() & F.col("day").isNull()).otherwise(F.col("cleaned") != F.col("text")), F.col("rows")).otherwise(0)).alias("n")).collect()}
+
+    out = df.withColumns({c: trimmed_text(c, stringify_nulls) for c in texts if not gates[c]})
+    left = max_values
+    for i, c in enumerate(sorted((c for c in (*cased, *dates) if c in sizes), key=lambda c: sizes[c]["values"])):
+        left -= sizes[c]["values"]
+        if left < 0:
+            value = parse_date(qcol(c), date_formats) if c in dates else title_case(trimmed_text(c, stringify_nulls), acronym_len)
+            out = out.withColumn(c, value)
+            continue
+        found = known.where((F.col("column_name") == c) & raw.isNotNull()).select(
+            raw.alias(f"_v{i}"), F.col("day" if c in dates else "cleaned").alias(f"_c{i}"))
+        out = out.join(F.broadcast(found), qcol(c) == F.col(f"_v{i}"), "left")
+        value = F.col(f"_c{i}")
+        if stringify_nulls and c not in dates:
+            value = F.when(qcol(c).isNull(), title_case(F.lit("nan"), acronym_len)).otherwise(value)
+        out = out.withColumn(c, value).drop(f"_v{i}", f"_c{i}")
+    return out.withColumns({c: qcol(c).cast("date") for c in dates if c not in sizes}), gates, changed
+
+
 # --------------------------------------------------------------------------- numbers
 
 def applicable_rules(rules: Sequence[tuple[str, str]], numeric: Sequence[str]) -> list[tuple[str, str]]:
@@ -144,14 +187,13 @@ def modes(df: DataFrame, cols: Sequence[str], fallback: str | None = FALLBACK_TE
     reduced to one value per column; only those values reach the driver.
     """
     cols = list(cols)
-    if not cols:
-        return {}
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("value")) for c in cols
-    ]))).filter(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias("mode")
+    return counted_modes(value_counts(df, cols), cols, fallback) if cols else {}
+
+
+def counted_modes(counts: DataFrame, cols: Sequence[str], fallback: str | None = FALLBACK_TEXT) -> dict[str, str | None]:
+    """:func:`modes` from the counts of the columns' values."""
+    best = counts.where("value is not null").groupBy("column_name").agg(
+        F.min_by("value", F.struct((-F.col("c")).alias("n"), F.col("value").alias("v"))).alias("mode")
     ).collect()
     got = {r["column_name"]: r["mode"] for r in best}
     return {c: got.get(c, fallback) for c in cols}
@@ -224,6 +266,13 @@ def measured(snapshot: DataFrame) -> DataFrame:
     return snapshot.sparkSession.createDataFrame(snapshot.collect(), snapshot.schema)
 
 
+def total_inconsistent(df: DataFrame, cols: Sequence[str], counts: DataFrame | None) -> int:
+    """Inconsistent texts in ``cols`` of ``df`` and in the columns whose values are counted in ``counts``."""
+    parts = [text_inconsistency(df, cols)] if cols else []
+    parts += [counted_inconsistency(counts)] if counts is not None else []
+    return sum(part.agg(F.sum("inconsistent")).first()[0] or 0 for part in parts)
+
+
 AUDIT_SCHEMA = ("seq int, step string, column_name string, affected bigint, "
                 "fill_number double, fill_text string")
 
@@ -266,38 +315,31 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         if always or affected:
             events.append((step, column, int(affected), number, text))
 
-    before = measured(profile(df, roles.text))
-    n0 = before.first()["row_count"]
+    id_texts = [c for c in roles.text if c in ids]
+    missing_before = measured(missing_cells(df, df.columns))
+    n0 = missing_before.first()["row_count"]
     event("load", None, n0, always=True)
 
-    # The first deduplication feeds two passes (the stage counts and the
-    # second deduplication), so it is kept instead of being shuffled twice.
+    # The first deduplication feeds several passes, so it is kept instead of being shuffled again.  Each row comes with
+    # its number of copies, so that the table as it was can be measured from it.
     # Rows are brought together by columns that cleaning leaves alone so far, so the second one needs no shuffle.
     kept = [c for c in df.columns if c not in text_cols and c not in string_dates and not isinstance(df.schema[c].dataType, FLOATS)]
-    d1 = (deal_out(df, *map(qcol, kept)) if kept else df).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
-    trimmed = {c: trimmed_text(c, stringify_nulls) for c in text_cols}
-    parsed = {c: parse_date(qcol(c), date_formats) for c in string_dates}
-    # One pass gives the title-case gates and the dates that fail to parse.
-    stage = d1.agg(
-        F.count(F.lit(1)).alias("_n1"),
-        *[F.avg(F.length(trimmed[c])).alias(f"_l{i}") for i, c in enumerate(text_cols)],
-        *[F.count_if(qcol(c).isNotNull() & parsed[c].isNull()).alias(f"_d{i}")
-          for i, c in enumerate(string_dates)],
-    ).first()
-    gates = {c: stage[f"_l{i}"] is not None and stage[f"_l{i}"] < title_case_max_mean_len
-             for i, c in enumerate(text_cols)}
-    gated = [c for c in text_cols if gates[c]]
-    lookup, changed = title_case_lookup(d1, {c: trimmed[c] for c in gated}, acronym_len=acronym_max_len)
-    n1 = stage["_n1"]
+    d1 = (deal_out(df, *map(qcol, kept)) if kept else df).groupBy(*map(qcol, df.columns)).agg(
+        F.count(F.lit(1)).alias("_copies")).persist(StorageLevel.MEMORY_AND_DISK)
+    n1 = d1.count()
     event("dedup", None, n0 - n1)
+    looked_at = [*text_cols, *string_dates]
+    values = value_counts(d1, looked_at, F.col("_copies")).persist(StorageLevel.MEMORY_AND_DISK) if looked_at else None
+    inconsistent = total_inconsistent(df, id_texts, values.where(F.col("column_name").isin(text_cols)) if text_cols else None)
+    before = measured(snapshot(missing_before.withColumns({
+        "duplicate_rows": F.lit(n0 - n1), "inconsistent_text": F.lit(inconsistent)}), len(df.columns)))
+
+    t, gates, changed = standardize(d1.drop("_copies"), values, text_cols, string_dates, title_case_max_mean_len, acronym_max_len,
+                                    date_formats, stringify_nulls)
     for c in text_cols:
         event("text", c, changed.get(c, 0))
     for c in roles.date:
-        i = string_dates.index(c) if c in string_dates else None
-        event("dates", c, stage[f"_d{i}"] if i is not None else 0, always=True)
-
-    t = apply_title_case(d1.withColumns({c: trimmed[c] for c in text_cols}), gated, lookup, acronym_max_len)
-    t = t.withColumns(parsed)
+        event("dates", c, changed.get(c, 0), always=True)
     d2 = t.dropDuplicates()
     if work_dir:
         d2.write.mode("overwrite").parquet(f"{work_dir}/deduplicated")
@@ -308,8 +350,8 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
         ensure_checkpoint(spark)
         d2 = d2.checkpoint()
     d1.unpersist()
-    if lookup is not None:
-        lookup.unpersist()
+    if values is not None:
+        values.unpersist()
 
     # One pass counts the rows, the broken rules and the values that will be missing once invalid ones are gone.
     rules_ok = applicable_rules(rules, numeric_fill)
@@ -326,7 +368,8 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     repaired = null_invalid(d2, rules_ok)
 
     medians = exact_medians(repaired, numeric_fill)
-    mode_values = modes(repaired, text_cols, fallback_text)
+    values = value_counts(repaired, text_cols).persist(StorageLevel.MEMORY_AND_DISK) if text_cols else None
+    mode_values = counted_modes(values, text_cols, fallback_text) if text_cols else {}
     for c in numeric_fill:
         event("impute_median", c, nulls[c] if medians[c] is not None else 0, number=medians[c])
     for c in text_cols:
@@ -339,12 +382,22 @@ def clean(df: DataFrame, id_column: str | None = None, rules: Sequence[tuple[str
     if work_dir:
         out.write.mode("overwrite").parquet(f"{work_dir}/cleaned")
         out = spark.read.parquet(f"{work_dir}/cleaned")
-    if flags:
-        counts = out.agg(*[F.count_if(F.col(flag)).alias(flag) for flag in flags.values()]).first()
-        for target, flag in flags.items():
-            event("recompute", target, counts[flag])
-        out = out.drop(*flags.values())
-    after = measured(profile(out, roles.text))
+    missing_after = measured(missing_cells(out, df.columns, extra={flag: F.count_if(F.col(flag)) for flag in flags.values()}))
+    for target, flag in flags.items():
+        event("recompute", target, missing_after.first()[flag])
+    out = out.drop(*flags.values())
+    # Filling adds the missing values to the most frequent one, so the texts need not be counted again.
+    same_texts = [c for c in text_cols if c not in flags]
+    filled_values = None
+    if same_texts:
+        modes_by_column = F.create_map(*[F.lit(x) for c in same_texts for x in (c, mode_values[c])])
+        filled_values = values.where(F.col("column_name").isin(same_texts)).select(
+            "column_name", F.coalesce("value", modes_by_column[F.col("column_name")]).alias("value"), "c").groupBy("column_name", "value").agg(F.sum("c").alias("c"))
+    inconsistent = total_inconsistent(out, [c for c in roles.text if c not in same_texts], filled_values)
+    after = measured(snapshot(missing_after.withColumns({
+        "duplicate_rows": F.lit(duplicate_rows(out, out.columns).first()["duplicate_rows"]), "inconsistent_text": F.lit(inconsistent)}), len(out.columns)))
+    if values is not None:
+        values.unpersist()
     audit = spark.createDataFrame(
         [(i + 1, *e) for i, e in enumerate(events)], AUDIT_SCHEMA
     )

@@ -155,6 +155,39 @@ def duplicate_rows(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), s
 FEW_VALUES = 50_000
 
 
+def value_counts(df: DataFrame, cols: Sequence[str], copies: Column | None = None) -> DataFrame:
+    """How often each value of ``cols`` occurs, nulls included: ``rows``, and ``c`` with ``copies`` of each row counted."""
+    c = F.lit(1) if copies is None else copies
+    return df.select(*_stack(cols), c.alias("_c")).groupBy("column_name", "value").agg(
+        F.sum("_c").alias("c"), F.count(F.lit(1)).alias("rows"))
+
+
+def _variants(raw: DataFrame, by: Sequence[str], key: Column | str) -> DataFrame:
+    """Counts ``c`` of raw values, summed up per trimmed lower-cased value."""
+    return raw.groupBy(*by, "column_name", key).agg(
+        F.sum("c").alias("nc"),
+        F.sum(F.when(has_outer_space(F.col("value")), F.col("c")).otherwise(0)).alias("w"),
+        F.sum(F.when(F.col("c") >= 2, F.col("c")).otherwise(0)).alias("r"),
+    )
+
+
+def _inconsistency(norm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    per_col = norm.groupBy(*by, "column_name").agg(
+        F.sum("w").cast("bigint").alias("padded"),
+        F.sum(F.when(F.col("nc") >= 2, F.col("nc")).otherwise(0)).cast("bigint").alias("normal_repeats"),
+        F.sum("r").cast("bigint").alias("raw_repeats"),
+    )
+    return per_col.withColumn(
+        "inconsistent",
+        (F.col("padded") + F.greatest(F.col("normal_repeats") - F.col("raw_repeats"), F.lit(0))).cast("bigint"),
+    )
+
+
+def counted_inconsistency(counts: DataFrame) -> DataFrame:
+    """:func:`text_inconsistency` from :func:`value_counts`, without another pass over the table."""
+    return _inconsistency(_variants(counts.where("value is not null"), [], normal_key(F.col("value")).alias("k")))
+
+
 def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), small_groups: bool = False) -> DataFrame:
     """Per text column: padded values W, normal repeats N, raw repeats R.
 
@@ -173,11 +206,7 @@ def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
 
     def counted(long: DataFrame, *dealt_by: str) -> DataFrame:
         raw = long.groupBy(*by, "column_name", *dealt_by, "value").agg(F.count(F.lit(1)).alias("c"))
-        return raw.groupBy(*by, "column_name", *(dealt_by or [key])).agg(
-            F.sum("c").alias("nc"),
-            F.sum(F.when(has_outer_space(F.col("value")), F.col("c")).otherwise(0)).alias("w"),
-            F.sum(F.when(F.col("c") >= 2, F.col("c")).otherwise(0)).alias("r"),
-        )
+        return _variants(raw, by, *(dealt_by or [key]))
 
     values = lambda rows, names: rows.select(*_stack(names, by)).filter(F.col("value").isNotNull())
     if small_groups:
@@ -191,15 +220,7 @@ def text_inconsistency(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
         for c in many:
             parts.append(counted(deal_out(values(df, [c]).select("*", key), "k"), "k"))
         norm = reduce(lambda a, b: a.union(b), parts)
-    per_col = norm.groupBy(*by, "column_name").agg(
-        F.sum("w").cast("bigint").alias("padded"),
-        F.sum(F.when(F.col("nc") >= 2, F.col("nc")).otherwise(0)).cast("bigint").alias("normal_repeats"),
-        F.sum("r").cast("bigint").alias("raw_repeats"),
-    )
-    return per_col.withColumn(
-        "inconsistent",
-        (F.col("padded") + F.greatest(F.col("normal_repeats") - F.col("raw_repeats"), F.lit(0))).cast("bigint"),
-    )
+    return _inconsistency(norm, by)
 
 
 def text_inconsistency_all(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -246,16 +267,20 @@ def profile(df: DataFrame, text_cols: Sequence[str], by: Sequence[str] = (),
     key = by or ["_one"]
     if not by:
         miss, dups, inc = (x.withColumn("_one", F.lit(1)) for x in (miss, dups, inc))
-    snap = miss.join(dups, key, "left").join(inc, key, "left")
+    return snapshot(miss.join(dups, key, "left").join(inc, key, "left"), len(cols), by, list(extra))
+
+
+def snapshot(measures: DataFrame, columns: int, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """The quality snapshot of a table of so many ``columns`` from its counts of rows, missing cells, copies and inconsistent texts."""
     rows = F.col("row_count")
-    mp = missing_pct(F.col("missing_cells"), rows, len(cols))
+    mp = missing_pct(F.col("missing_cells"), rows, columns)
     dup = F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("bigint")
     inco = F.coalesce(F.col("inconsistent_text"), F.lit(0)).cast("bigint")
-    return snap.select(
+    return measures.select(
         *by,
-        *extra.keys(),
+        *extra,
         rows.cast("bigint").alias("row_count"),
-        F.lit(len(cols)).cast("int").alias("column_count"),
+        F.lit(columns).cast("int").alias("column_count"),
         F.col("missing_cells"),
         mp.alias("missing_pct"),
         dup.alias("duplicate_rows"),

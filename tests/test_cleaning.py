@@ -170,3 +170,17 @@ def test_cell_changes_lead_from_each_line_to_its_clean_row_and_back(spark):
     clean = {r.sale_id: r.asDict() | {"sale_date": r.sale_date and str(r.sale_date)} for r in result.rows.collect()}
     assert {r.pop("sale_id"): {k: v for k, v in r.items() if k != "line"} for r in rows.values()} == {
         k: {c: v for c, v in r.items() if c != "sale_id"} for k, r in clean.items()}
+
+
+def test_columns_of_few_values_are_looked_up_though_others_have_too_many(spark):
+    """Invented values: one fuel in three spellings, and a dealer and a date for each row."""
+    rows = [([" diesel", "DIESEL", None][i % 3], f" dealer {i}", f"{i + 1:02}/01/2024" if i else "soon") for i in range(9)]
+    df = spark.createDataFrame(rows, "fuel string, dealer string, sold string")
+    counts = P.value_counts(df, df.columns)
+    results = []
+    for most in (0, 5, 100):
+        out, cased, changed = C.standardize(df, counts, ["fuel", "dealer"], ["sold"], 25, max_values=most)
+        assert cased == {"fuel": True, "dealer": True} and changed == {"fuel": 6, "dealer": 9, "sold": 1}
+        assert out._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == {0: 0, 5: 1, 100: 3}[most]
+        results.append(sorted(map(str, out.collect())))
+    assert results[0] == results[1] == results[2]
