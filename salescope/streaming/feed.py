@@ -17,6 +17,8 @@ Further outputs (quarantine, monthly figures) hang off the same sink.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +93,13 @@ class LineSink:
         if stored is not None:
             key = [*LINE_KEY, ARRIVAL_MONTH]
             seen = stored.filter(F.col(BATCH) < batch_id).select(*[F.col(c).alias(f"_seen_{c}") for c in key])
-            same = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in key]
-            lines = lines.join(seen, same, "left_anti")
+            # Lines have been brought together by their key.  Compared by just that, as plain equality, they stay where
+            # they are; months are no key of the join, and the few lines with a null in their key are looked up apart.
+            whole = reduce(and_, [F.col(c).isNotNull() for c in LINE_KEY])
+            month, seen_month = F.col(ARRIVAL_MONTH), F.col(f"_seen_{ARRIVAL_MONTH}")
+            same = [*[F.col(c) == F.col(f"_seen_{c}") for c in LINE_KEY], (month <= seen_month) & (month >= seen_month)]
+            null_safe = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in key]
+            lines = lines.where(whole).join(seen, same, "left_anti").unionByName(lines.where(~whole).join(seen, null_safe, "left_anti"))
         return lines, months
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

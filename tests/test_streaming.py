@@ -72,3 +72,19 @@ def test_continuous_mode_uses_the_same_sink(spark, tmp_path):
     finally:
         query.stop()
     assert S.read_lines(spark, table, S.FEED_COLUMNS).count() == 3
+
+
+def test_lines_are_exchanged_once_though_earlier_ones_are_stored(spark, tmp_path):
+    """Made-up lines, some of them without a line number."""
+    sink = S.LineSink(str(tmp_path / "t"), columns=S.FEED_COLUMNS)
+    unnumbered = [(*row[:13], None, row[14]) for row in rows_for("f", 1, T0)]
+    sink(spark.createDataFrame(rows_for("f", 4, T0) + unnumbered, SCHEMAS["sale_feed"]), 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines, _ = sink.new_lines(spark.createDataFrame(rows_for("f", 6, T0) + unnumbered, SCHEMAS["sale_feed"]), 1)
+        assert sorted(r.line_no for r in lines.collect()) == [5, 6]
+        numbered = lines._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[1]
+        assert numbered.count("ENSURE_REQUIREMENTS") == 1  # the exchange of the stored lines
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
