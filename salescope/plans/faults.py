@@ -65,8 +65,9 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*LEDGER_COLUMNS, "position")
 
 
-def messy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.make_messy(ledger_sales(spark, data_dir), "sale_id", X.MessSpec(), SEED, shuffled=True).select(*LEDGER_COLUMNS)
+def messy_ledger(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> DataFrame:
+    """The ledger, or ``sales`` if it is at hand with each sale once, with every data-entry fault."""
+    return X.make_messy(ledger_sales(spark, data_dir) if sales is None else sales, "sale_id", X.MessSpec(), SEED, shuffled=True).select(*LEDGER_COLUMNS)
 
 
 def make_messy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,10 @@ def inject_then_clean_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     before corruption, after corruption and after cleaning.
     """
     base = run_dir(spark, "inject_then_clean_recovery")
-    original = ledger_sales(spark, data_dir)
-    messy = messy_ledger(spark, data_dir)
+    # Stored, as looking for copies of sales again for each use would exchange the whole ledger each time.
+    ledger_sales(spark, data_dir).write.mode("overwrite").parquet(f"{base}/sales")
+    original = spark.read.parquet(f"{base}/sales")
+    messy = messy_ledger(spark, data_dir, original)
     messy.write.mode("overwrite").parquet(f"{base}/messy")
     messy = spark.read.parquet(f"{base}/messy")
     result = C.clean(messy, id_column="sale_id",

@@ -75,3 +75,10 @@ def test_shuffling_draws_no_order_while_it_compares(spark, ledger_dir):
     plan = FP.messy_ledger(spark, ledger_dir)._jdf.queryExecution().executedPlan().toString()
     sorts = [line for line in plan.splitlines() if "Sort [" in line or "Exchange rangepartitioning" in line]
     assert sorts and not any("md5" in line for line in sorts)
+
+
+def test_recovery_looks_for_copies_of_sales_once(spark, sf001, monkeypatch):
+    calls = []
+    monkeypatch.setattr(FP, "ledger_sales", lambda *a, once=FP.ledger_sales: calls.append(a) or once(*a))
+    plan = FP.inject_then_clean_recovery(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(calls) == 1 and plan.count("Aggregate") == 1  # the comparison itself
